@@ -11,25 +11,210 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators import audits, spec_checks
+from .operators.layout import layout_order as _layout_order
+from .operators.postings import with_district
+from .operators.rules import flatten_rules
 from .plans import report as rp
 from .sources.tables import read_table
-from .spec import ReportSpec
+from .spec import ReportSpec, load_treasuries
 
 
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ledger_postings")
 
 
+def _spec(spark: SparkSession, folder: str) -> ReportSpec:
+    return ReportSpec.load(spark, folder)
+
+
+# --- the report and its stages -------------------------------------------------
+
+
 def revenue_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each date's ordered, subtotalled, rounded district report from ledger postings."""
-    return rp.revenue_report(_postings(spark, folder), ReportSpec.load(spark, folder))
+    return rp.revenue_report(_postings(spark, folder), _spec(spark, folder))
 
 
 def report_kopecks(spark: SparkSession, folder: str) -> DataFrame:
     """The full report before rounding, exact kopeck cells."""
-    return rp.report_kopecks(_postings(spark, folder), ReportSpec.load(spark, folder))
+    return rp.report_kopecks(_postings(spark, folder), _spec(spark, folder))
 
 
 def footer_report(spark: SparkSession, folder: str) -> DataFrame:
     """Footer lines per date, zero-filled, unrounded kopecks."""
-    return rp.footer_report(_postings(spark, folder), ReportSpec.load(spark, folder))
+    return rp.footer_report(_postings(spark, folder), _spec(spark, folder))
+
+
+def rule_terms_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per rule term with wildcards and default coefficients explicit."""
+    return flatten_rules(read_table(spark, folder, "rule_book"))
+
+
+def district_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each posting of a configured treasury with its district."""
+    p = _postings(spark, folder).select("posting_id", "report_date", "treasury")
+    return with_district(p, load_treasuries(spark, folder)).select("posting_id", "report_date", "treasury", "district")
+
+
+def term_filter(spark: SparkSession, folder: str, rule_no: int = 1, term_no: int = 1) -> DataFrame:
+    """Postings satisfying one rule term (default: the first term of the first rule)."""
+    spec = _spec(spark, folder)
+    return audits.term_filter(_postings(spark, folder), spec.treasuries, flatten_rules(spec.rule_book), rule_no, term_no)
+
+
+def rule_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Every matching (posting, term) pair."""
+    spec = _spec(spark, folder)
+    return audits.rule_match(_postings(spark, folder), spec.treasuries, flatten_rules(spec.rule_book))
+
+
+def weighted_term_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """coef x matched amount per date, term and district."""
+    return rp.allocate(_postings(spark, folder), _spec(spark, folder)).weighted
+
+
+def line_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted terms added per date, line and district."""
+    return rp.allocate(_postings(spark, folder), _spec(spark, folder)).totals
+
+
+def district_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Line totals with a column per reported district."""
+    return rp.district_pivot(_postings(spark, folder), _spec(spark, folder))
+
+
+def layout_zero_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every main line on every report date, zeros where nothing matched."""
+    return rp.layout_zero_fill(_postings(spark, folder), _spec(spark, folder))
+
+
+def footer_code_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Line totals of footer lines only."""
+    return rp.footer_code_filter(_postings(spark, folder), _spec(spark, folder))
+
+
+def derived_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Main lines with group columns summed from unrounded district cells."""
+    return rp.derived_columns(_postings(spark, folder), _spec(spark, folder))
+
+
+def group_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subtotal group per date."""
+    return rp.group_subtotals(_postings(spark, folder), _spec(spark, folder))
+
+
+def layout_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout lines with their 0-based index within the block."""
+    return _layout_order(read_table(spark, folder, "report_layout")).select("block", "line_code", "line_no", "line_index")
+
+
+def interleave_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Main lines and anchored subtotals with sort keys, per date."""
+    return rp.interleave_subtotals(_postings(spark, folder), _spec(spark, folder))
+
+
+def report_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Main-block rows numbered from 1 per date."""
+    return rp.report_positions(_postings(spark, folder), _spec(spark, folder))
+
+
+def row_style_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Display styles of every main-block row per date."""
+    return rp.row_style_tags(_postings(spark, folder), _spec(spark, folder))
+
+
+def round_half_even(spark: SparkSession, folder: str) -> DataFrame:
+    """Each main-line cell in kopecks and as shown whole units."""
+    return rp.round_half_even(_postings(spark, folder), _spec(spark, folder))
+
+
+def group_digits(spark: SparkSession, folder: str, mark: str | None = " ", grouping: bool = True) -> DataFrame:
+    """Shown amounts as display text."""
+    return rp.group_digits(_postings(spark, folder), _spec(spark, folder), mark, grouping)
+
+
+def report_date_labels(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Date labels and output file names per report date."""
+    return rp.report_date_labels(_postings(spark, folder), as_of)
+
+
+def rounding_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows where a shown group column differs from its shown parts."""
+    spec = _spec(spark, folder)
+    return rp.rounding_gap_audit(rp.revenue_report(_postings(spark, folder), spec), spec)
+
+
+# --- audits of postings and rules ---------------------------------------------
+
+
+def unmatched_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting rows that reach no report line, with the reason."""
+    spec = _spec(spark, folder)
+    return audits.unmatched_postings(_postings(spark, folder), spec.treasuries, flatten_rules(spec.rule_book), spec.layout)
+
+
+def multi_line_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings feeding two or more report lines."""
+    return audits.multi_line_postings(rule_match(spark, folder))
+
+
+def overlapping_term_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings matched by two or more terms of one line."""
+    return audits.overlapping_term_matches(rule_match(spark, folder))
+
+
+def rule_term_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings and money caught by every rule term."""
+    spec = _spec(spark, folder)
+    alloc = rp.allocate(_postings(spark, folder), spec)
+    return audits.rule_term_coverage(flatten_rules(spec.rule_book), alloc.sums)
+
+
+def allocation_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted, matched and unallocated money per date and district."""
+    spec = _spec(spark, folder)
+    return audits.allocation_reconciliation(_postings(spark, folder), spec.treasuries, flatten_rules(spec.rule_book))
+
+
+def daily_chapter_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and money per date, district, budget and chapter."""
+    return audits.daily_chapter_totals(_postings(spark, folder), load_treasuries(spark, folder))
+
+
+def duplicate_posting_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings delivered more than once."""
+    return audits.duplicate_posting_report(_postings(spark, folder))
+
+
+def late_postings(spark: SparkSession, folder: str, lag_days: int = 1) -> DataFrame:
+    """Report dates that received rows after their report was due."""
+    return audits.late_postings(_postings(spark, folder), lag_days)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate amount quantiles per budget and chapter."""
+    return audits.approx_amount_quantiles(_postings(spark, folder))
+
+
+def unmatched_code_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes carrying the most money that no rule matches."""
+    return audits.unmatched_code_heavy_hitters(unmatched_postings(spark, folder))
+
+
+def spec_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings in the report specification."""
+    spec = _spec(spark, folder)
+    return spec_checks.spec_validation(spec, flatten_rules(spec.rule_book))
+
+
+def rule_book_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule terms that cannot apply or look suspicious."""
+    rb = read_table(spark, folder, "rule_book")
+    return spec_checks.rule_book_validation(rb, flatten_rules(rb), load_treasuries(spark, folder))
+
+
+def share_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficient shares per identical rule filter across main lines."""
+    spec = _spec(spark, folder)
+    return spec_checks.share_completeness(flatten_rules(spec.rule_book), spec.layout)

@@ -168,3 +168,83 @@ def _per_date(spine: DataFrame, rows: DataFrame) -> DataFrame:
         return spine.select("report_date", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema]).limit(0)
     out = spine.select("report_date", F.explode(F.array(*structs)).alias("r"))
     return out.select("report_date", *[F.col(f"r.{c}").alias(c) for c in rows.columns])
+
+
+def footer_code_filter(postings: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Line totals whose code is a footer line."""
+    footer = spec.layout.filter(F.col("block") == "footer").select("line_code").distinct()
+    return allocate(postings, spec).totals.join(F.broadcast(footer), "line_code", "left_semi").select(
+        "report_date", "line_code", "district", "amount"
+    )
+
+
+def round_half_even(postings: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Every cell of the main lines, one row per column: exact kopecks and shown whole units."""
+    d = derived_columns(postings, spec)
+    cells = F.array(
+        *[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("kopecks")) for name, _ in spec.column_defs]
+    )
+    out = d.select("report_date", "line_code", F.explode(cells).alias("c"))
+    return out.select(
+        "report_date",
+        "line_code",
+        "c.column_name",
+        F.col("c.kopecks").cast(KOPECKS).alias("kopecks"),
+        to_major_units(F.col("c.kopecks")).alias("shown"),
+    )
+
+
+def group_digits(postings: DataFrame, spec: ReportSpec, mark: str | None = " ", grouping: bool = True) -> DataFrame:
+    """Shown amounts as display text with a thousands mark."""
+    from ..functions.money import group_digits as digits
+
+    r = round_half_even(postings, spec)
+    return r.select("report_date", "line_code", "column_name", "shown", digits(F.col("shown"), mark, grouping).alias("text"))
+
+
+def rounding_gap_audit(report: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Rows where a shown group column differs from the sum of its shown district cells."""
+    single = {d: name for name, d in spec.district_columns}
+    pieces = []
+    for name, ds in spec.column_defs:
+        if len(ds) < 2:
+            continue
+        parts = [F.col(single[d]) for d in ds if d in single]
+        parts_sum = reduce(lambda a, b: a + b, parts) if parts else F.lit(0)
+        pieces.append(
+            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("shown"), parts_sum.cast("bigint").alias("parts_sum"))
+        )
+    if not pieces:
+        return report.select(
+            *REPORT_KEY,
+            F.lit("").alias("column_name"),
+            F.lit(0).cast("bigint").alias("shown"),
+            F.lit(0).cast("bigint").alias("parts_sum"),
+            F.lit(0).cast("bigint").alias("gap"),
+        ).limit(0)
+    x = report.select(*REPORT_KEY, F.explode(F.array(*pieces)).alias("c"))
+    x = x.select(*REPORT_KEY, "c.column_name", "c.shown", "c.parts_sum")
+    x = x.withColumn("gap", (F.col("shown") - F.col("parts_sum")).cast("bigint"))
+    return x.filter(F.col("gap") != 0)
+
+
+def report_date_labels(postings: DataFrame, as_of=None) -> DataFrame:
+    """Date labels and output names of every report date.
+
+    ``as_of`` (a date or ``YYYY-MM-DD`` text) is the issue date printed on the
+    report; it defaults to the current date.
+    """
+    from ..functions import dates
+
+    a = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    d = postings.select("report_date").distinct()
+    c = F.col("report_date")
+    return d.select(
+        "report_date",
+        dates.bank_label(c).alias("bank_date"),
+        dates.bank_label(a).alias("as_of_label"),
+        dates.compact(c).alias("compact"),
+        dates.document_name(c, "html").alias("html_name"),
+        dates.document_name(c, "xml").alias("xml_name"),
+        dates.snapshot_name(c).alias("snapshot_name"),
+    )
