@@ -41,7 +41,7 @@ def folder_date(path: Column) -> Column:
     """The date named by the ``year=YYYY`` and ``day=MMDD`` folders of a path."""
     y = F.regexp_extract(path, r"year=([0-9]{4})", 1)
     md = F.regexp_extract(path, r"day=([0-9]{4})", 1)
-    return F.when((y != "") & (md != ""), F.try_to_date(F.concat(y, md), F.lit("yyyyMMdd")))
+    return F.when((y != "") & (md != ""), F.try_to_date(F.concat(y, md), "yyyyMMdd"))
 
 
 def safe_date(year: Column, month: Column, day: Column) -> Column:
@@ -49,7 +49,7 @@ def safe_date(year: Column, month: Column, day: Column) -> Column:
     text = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
     return F.when(
         year.isNotNull() & month.isNotNull() & day.isNotNull(),
-        F.try_to_date(text, F.lit("yyyy-M-d")),
+        F.try_to_date(text, "yyyy-M-d"),
     )
 
 

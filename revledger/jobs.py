@@ -218,3 +218,146 @@ def share_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficient shares per identical rule filter across main lines."""
     spec = _spec(spark, folder)
     return spec_checks.share_completeness(flatten_rules(spec.rule_book), spec.layout)
+
+
+# --- statement files ------------------------------------------------------------
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "statement_files")
+
+
+def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files with the parts of their statement names."""
+    from .sources.landing import file_catalog as catalog
+
+    return catalog(_files(spark, folder))
+
+
+def base36_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Report dates decoded from statement names and folder years."""
+    from .sources.landing import base36_dates
+
+    return base36_dates(_files(spark, folder))
+
+
+def malformed_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files whose names cannot yield a report input, with every reason."""
+    from .sources.landing import malformed_file_names as malformed
+
+    return malformed(_files(spark, folder).select("file_id", "path", "file_name"))
+
+
+def batch_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Folders holding statements of several report dates."""
+    from .sources.landing import batch_date_conflicts as conflicts
+    from .sources.landing import file_catalog as catalog
+
+    return conflicts(catalog(_files(spark, folder).select("file_id", "path", "file_name")))
+
+
+def dbf_header_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Header fields of every statement file."""
+    from .sources.dbf import dbf_headers
+
+    return dbf_headers(_files(spark, folder))
+
+
+def dbf_field_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Field descriptors of every statement file."""
+    from .sources.dbf import dbf_fields
+
+    return dbf_fields(_files(spark, folder))
+
+
+def dbf_statement_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete fixed-width record of every statement file."""
+    from .sources.dbf import dbf_records
+
+    return dbf_records(_files(spark, folder)).select("file_id", "record_no", "record")
+
+
+def dbf_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Structure checks of every statement file."""
+    from .sources.dbf import integrity
+
+    return integrity(_files(spark, folder))
+
+
+def statement_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each statement file enters the report."""
+    from .operators.selection import statement_selection as selection
+
+    return selection(_files(spark, folder), load_treasuries(spark, folder))
+
+
+def unknown_treasury_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected statement files of unconfigured treasuries."""
+    from .operators.selection import unknown_treasuries
+
+    return unknown_treasuries(_files(spark, folder), load_treasuries(spark, folder))
+
+
+def batch_report_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The date of each landing folder by its first selected statement."""
+    from .operators.selection import batch_report_date as batch_date
+
+    return batch_date(_files(spark, folder), load_treasuries(spark, folder))
+
+
+def posting_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed posting fields of every record of every parsable statement."""
+    from .plans.ingest import posting_projection as projection
+
+    return projection(_files(spark, folder))
+
+
+def statement_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and records of selected statements the ingest leaves out."""
+    from .plans.ingest import quarantine
+
+    return quarantine(_files(spark, folder), load_treasuries(spark, folder))
+
+
+def deleted_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingested records flagged deleted, per file."""
+    from .plans.ingest import deleted_record_audit as deleted
+
+    return deleted(_files(spark, folder), load_treasuries(spark, folder))
+
+
+def consolidated_scope_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated treasuries whose state files of both scopes were taken for a date."""
+    from .plans.ingest import consolidated_scope_overlap as overlap
+
+    return overlap(_files(spark, folder), load_treasuries(spark, folder))
+
+
+def missing_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Configured treasuries without a usable statement for a budget on a report date."""
+    from .plans.ingest import missing_statements as missing
+
+    return missing(_files(spark, folder), load_treasuries(spark, folder))
+
+
+def resent_statement_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement files delivered more than once with identical name and bytes."""
+    from .operators.file_audits import resent_statements
+
+    return resent_statements(_files(spark, folder))
+
+
+def statement_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Decode selected statements into a postings table partitioned by report date.
+
+    Writes ``postings`` and ``quarantine`` under ``output`` (a fresh folder in
+    the checkpoint folder by default) and returns the postings as stored.
+    """
+    from .plans import ingest
+    from .session import work_dir
+
+    out = output or work_dir(spark, "statement_ingest")
+    files, treasuries = _files(spark, folder), load_treasuries(spark, folder)
+    ingest.write_by_date(ingest.statement_postings(files, treasuries), f"{out}/postings")
+    ingest.quarantine(files, treasuries).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return ingest.read_by_date(spark, f"{out}/postings", ingest.POSTING_COLUMNS)
