@@ -361,3 +361,125 @@ def statement_ingest(spark: SparkSession, folder: str, output: str | None = None
     ingest.write_by_date(ingest.statement_postings(files, treasuries), f"{out}/postings")
     ingest.quarantine(files, treasuries).write.mode("overwrite").parquet(f"{out}/quarantine")
     return ingest.read_by_date(spark, f"{out}/postings", ingest.POSTING_COLUMNS)
+
+
+# --- contribution archives ---------------------------------------------------------
+
+
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "contribution_archives")
+
+
+def zip_member_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of every readable contribution archive."""
+    from .sources.archives import zip_members
+
+    return zip_members(_archives(spark, folder))
+
+
+def contribution_record_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The amount of every record of every archive member."""
+    from .sources.archives import contribution_records, zip_members
+
+    return contribution_records(zip_members(_archives(spark, folder))).select(
+        "archive_id", "member_name", "record_no", "amount"
+    )
+
+
+def archive_member_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive members of configured treasuries."""
+    from .operators.contributions import archive_member_filter as member_filter
+
+    return member_filter(_archives(spark, folder), load_treasuries(spark, folder))
+
+
+def contribution_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and amount of kept members per date."""
+    from .operators.contributions import contribution_total as total
+
+    return total(_archives(spark, folder), load_treasuries(spark, folder))
+
+
+def contribution_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archive date's contribution total (null when nothing was readable)."""
+    from .operators.contributions import contribution_totals as totals
+
+    return totals(_archives(spark, folder), load_treasuries(spark, folder))
+
+
+def contribution_by_treasury(spark: SparkSession, folder: str) -> DataFrame:
+    """Contribution totals per date and treasury."""
+    from .operators.contributions import contribution_by_treasury as by_treasury
+
+    return by_treasury(_archives(spark, folder), load_treasuries(spark, folder))
+
+
+def contribution_archive_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive and member problems affecting contribution totals."""
+    from .operators.contributions import contribution_archive_validation as validation
+
+    return validation(_archives(spark, folder), load_treasuries(spark, folder))
+
+
+# --- publishing ---------------------------------------------------------------------
+
+
+def _persisted(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table and read it back, cutting the lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def report_xml_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One windows-1251 XML document per report date, written under ``output/documents``."""
+    from .plans import export
+    from .session import work_dir
+
+    out = output or work_dir(spark, "report_xml_export")
+    spec = _spec(spark, folder)
+    k = rp.kopecks_from_allocation(rp.allocate(_postings(spark, folder), spec), spec)
+    docs = _persisted(spark, export.xml_documents(k, spec), f"{out}/xml_documents")
+    export.write_documents(docs, f"{out}/documents").count()
+    return docs.select("report_date", "file_name", "content")
+
+
+def report_html_export(spark: SparkSession, folder: str, output: str | None = None, as_of=None) -> DataFrame:
+    """One HTML page per report date with footer and contribution line, written under ``output/documents``."""
+    from .operators.contributions import contribution_totals as totals
+    from .plans import export
+    from .session import work_dir
+
+    out = output or work_dir(spark, "report_html_export")
+    spec = _spec(spark, folder)
+    report = rp.revenue_report(_postings(spark, folder), spec)
+    contrib = totals(_archives(spark, folder), spec.treasuries)
+    docs = _persisted(spark, export.html_documents(report, contrib, spec, as_of), f"{out}/html_documents")
+    export.write_documents(docs, f"{out}/documents").count()
+    return docs.select("report_date", "file_name", "content")
+
+
+def revenue_report_from_files(spark: SparkSession, folder: str, output: str | None = None, as_of=None) -> DataFrame:
+    """The daily report straight from statement files, with postings, quarantine and documents written."""
+    from .plans.publish import report_from_files
+    from .session import work_dir
+
+    out = output or work_dir(spark, "revenue_report_from_files")
+    return report_from_files(spark, _files(spark, folder), _archives(spark, folder), _spec(spark, folder), out, as_of)
+
+
+def ledger_snapshot(spark: SparkSession, folder: str, output: str | None = None, dates: list | None = None) -> DataFrame:
+    """Postings and line totals stored by report date; returns the line-total store."""
+    from .plans.publish import ledger_snapshot as snapshot
+    from .session import work_dir
+
+    out = output or work_dir(spark, "ledger_snapshot")
+    return snapshot(_postings(spark, folder), _spec(spark, folder), out, dates)
+
+
+def incremental_report_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Refresh the stored reports of dates with postings loaded since the last run."""
+    from .plans.publish import refresh_reports
+    from .session import work_dir
+
+    out = store or work_dir(spark, "incremental_report_refresh")
+    return refresh_reports(_postings(spark, folder), _spec(spark, folder), out)

@@ -88,9 +88,15 @@ def quarantine(files: DataFrame, treasuries: DataFrame) -> DataFrame:
 
 
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write partitioned by ``report_date``; an overwrite replaces only the dates written."""
+    """Write partitioned by ``report_date``; an overwrite replaces only the dates written.
+
+    Rows are rebalanced by date first, so each date is written by few tasks
+    into few files; adaptive execution splits a date that holds a large share
+    of the rows instead of giving it to one task.
+    """
     (
-        df.write.mode(mode)
+        df.hint("rebalance", "report_date")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")
         .parquet(path)

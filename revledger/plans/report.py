@@ -32,14 +32,18 @@ class Allocation:
     totals: DataFrame
 
 
-def allocate(postings: DataFrame, spec: ReportSpec) -> Allocation:
-    """Match postings to every valid term and total them per date, district and line."""
+def allocate(postings: DataFrame, spec: ReportSpec, dates: DataFrame | None = None) -> Allocation:
+    """Match postings to every valid term and total them per date, district and line.
+
+    ``dates`` (a ``report_date`` column) overrides the report dates, which
+    otherwise are the dates of all postings.
+    """
     terms = flatten_rules(spec.rule_book)
     sums = allocation.term_sums(postings, spec.treasuries, terms)
     weighted = allocation.weighted_term_sum(sums)
     return Allocation(
         sums=sums,
-        spine=allocation.report_dates(postings),
+        spine=dates if dates is not None else allocation.report_dates(postings),
         weighted=weighted,
         totals=allocation.line_totals(weighted),
     )
@@ -85,13 +89,24 @@ def round_report(kopecks: DataFrame, spec: ReportSpec) -> DataFrame:
     )
 
 
-def revenue_report(postings: DataFrame, spec: ReportSpec) -> DataFrame:
+def revenue_report(postings: DataFrame, spec: ReportSpec, dates: DataFrame | None = None) -> DataFrame:
     """Each date's ordered, subtotalled, rounded district report, main and footer blocks."""
-    g = report_grid(allocate(postings, spec), spec)
+    return report_from_allocation(allocate(postings, spec, dates), spec)
+
+
+def report_from_allocation(alloc: Allocation, spec: ReportSpec) -> DataFrame:
+    """The rounded report from report dates and line totals."""
+    g = report_grid(alloc, spec)
     k = g.select(*REPORT_KEY, "row_kind", "row_id", "label", *kopeck_columns(spec), "styles")
     return round_report(k, spec)
 
 
+def kopecks_from_allocation(alloc: Allocation, spec: ReportSpec) -> DataFrame:
+    """The unrounded report (with styles) from report dates and line totals."""
+    g = report_grid(alloc, spec)
+    return g.select(*REPORT_KEY, "row_kind", "row_id", "label", *kopeck_columns(spec), "styles")
+
+
 def footer_report(postings: DataFrame, spec: ReportSpec) -> DataFrame:
     """Footer lines per date: district totals in kopecks, zero-filled, by ``line_no``."""
     alloc = allocate(postings, spec)

@@ -61,3 +61,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def ship_with_tasks(module) -> None:
+    """Send a module's executor-side functions with each task, by value.
+
+    Python workers then run them without the package being installed on the
+    executors; on a cluster the package can still be shipped with ``--py-files``.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
