@@ -483,3 +483,76 @@ def incremental_report_refresh(spark: SparkSession, folder: str, store: str | No
 
     out = store or work_dir(spark, "incremental_report_refresh")
     return refresh_reports(_postings(spark, folder), _spec(spark, folder), out)
+
+
+# --- streaming ----------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str, output: str | None, checkpoint: str | None):
+    from .session import work_dir
+
+    root = output or work_dir(spark, name)
+    return root, checkpoint or f"{root}/_checkpoint"
+
+
+def statement_ingest_stream(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Ingest statement files as a stream until all landed files are processed; returns the postings."""
+    from .streaming import jobs as sj
+
+    root, ckpt = _stream_dirs(spark, "statement_ingest_stream", output, checkpoint)
+    files = sj.file_stream(spark, sj.table_glob(folder, "statement_files"))
+    sj.run(sj.start_statement_ingest(files, load_treasuries(spark, folder), root, ckpt))
+    from .plans.ingest import POSTING_COLUMNS, read_by_date
+
+    return read_by_date(spark, f"{root}/postings", POSTING_COLUMNS)
+
+
+def streaming_unknown_treasury_alerts(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Alerts for landed statements of unconfigured treasuries, each file once."""
+    from .streaming import jobs as sj
+
+    root, ckpt = _stream_dirs(spark, "streaming_unknown_treasury_alerts", output, checkpoint)
+    files = sj.file_stream(spark, sj.table_glob(folder, "statement_files"))
+    sj.run(sj.start_unknown_treasury_alerts(files, load_treasuries(spark, folder), root, ckpt))
+    return spark.read.parquet(f"{root}/alerts").select("file_id", "file_name", "treasury")
+
+
+def streaming_line_totals(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Line totals kept current from a stream of postings."""
+    from .streaming import jobs as sj
+
+    root, ckpt = _stream_dirs(spark, "streaming_line_totals", output, checkpoint)
+    postings = sj.file_stream(spark, sj.table_glob(folder, "ledger_postings"))
+    sj.run(sj.start_line_totals(postings, _spec(spark, folder), root, ckpt))
+    return sj.current_line_totals(spark, root)
+
+
+def streaming_revenue_report(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Every date's report kept current from a stream of postings."""
+    from .streaming import jobs as sj
+
+    root, ckpt = _stream_dirs(spark, "streaming_revenue_report", output, checkpoint)
+    spec = _spec(spark, folder)
+    postings = sj.file_stream(spark, sj.table_glob(folder, "ledger_postings"))
+    sj.run(sj.start_line_totals(postings, spec, root, ckpt, with_report=True))
+    return sj.current_report(spark, root, spec)
+
+
+def streaming_contribution_totals(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Contribution totals per date kept current from a stream of archives."""
+    from .streaming import jobs as sj
+
+    root, ckpt = _stream_dirs(spark, "streaming_contribution_totals", output, checkpoint)
+    archives = sj.file_stream(spark, sj.table_glob(folder, "contribution_archives"))
+    sj.run(sj.start_contribution_totals(archives, load_treasuries(spark, folder), root, ckpt))
+    return sj.current_contribution_totals(spark, root)

@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import folder_date
-from ..sources.archives import archive_entries, contribution_records, member_stats
+from ..sources.archives import archive_entries, contribution_records, member_amount, member_stats
 
 WHOLE = "decimal(38,0)"
 
@@ -32,15 +31,10 @@ def archive_member_filter(archives: DataFrame, treasuries: DataFrame) -> DataFra
     return kept_members(archive_entries(archives), treasuries).select("archive_id", "member_name", "treasury")
 
 
-def _dated(archives: DataFrame) -> DataFrame:
-    return archives.select("archive_id", folder_date(F.col("path")).alias("report_date"))
-
-
 def contribution_total(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
     """Per date with a kept member: record count and amount (null amounts add nothing)."""
     kept = kept_members(archive_entries(archives), treasuries)
-    recs = contribution_records(kept)
-    r = recs.join(_dated(archives), "archive_id")
+    r = contribution_records(kept, keep=["report_date"])
     return r.groupBy("report_date").agg(
         F.count(F.lit(1)).alias("records"), F.sum("amount").cast("bigint").alias("amount")
     )
@@ -49,29 +43,24 @@ def contribution_total(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
 def contribution_by_treasury(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
     """Per date and treasury: district, records and amount."""
     kept = kept_members(archive_entries(archives), treasuries)
-    recs = contribution_records(kept, keep=["treasury", "district"])
-    r = recs.join(_dated(archives), "archive_id")
+    r = contribution_records(kept, keep=["report_date", "treasury", "district"])
     return r.groupBy("report_date", "treasury", "district").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("amount").cast("decimal(20,0)")).cast(WHOLE).alias("amount")
     )
 
 
-def contribution_totals(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
-    """One row per archive date: the day's contribution total.
+def daily_totals(entries: DataFrame, treasuries: DataFrame) -> DataFrame:
+    """Per date: the day's contribution total from archive entries (see :func:`contribution_totals`).
 
-    0 when a readable archive has no counted member or they sum to zero; null
-    when no archive of the date is a readable ZIP. Archive readability and
-    member amounts go through a single aggregation.
+    Each member's records are summed inside its row, so one aggregation over
+    entries gives both the readability of the day's archives and the total.
+    Works the same on a stream of archives.
     """
-    entries = archive_entries(archives)
-    readable = entries.select("archive_id", "readable", F.lit(None).cast("bigint").alias("amount"))
-    kept = kept_members(entries, treasuries)
-    recs = contribution_records(kept).select(
-        "archive_id", F.lit(True).alias("readable"), F.col("amount").cast("bigint")
-    )
-    both = readable.unionByName(recs).join(_dated(archives), "archive_id")
-    g = both.groupBy("report_date").agg(
-        F.max(F.col("readable").cast("int")).alias("any_readable"), F.sum("amount").alias("amount")
+    codes = _codes(treasuries).select("treasury", F.lit(True).alias("known"))
+    e = entries.withColumn("treasury", F.substring("member_name", -3, 3)).join(F.broadcast(codes), "treasury", "left")
+    counted = F.when(F.col("member_name").isNotNull() & F.col("known").isNotNull(), member_amount(F.col("data")))
+    g = e.groupBy("report_date").agg(
+        F.max(F.col("readable").cast("int")).alias("any_readable"), F.sum(counted).alias("amount")
     )
     return g.select(
         "report_date",
@@ -79,6 +68,15 @@ def contribution_totals(archives: DataFrame, treasuries: DataFrame) -> DataFrame
     )
 
 
+def contribution_totals(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
+    """One row per archive date: the day's contribution total.
+
+    0 when a readable archive has no counted member or they sum to zero; null
+    when no archive of the date is a readable ZIP.
+    """
+    return daily_totals(archive_entries(archives), treasuries)
+
+
 def contribution_archive_validation(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
     """Problems that silently change or remove a day's contribution total."""
     entries = archive_entries(archives)

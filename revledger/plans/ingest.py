@@ -64,27 +64,38 @@ def quarantine(files: DataFrame, treasuries: DataFrame) -> DataFrame:
 
     File findings (record_no -1): unknown_treasury, invalid_date, bad_header,
     truncated. Record findings (blank_amount, bad_amount) are listed only for
-    files whose only file finding, if any, is truncation.
+    files whose only file finding, if any, is truncation. File and record
+    findings of a file come out of one explode, so the plan has no self-join
+    or union and runs unchanged on a stream of files.
     """
     s = with_selection(files, treasuries).filter("selected")
-    s = s.join(dbf.integrity(files.select("file_id", "file_name", "content")).drop("file_name"), "file_id")
-    file_reasons = F.array(
-        F.when(~F.col("configured"), F.lit("unknown_treasury")),
-        F.when(F.col("report_date").isNull(), F.lit("invalid_date")),
-        F.when(~F.col("header_ok"), F.lit("bad_header")),
-        F.when(F.coalesce(F.col("truncated"), F.lit(False)), F.lit("truncated")),
+    checks = dbf.integrity_columns(F.col("content"))
+    s = s.select("file_id", "file_name", "content", "configured", "report_date", *checks)
+    file_reasons = F.filter(
+        F.array(
+            F.when(~F.col("configured"), F.lit("unknown_treasury")),
+            F.when(F.col("report_date").isNull(), F.lit("invalid_date")),
+            F.when(~F.col("header_ok"), F.lit("bad_header")),
+            F.when(F.coalesce(F.col("truncated"), F.lit(False)), F.lit("truncated")),
+        ),
+        lambda r: r.isNotNull(),
     )
-    s = s.withColumn("reasons", F.filter(file_reasons, lambda r: r.isNotNull()))
-    file_rows = s.select(
-        "file_id", F.lit(-1).alias("record_no"), "file_name", F.explode("reasons").alias("reason")
+    s = s.withColumn("file_reasons", file_reasons)
+    clean = F.forall("file_reasons", lambda r: r == F.lit("truncated"))
+    c, hl, rl = F.col("content"), F.col("header_length"), F.col("record_length")
+    n = F.when(clean, dbf.complete_records(F.length(c), hl, rl, F.col("record_count"))).otherwise(F.lit(0))
+    n = F.coalesce(n, F.lit(0))
+    record_findings = F.transform(
+        F.sequence(F.lit(0).cast("bigint"), F.greatest(n - 1, F.lit(0).cast("bigint"))),
+        lambda i: F.struct(i.cast("int").alias("record_no"), dbf.amount_problem(c.substr(hl + i * rl + 1, rl)).alias("reason")),
     )
-    clean = s.filter(F.forall("reasons", lambda r: r == F.lit("truncated"))).select("file_id", "file_name", "content")
-    recs = dbf.dbf_records(clean, keep=["file_name"])
-    rec_rows = recs.select("file_id", "record_no", "file_name", dbf.amount_problem(F.col("record")).alias("reason"))
-    rec_rows = rec_rows.filter(F.col("reason").isNotNull())
-    return file_rows.unionByName(rec_rows).select(
-        "file_id", F.col("record_no").cast("int"), "file_name", "reason"
+    record_findings = F.filter(
+        F.when(n > 0, record_findings).otherwise(F.array().cast("array<struct<record_no:int,reason:string>>")),
+        lambda x: x["reason"].isNotNull(),
     )
+    file_findings = F.transform("file_reasons", lambda r: F.struct(F.lit(-1).alias("record_no"), r.alias("reason")))
+    out = s.select("file_id", "file_name", F.explode(F.concat(file_findings, record_findings)).alias("f"))
+    return out.select("file_id", F.col("f.record_no").cast("int").alias("record_no"), "file_name", F.col("f.reason").alias("reason"))
 
 
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -21,16 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.binary import field_text, le_uint, parse_signed
+from ..functions.codes import folder_date
 from ..session import ship_with_tasks
 
 AMOUNT_BASE = 226 + 63
 AMOUNT_WIDTH = 16
 
-MEMBER_SCHEMA = "archive_id bigint, readable boolean, member_name string, data binary"
+MEMBER_SCHEMA = "archive_id bigint, report_date date, readable boolean, member_name string, data binary"
 
 _ARROW_SCHEMA = pa.schema(
     [
         ("archive_id", pa.int64()),
+        ("report_date", pa.date32()),
         ("readable", pa.bool_()),
         ("member_name", pa.string()),
         ("data", pa.binary()),
@@ -46,18 +48,19 @@ def _unzip_batches(batches):
     A readable archive with no member yields one marker row with a null name,
     so that later steps can tell "readable but empty" from "not a ZIP".
     """
-    rows = {"archive_id": [], "readable": [], "member_name": [], "data": []}
+    rows = {"archive_id": [], "report_date": [], "readable": [], "member_name": [], "data": []}
     size = 0
 
     def flush():
         nonlocal rows, size
         out = pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
-        rows = {"archive_id": [], "readable": [], "member_name": [], "data": []}
+        rows = {"archive_id": [], "report_date": [], "readable": [], "member_name": [], "data": []}
         size = 0
         return out
 
     for batch in batches:
         ids = batch.column("archive_id").to_pylist()
+        days = batch.column("report_date").to_pylist()
         contents = batch.column("content")
         for i, archive_id in enumerate(ids):
             content = contents[i].as_py()
@@ -75,6 +78,7 @@ def _unzip_batches(batches):
                 entries = [(True, name, data) for name, data in members]
             for readable, name, data in entries:
                 rows["archive_id"].append(archive_id)
+                rows["report_date"].append(days[i])
                 rows["readable"].append(readable)
                 rows["member_name"].append(name)
                 rows["data"].append(data)
@@ -86,9 +90,15 @@ def _unzip_batches(batches):
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:
-    """Every member of every archive plus a marker row for unreadable or empty archives."""
+    """Every member of every archive plus a marker row for unreadable or empty archives.
+
+    Each row carries its archive's ``report_date`` (from the ``year=`` and
+    ``day=`` folders of the path), so later steps never join back to the
+    archives.
+    """
     ship_with_tasks(sys.modules[__name__])
-    return archives.select("archive_id", "content").mapInArrow(_unzip_batches, MEMBER_SCHEMA)
+    a = archives.select("archive_id", folder_date(F.col("path")).alias("report_date"), "content")
+    return a.mapInArrow(_unzip_batches, MEMBER_SCHEMA)
 
 
 def zip_members(archives: DataFrame) -> DataFrame:
@@ -124,6 +134,28 @@ def contribution_records(members: DataFrame, keep: list[str] | None = None) -> D
     return out.withColumn("record_no", F.col("record_no").cast("int"))
 
 
+def _record_window(d):
+    size = F.length(d)
+    has_header = size >= 12
+    n = F.when(has_header, le_uint(d, 4, 4)).otherwise(F.lit(0))
+    rec_len = F.when(has_header, le_uint(d, 10, 2)).otherwise(F.lit(0))
+    room = size - F.lit(AMOUNT_BASE + AMOUNT_WIDTH)
+    fit = F.when(rec_len > 0, F.floor(room / rec_len) + 1).otherwise(F.when(room >= 0, n).otherwise(F.lit(0)))
+    count = F.when(room >= 0, F.least(n, fit)).otherwise(F.lit(0)).cast("bigint")
+    return count, rec_len
+
+
+def member_amount(data) -> "F.Column":
+    """Sum of a member's record amounts (null amounts add nothing), without exploding records."""
+    count, rec_len = _record_window(data)
+    amounts = F.transform(
+        F.sequence(F.lit(0).cast("bigint"), F.greatest(count - 1, F.lit(0))),
+        lambda k: parse_signed(field_text(data, F.lit(AMOUNT_BASE) + k * rec_len, F.lit(AMOUNT_WIDTH))),
+    )
+    total = F.aggregate(amounts, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("bigint")))
+    return F.when(count > 0, total).otherwise(F.lit(0).cast("bigint"))
+
+
 def member_stats(members: DataFrame) -> DataFrame:
     """Per member: record count and whether any announced record runs past its end."""
     d = F.col("data")

@@ -114,9 +114,9 @@ def amount_problem(record: Column) -> Column:
     return F.when(t == "", F.lit("blank_amount")).when(parse_signed(t).isNull(), F.lit("bad_amount"))
 
 
-def integrity(files: DataFrame) -> DataFrame:
-    """Structure checks of every file: header, record count against body, end marker."""
-    c = F.col("content")
+def integrity_columns(content: Column) -> list[Column]:
+    """Header check, header fields, complete records, truncation and end marker of one file."""
+    c = content
     size = F.length(c)
     big = size >= HEADER_BYTES
     rc = F.when(big, le_uint(c, 4, 4))
@@ -124,9 +124,7 @@ def integrity(files: DataFrame) -> DataFrame:
     rl = F.when(big, le_uint(c, 10, 2).cast("int"))
     ok = (size >= 32) & F.coalesce(hl >= 33, F.lit(False)) & F.coalesce(hl <= size, F.lit(False))
     done = F.when(ok, complete_records(size, hl, rl, rc)).otherwise(F.lit(0).cast("bigint"))
-    return files.select(
-        "file_id",
-        "file_name",
+    return [
         ok.alias("header_ok"),
         rc.alias("record_count"),
         hl.alias("header_length"),
@@ -134,4 +132,9 @@ def integrity(files: DataFrame) -> DataFrame:
         done.alias("complete_records"),
         (done < rc).alias("truncated"),
         (byte_at(c, size - 1) == 26).alias("eof_marker"),
-    )
+    ]
+
+
+def integrity(files: DataFrame) -> DataFrame:
+    """Structure checks of every file: header, record count against body, end marker."""
+    return files.select("file_id", "file_name", *integrity_columns(F.col("content")))
