@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.money import KOPECKS
-from ..spec import MAX_SPEC_ROWS, ReportSpec
+from ..spec import MAX_SPEC_ROWS, ReportSpec, bounded_local
 from .allocation import district_cells
 
 
@@ -25,8 +25,13 @@ def layout_order(layout: DataFrame) -> DataFrame:
     )
 
 
+def ordered_layout(spec: ReportSpec) -> DataFrame:
+    """The layout with line indexes, computed once per specification."""
+    return spec.memo("ordered_layout", lambda: bounded_local(layout_order(spec.layout), "ordered layout"))
+
+
 def main_lines(spec: ReportSpec) -> DataFrame:
-    return layout_order(spec.layout).filter(F.col("block") == "main")
+    return ordered_layout(spec).filter(F.col("block") == "main")
 
 
 def anchored_subtotals(spec: ReportSpec) -> DataFrame:
@@ -80,7 +85,7 @@ def style_tags(spec: ReportSpec) -> DataFrame:
 
 
 def footer_rows(spec: ReportSpec) -> DataFrame:
-    f = layout_order(spec.layout).filter(F.col("block") == "footer")
+    f = ordered_layout(spec).filter(F.col("block") == "footer")
     return f.select(
         "block",
         (F.col("line_index") + 1).cast("int").alias("position"),

@@ -38,7 +38,7 @@ def allocate(postings: DataFrame, spec: ReportSpec, dates: DataFrame | None = No
     ``dates`` (a ``report_date`` column) overrides the report dates, which
     otherwise are the dates of all postings.
     """
-    terms = flatten_rules(spec.rule_book)
+    terms = spec.memo("terms", lambda: bounded_local(flatten_rules(spec.rule_book), "rule terms"))
     sums = allocation.term_sums(postings, spec.treasuries, terms)
     weighted = allocation.weighted_term_sum(sums)
     return Allocation(
@@ -64,10 +64,20 @@ def district_columns(spec: ReportSpec) -> list[Column]:
     return [F.col(f"k{d}").cast(KOPECKS).alias(name) for name, d in spec.district_columns]
 
 
+def report_template(spec: ReportSpec):
+    """The report's row template and its member lines, built once per specification."""
+
+    def build():
+        rows = bounded_local(layout.report_rows(spec), "report template")
+        members = bounded_local(layout.row_members(spec, rows), "report template members")
+        return rows, members
+
+    return spec.memo("report_template", build)
+
+
 def report_grid(alloc: Allocation, spec: ReportSpec) -> DataFrame:
     """Every template row on every date, with ``k<district>`` cells in exact kopecks."""
-    rows = bounded_local(layout.report_rows(spec), "report template")
-    members = bounded_local(layout.row_members(spec, rows), "report template members")
+    rows, members = report_template(spec)
     return layout.fill_rows(alloc.spine, rows, members, ["block", "position"], alloc.totals, spec.districts)
 
 

@@ -7,7 +7,8 @@ every join against it can be broadcast with a proven size bound.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,13 @@ class ReportSpec:
     anchors: DataFrame
     styles: DataFrame
     column_defs: tuple  # ((column_name, (district, ...)), ...) in column_no order
+    derived: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def memo(self, key: str, build):
+        """Build a specification-derived value once (templates, flattened terms)."""
+        if key not in self.derived:
+            self.derived[key] = build()
+        return self.derived[key]
 
     @staticmethod
     def from_frames(
@@ -57,19 +65,32 @@ class ReportSpec:
         anchors: DataFrame,
         styles: DataFrame,
     ) -> "ReportSpec":
-        cols = bounded_local(columns, "report_columns")
+        named = {
+            "treasuries": treasuries,
+            "rule_book": rule_book,
+            "report_layout": layout,
+            "report_columns": columns,
+            "subtotal_groups": groups,
+            "subtotal_anchors": anchors,
+            "row_styles": styles,
+        }
+        # The small reads are independent; run them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(named)) as pool:
+            futures = {k: pool.submit(bounded_local, df, k) for k, df in named.items()}
+            local = {k: f.result() for k, f in futures.items()}
+        cols = local["report_columns"]
         defs = tuple(
             (r["column_name"], tuple(int(d) for d in (r["districts"] or [])))
             for r in sorted(cols.collect(), key=lambda r: (r["column_no"], r["column_name"]))
         )
         return ReportSpec(
-            treasuries=bounded_local(treasuries, "treasuries"),
-            rule_book=bounded_local(rule_book, "rule_book"),
-            layout=bounded_local(layout, "report_layout"),
+            treasuries=local["treasuries"],
+            rule_book=local["rule_book"],
+            layout=local["report_layout"],
             columns=cols,
-            groups=bounded_local(groups, "subtotal_groups"),
-            anchors=bounded_local(anchors, "subtotal_anchors"),
-            styles=bounded_local(styles, "row_styles"),
+            groups=local["subtotal_groups"],
+            anchors=local["subtotal_anchors"],
+            styles=local["row_styles"],
             column_defs=defs,
         )
 
