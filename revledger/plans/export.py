@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import dates
 from ..functions.money import group_digits, to_major_units
@@ -24,7 +25,7 @@ from ..spec import ReportSpec
 XML_DECLARATION = '<?xml version="1.0" encoding="windows-1251"?>\n'
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def encode_windows_1251(xml: pd.Series) -> pd.Series:
     """XML text to windows-1251 bytes; characters outside it become character references."""
     return xml.map(lambda s: None if s is None else (XML_DECLARATION + s).encode("cp1251", errors="xmlcharrefreplace"))
