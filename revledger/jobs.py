@@ -16,12 +16,13 @@ from .operators.layout import layout_order as _layout_order
 from .operators.postings import with_district
 from .operators.rules import flatten_rules
 from .plans import report as rp
+from .session import spread
 from .sources.tables import read_table
 from .spec import ReportSpec, load_treasuries
 
 
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ledger_postings")
+    return spread(read_table(spark, folder, "ledger_postings"))
 
 
 def _spec(spark: SparkSession, folder: str) -> ReportSpec:
@@ -224,7 +225,7 @@ def share_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "statement_files")
+    return spread(read_table(spark, folder, "statement_files"))
 
 
 def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,7 +368,7 @@ def statement_ingest(spark: SparkSession, folder: str, output: str | None = None
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "contribution_archives")
+    return spread(read_table(spark, folder, "contribution_archives"))
 
 
 def zip_member_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,8 +64,8 @@ def report_from_files(
     dates = selected.filter(F.col("report_date").isNotNull()).select("report_date").distinct()
     alloc = rp.allocate(postings, spec, dates)
     kopecks = rp.kopecks_from_allocation(alloc, spec)
-    ingest.write_by_date(kopecks, f"{root}/report_kopecks")
-    kopecks = spark.read.parquet(f"{root}/report_kopecks").withColumn("report_date", F.col("report_date").cast("date"))
+    kopecks.write.mode("overwrite").parquet(f"{root}/report_kopecks")
+    kopecks = spark.read.parquet(f"{root}/report_kopecks")
     report = rp.round_report(kopecks, spec)
     export.write_documents(export.xml_documents(kopecks, spec), f"{root}/documents").count()
     if archives is not None:

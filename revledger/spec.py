@@ -7,6 +7,7 @@ every join against it can be broadcast with a proven size bound.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -26,13 +27,32 @@ SPEC_TABLES = (
 
 MAX_SPEC_ROWS = 100_000
 
+# Values derived from a specification (row template, flattened terms), shared by
+# every ReportSpec with the same content in the same session.
+_DERIVED: dict = {}
 
-def bounded_local(df: DataFrame, name: str, max_rows: int = MAX_SPEC_ROWS) -> DataFrame:
-    """Materialise a configuration table as a local relation, refusing oversized ones."""
+
+def _collect_bounded(df: DataFrame, name: str, max_rows: int = MAX_SPEC_ROWS) -> list:
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"{name} has more than {max_rows} rows; it is not a specification table")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return rows
+
+
+def bounded_local(df: DataFrame, name: str, max_rows: int = MAX_SPEC_ROWS) -> DataFrame:
+    """Materialise a configuration table as a local relation, refusing oversized ones."""
+    return df.sparkSession.createDataFrame(_collect_bounded(df, name, max_rows), df.schema)
+
+
+def _fingerprint(named_rows: dict) -> str:
+    h = hashlib.sha256()
+    for name in sorted(named_rows):
+        schema, rows = named_rows[name]
+        h.update(name.encode())
+        h.update(schema.json().encode())
+        for r in sorted(repr(tuple(r)) for r in rows):
+            h.update(r.encode())
+    return h.hexdigest()
 
 
 @dataclass(frozen=True)
@@ -47,12 +67,22 @@ class ReportSpec:
     anchors: DataFrame
     styles: DataFrame
     column_defs: tuple  # ((column_name, (district, ...)), ...) in column_no order
+    fingerprint: str = ""
     derived: dict = field(default_factory=dict, compare=False, repr=False)
 
     def memo(self, key: str, build):
-        """Build a specification-derived value once (templates, flattened terms)."""
+        """Build a specification-derived value once (templates, flattened terms).
+
+        Specifications with equal content in the same session share the value.
+        """
         if key not in self.derived:
-            self.derived[key] = build()
+            shared = (id(self.treasuries.sparkSession), self.fingerprint, key)
+            if self.fingerprint and shared in _DERIVED:
+                self.derived[key] = _DERIVED[shared]
+            else:
+                self.derived[key] = build()
+                if self.fingerprint:
+                    _DERIVED[shared] = self.derived[key]
         return self.derived[key]
 
     @staticmethod
@@ -76,8 +106,11 @@ class ReportSpec:
         }
         # The small reads are independent; run them as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=len(named)) as pool:
-            futures = {k: pool.submit(bounded_local, df, k) for k, df in named.items()}
-            local = {k: f.result() for k, f in futures.items()}
+            futures = {k: pool.submit(_collect_bounded, df, k) for k, df in named.items()}
+            collected = {k: f.result() for k, f in futures.items()}
+        spark = columns.sparkSession
+        local = {k: spark.createDataFrame(collected[k], named[k].schema) for k in named}
+        fingerprint = _fingerprint({k: (named[k].schema, collected[k]) for k in named})
         cols = local["report_columns"]
         defs = tuple(
             (r["column_name"], tuple(int(d) for d in (r["districts"] or [])))
@@ -92,6 +125,7 @@ class ReportSpec:
             anchors=local["subtotal_anchors"],
             styles=local["row_styles"],
             column_defs=defs,
+            fingerprint=fingerprint,
         )
 
     @staticmethod
