@@ -341,6 +341,13 @@ def missing_statements(spark: SparkSession, folder: str) -> DataFrame:
     return missing(_files(spark, folder), load_treasuries(spark, folder))
 
 
+def statement_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per taken statement file: records announced, complete, ingested and left out, and money ingested."""
+    from .plans.ingest import file_reconciliation
+
+    return file_reconciliation(_files(spark, folder), load_treasuries(spark, folder))
+
+
 def resent_statement_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Statement files delivered more than once with identical name and bytes."""
     from .operators.file_audits import resent_statements

@@ -162,3 +162,41 @@ def missing_statements(files: DataFrame, treasuries: DataFrame) -> DataFrame:
         "report_date", "c.treasury", "c.budget", "c.district"
     )
     return grid.join(t.distinct(), ["report_date", "treasury", "budget"], "left_anti")
+
+
+def file_reconciliation(files: DataFrame, treasuries: DataFrame) -> DataFrame:
+    """Per taken statement file: records announced and complete, ingested and left out, money ingested.
+
+    It ties the postings table back to the files it came from, one row per
+    file and without exploding records: amounts are parsed and summed inside
+    each file's row.
+    """
+    t = taken_files(files, treasuries)
+    c = F.col("content")
+    size = F.length(c)
+    big = size >= dbf.HEADER_BYTES
+    from ..functions.binary import le_uint
+
+    count = F.when(big, le_uint(c, 4, 4)).otherwise(F.lit(0))
+    hl = F.when(big, le_uint(c, 8, 2)).otherwise(F.lit(0))
+    rl = F.when(big, le_uint(c, 10, 2)).otherwise(F.lit(0))
+    n = F.when(big, dbf.complete_records(size, hl, rl, count)).otherwise(F.lit(0).cast("bigint"))
+    s = t.select("file_id", "file_name", "report_date", "treasury", c, count.alias("record_count"), n.alias("complete_records"), hl.alias("hl"), rl.alias("rl"))
+    amounts = F.transform(
+        F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("complete_records") - 1, F.lit(0).cast("bigint"))),
+        lambda i: dbf.posting_fields(c.substr(F.col("hl") + i * F.col("rl") + 1, F.col("rl")))[4],
+    )
+    amounts = F.when(F.col("complete_records") > 0, amounts).otherwise(F.array().cast("array<bigint>"))
+    parsed = F.filter(amounts, lambda x: x.isNotNull())
+    total = F.aggregate(parsed, F.lit(0).cast("decimal(38,0)"), lambda acc, x: acc + x.cast("decimal(38,0)"))
+    return s.select(
+        "file_id",
+        "file_name",
+        "report_date",
+        "treasury",
+        F.col("record_count").cast("bigint").alias("record_count"),
+        "complete_records",
+        F.size(parsed).cast("bigint").alias("ingested_records"),
+        (F.col("complete_records") - F.size(parsed)).cast("bigint").alias("skipped_records"),
+        total.cast("decimal(38,0)").alias("ingested_amount"),
+    )

@@ -98,3 +98,18 @@ def test_integrity(spark):
     assert rep[3].truncated and rep[3].complete_records == 2
     assert not rep[2].eof_marker
     assert not rep[11].header_ok and rep[11].record_count is None
+
+
+def test_file_reconciliation_ties_to_postings(spark):
+    files, treasuries = landing(spark)
+    rec = {r.file_id: r for r in ingest.file_reconciliation(files, treasuries).collect()}
+    posted = {}
+    for r in ingest.statement_postings(files, treasuries).collect():
+        n, a = posted.get(r.file_id, (0, 0))
+        posted[r.file_id] = (n + 1, a + r.amount)
+    assert set(rec) == {1, 2, 3, 7, 8, 9, 12}
+    for fid, r in rec.items():
+        n, a = posted.get(fid, (0, 0))
+        assert r.ingested_records == n and r.ingested_amount == a
+    assert rec[1].skipped_records == 2 and rec[3].record_count == 3 and rec[3].complete_records == 2
+    assert rec[8].complete_records == 0 and rec[8].ingested_amount == 0
