@@ -100,7 +100,8 @@ def refresh_reports(postings: DataFrame, spec: ReportSpec, root: str) -> DataFra
     newest = touched.agg(F.max("last_loaded")).first()[0]
     if newest is not None:
         dates = touched.select("report_date")
-        affected = postings.join(F.broadcast(dates), "report_date", "left_semi")
+        # The affected dates grow with the days covered; the join strategy is left to adaptive execution.
+        affected = postings.join(dates, "report_date", "left_semi")
         ingest.write_by_date(rp.revenue_report(affected, spec, dates), f"{root}/report")
         spark.createDataFrame([(newest,)], "watermark timestamp").write.mode("overwrite").parquet(f"{root}/_watermark")
     touched.unpersist()

@@ -139,8 +139,7 @@ def layout_zero_fill(postings: DataFrame, spec: ReportSpec) -> DataFrame:
     """Every main line on every report date, zeros where nothing matched."""
     alloc = allocate(postings, spec)
     rows = layout.main_lines(spec).select("line_code", "label", "line_no")
-    members = rows.select("line_code", F.col("line_code").alias("member"))
-    members = members.select(F.col("line_code").alias("row_code"), F.col("member").alias("line_code"))
+    members = rows.select(F.col("line_code").alias("row_code"), F.col("line_code")).distinct()
     rows = rows.withColumnRenamed("line_code", "row_code")
     g = layout.fill_rows(alloc.spine, rows, members, ["row_code"], alloc.totals, spec.districts)
     return g.select(
@@ -151,7 +150,7 @@ def layout_zero_fill(postings: DataFrame, spec: ReportSpec) -> DataFrame:
 def derived_columns(postings: DataFrame, spec: ReportSpec) -> DataFrame:
     """Main lines with every report column, group columns summed from unrounded cells."""
     alloc = allocate(postings, spec)
-    rows = layout.main_lines(spec).select(F.col("line_code").alias("row_code"))
+    rows = layout.main_lines(spec).select(F.col("line_code").alias("row_code")).distinct()
     members = rows.select("row_code", F.col("row_code").alias("line_code"))
     g = layout.fill_rows(alloc.spine, rows, members, ["row_code"], alloc.totals, spec.districts)
     return g.select("report_date", F.col("row_code").alias("line_code"), *kopeck_columns(spec))

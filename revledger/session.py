@@ -1,4 +1,4 @@
-"""Session helpers: a tuned local session, shared work folders and safe broadcasts."""
+"""Session helpers: a tuned local session, shared work folders, shipping code and spreading scans."""
 
 from __future__ import annotations
 
@@ -53,16 +53,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged so that Spark plans a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def ship_with_tasks(module) -> None:
     """Send a module's executor-side functions with each task, by value.
 

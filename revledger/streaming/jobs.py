@@ -131,8 +131,8 @@ def start_line_totals(
             return
         spark = batch.sparkSession
         touched = batch.select("report_date").distinct()
-        current = latest(spark.read.parquet(totals_log), LINE_KEY, ["amount"])
-        current = current.join(F.broadcast(touched), "report_date", "left_semi").filter(F.col("line_code").isNotNull())
+        logged = spark.read.parquet(totals_log).join(touched, "report_date", "left_semi")
+        current = latest(logged, LINE_KEY, ["amount"]).filter(F.col("line_code").isNotNull())
         alloc = rp.Allocation(sums=None, spine=touched, weighted=None, totals=current.select(*LINE_KEY, F.coalesce("amount", F.lit(0).cast(KOPECKS)).alias("amount")))
         _log_batch(rp.report_from_allocation(alloc, spec), report_log, batch_id)
 
