@@ -1,19 +1,10 @@
 -- Statement-name parts and report date of every landing file.
-WITH f AS (
-    SELECT *, length(file_name) >= 10 AND substr(file_name, 9, 1) = '.' AS ok,
-           CASE WHEN regexp_matches(substr(file_name, 6, 1), '^[0-9A-Za-z]$')
-                THEN instr('0123456789abcdefghijklmnopqrstuvwxyz', lower(substr(file_name, 6, 1))) - 1 END AS m,
-           CASE WHEN regexp_matches(substr(file_name, 7, 1), '^[0-9A-Za-z]$')
-                THEN instr('0123456789abcdefghijklmnopqrstuvwxyz', lower(substr(file_name, 7, 1))) - 1 END AS d,
-           nullif(regexp_extract(path, 'year=([0-9]{4})', 1), '') AS y
-    FROM statement_files
-)
 SELECT file_id, path, file_name, ok AS parses,
        CASE WHEN ok AND regexp_matches(substr(file_name, 3, 1), '^[0-9]$') THEN CAST(substr(file_name, 3, 1) AS INTEGER) END AS budget,
        CASE WHEN ok THEN substr(file_name, 4, 1) END AS scope,
        CASE WHEN ok THEN substr(file_name, 5, 1) END AS kind,
        CASE WHEN ok THEN substr(file_name, 6, 2) END AS date_code,
        CASE WHEN ok THEN substr(file_name, 8, 1) END AS seq,
-       CASE WHEN ok THEN substr(file_name, 10) END AS treasury,
-       CASE WHEN ok THEN TRY_CAST(y || '-' || lpad(CAST(m AS VARCHAR), 2, '0') || '-' || lpad(CAST(d AS VARCHAR), 2, '0') AS DATE) END AS report_date
-FROM f
+       CASE WHEN ok THEN tail END AS treasury,
+       CASE WHEN ok THEN date_any END AS report_date
+FROM g

@@ -1,7 +1,2 @@
 -- Whether each parsable statement file is selected for the report.
-SELECT s.file_id, s.file_name, substr(s.file_name, 10) AS treasury,
-       substr(s.file_name, 5, 1) = '0' AND CASE WHEN coalesce(t.consolidated, false)
-            THEN substr(s.file_name, 3, 1) = '0' OR (substr(s.file_name, 3, 1) = '1' AND substr(s.file_name, 4, 1) = '0')
-            ELSE substr(s.file_name, 4, 1) = '1' END AS selected
-FROM statement_files s LEFT JOIN treasuries t ON t.treasury = substr(s.file_name, 10)
-WHERE length(s.file_name) >= 10 AND substr(s.file_name, 9, 1) = '.'
+SELECT file_id, file_name, tail AS treasury, selected FROM sel

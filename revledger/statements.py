@@ -10,17 +10,17 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
-_LOCATIONS = {
-    "revenue_report": _HERE / "plans" / "revenue_report.sql",
-    "file_catalog": _HERE / "sources" / "sql" / "file_catalog.sql",
-    "statement_selection": _HERE / "sources" / "sql" / "statement_selection.sql",
-}
-_ALLOCATION = _HERE / "operators" / "sql"
+_LOCATIONS = {"revenue_report": _HERE / "plans" / "revenue_report.sql"}
+# Folders of statements and the shared opening each statement in them continues.
+_FOLDERS = (
+    (_HERE / "operators" / "sql", "_matches.sql"),
+    (_HERE / "sources" / "sql", "_names.sql"),
+)
 
 
 def names() -> list[str]:
     """Every job with a statement."""
-    own = [p.stem for p in _ALLOCATION.glob("*.sql") if not p.stem.startswith("_")]
+    own = [p.stem for folder, _ in _FOLDERS for p in folder.glob("*.sql") if not p.stem.startswith("_")]
     return sorted(set(own) | set(_LOCATIONS))
 
 
@@ -28,5 +28,8 @@ def statement(name: str) -> str:
     """The SQL text for job ``name``."""
     if name in _LOCATIONS:
         return _LOCATIONS[name].read_text()
-    body = (_ALLOCATION / f"{name}.sql").read_text()
-    return (_ALLOCATION / "_matches.sql").read_text() + "\n" + body
+    for folder, opening in _FOLDERS:
+        body = folder / f"{name}.sql"
+        if body.exists():
+            return (folder / opening).read_text() + "\n" + body.read_text()
+    raise KeyError(name)
