@@ -15,6 +15,7 @@ _LOCATIONS = {"revenue_report": _HERE / "plans" / "revenue_report.sql"}
 _FOLDERS = (
     (_HERE / "operators" / "sql", "_matches.sql"),
     (_HERE / "sources" / "sql", "_names.sql"),
+    (_HERE / "plans" / "sql", "_report.sql"),
 )
 
 
