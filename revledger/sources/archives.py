@@ -68,7 +68,9 @@ def _unzip_batches(batches):
             try:
                 with zipfile.ZipFile(io.BytesIO(content or b"")) as z:
                     members = [(info.filename, z.read(info)) for info in z.infolist() if not info.is_dir()]
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError):
+            except Exception:
+                # Anything that cannot be read as a whole archive (not a ZIP, encrypted
+                # or corrupt members) counts as unreadable rather than failing the job.
                 members = None
             if members is None:
                 entries = [(False, None, None)]

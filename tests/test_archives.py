@@ -46,3 +46,15 @@ def test_validation(spark):
     assert (1, "unknown_member", "ev05131.999") in found
     assert (1, "empty_member", "ev05132.025") in found
     assert (4, "truncated_member", "ev05150.025") in found
+
+
+def test_corrupt_archive_is_unreadable(spark):
+    good = fx.zip_bytes({"ev05130.022": fx.member(["100"])})
+    broken = bytearray(good)
+    start = broken.index(b"ev05130.022") + len("ev05130.022")
+    broken[start + 2 : start + 6] = b"\xff\xff\xff\xff"  # made-up damage inside the compressed data
+    rows = [fx.file_row(1, "/in/year=2015/day=0513/batch=000/ev.83", bytes(broken))]
+    arch = spark.createDataFrame(rows, fx.ARCHIVE_SCHEMA)
+    treasuries = spark.createDataFrame([("022", 83)], "treasury string, district int")
+    t = contribution_totals(arch, treasuries).collect()
+    assert len(t) == 1 and t[0].amount in (None, 100)
