@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import audits, spec_checks
+from .operators import audits, contributions, file_audits, selection, spec_checks
 from .operators.layout import layout_order as _layout_order
 from .operators.postings import with_district
 from .operators.rules import flatten_rules
+from .plans import export, ingest, publish
 from .plans import report as rp
-from .session import spread
+from .session import spread, work_dir
+from .sources import archives, dbf, landing
 from .sources.tables import read_table
 from .spec import ReportSpec, load_treasuries
+from .streaming import jobs as sj
 
 
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,131 +231,98 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "statement_files"))
 
 
+def _file_names(spark: SparkSession, folder: str) -> DataFrame:
+    return _files(spark, folder).select("file_id", "path", "file_name")
+
+
 def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files with the parts of their statement names."""
-    from .sources.landing import file_catalog as catalog
-
-    return catalog(_files(spark, folder))
+    return landing.file_catalog(_files(spark, folder))
 
 
 def base36_date(spark: SparkSession, folder: str) -> DataFrame:
     """Report dates decoded from statement names and folder years."""
-    from .sources.landing import base36_dates
-
-    return base36_dates(_files(spark, folder))
+    return landing.base36_dates(_files(spark, folder))
 
 
 def malformed_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files whose names cannot yield a report input, with every reason."""
-    from .sources.landing import malformed_file_names as malformed
-
-    return malformed(_files(spark, folder).select("file_id", "path", "file_name"))
+    return landing.malformed_file_names(_file_names(spark, folder))
 
 
 def batch_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Folders holding statements of several report dates."""
-    from .sources.landing import batch_date_conflicts as conflicts
-    from .sources.landing import file_catalog as catalog
-
-    return conflicts(catalog(_files(spark, folder).select("file_id", "path", "file_name")))
+    return landing.batch_date_conflicts(landing.file_catalog(_file_names(spark, folder)))
 
 
 def dbf_header_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Header fields of every statement file."""
-    from .sources.dbf import dbf_headers
-
-    return dbf_headers(_files(spark, folder))
+    return dbf.dbf_headers(_files(spark, folder))
 
 
 def dbf_field_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Field descriptors of every statement file."""
-    from .sources.dbf import dbf_fields
-
-    return dbf_fields(_files(spark, folder))
+    return dbf.dbf_fields(_files(spark, folder))
 
 
 def dbf_statement_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete fixed-width record of every statement file."""
-    from .sources.dbf import dbf_records
-
-    return dbf_records(_files(spark, folder)).select("file_id", "record_no", "record")
+    return dbf.dbf_records(_files(spark, folder)).select("file_id", "record_no", "record")
 
 
 def dbf_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Structure checks of every statement file."""
-    from .sources.dbf import integrity
-
-    return integrity(_files(spark, folder))
+    return dbf.integrity(_files(spark, folder))
 
 
 def statement_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each statement file enters the report."""
-    from .operators.selection import statement_selection as selection
-
-    return selection(_files(spark, folder), load_treasuries(spark, folder))
+    return selection.statement_selection(_files(spark, folder), load_treasuries(spark, folder))
 
 
 def unknown_treasury_check(spark: SparkSession, folder: str) -> DataFrame:
     """Selected statement files of unconfigured treasuries."""
-    from .operators.selection import unknown_treasuries
-
-    return unknown_treasuries(_files(spark, folder), load_treasuries(spark, folder))
+    return selection.unknown_treasuries(_files(spark, folder), load_treasuries(spark, folder))
 
 
 def batch_report_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date of each landing folder by its first selected statement."""
-    from .operators.selection import batch_report_date as batch_date
-
-    return batch_date(_files(spark, folder), load_treasuries(spark, folder))
+    return selection.batch_report_date(_files(spark, folder), load_treasuries(spark, folder))
 
 
 def posting_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Typed posting fields of every record of every parsable statement."""
-    from .plans.ingest import posting_projection as projection
-
-    return projection(_files(spark, folder))
+    return ingest.posting_projection(_files(spark, folder))
 
 
 def statement_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Files and records of selected statements the ingest leaves out."""
-    from .plans.ingest import quarantine
-
-    return quarantine(_files(spark, folder), load_treasuries(spark, folder))
+    return ingest.quarantine(_files(spark, folder), load_treasuries(spark, folder))
 
 
 def deleted_record_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested records flagged deleted, per file."""
-    from .plans.ingest import deleted_record_audit as deleted
-
-    return deleted(_files(spark, folder), load_treasuries(spark, folder))
+    return ingest.deleted_record_audit(_files(spark, folder), load_treasuries(spark, folder))
 
 
 def consolidated_scope_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidated treasuries whose state files of both scopes were taken for a date."""
-    from .plans.ingest import consolidated_scope_overlap as overlap
-
-    return overlap(_files(spark, folder), load_treasuries(spark, folder))
+    return ingest.consolidated_scope_overlap(_files(spark, folder), load_treasuries(spark, folder))
 
 
 def missing_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Configured treasuries without a usable statement for a budget on a report date."""
-    from .plans.ingest import missing_statements as missing
-
-    return missing(_files(spark, folder), load_treasuries(spark, folder))
+    return ingest.missing_statements(_files(spark, folder), load_treasuries(spark, folder))
 
 
 def statement_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per taken statement file: records announced, complete, ingested and left out, and money ingested."""
-    from .plans.ingest import file_reconciliation
-
-    return file_reconciliation(_files(spark, folder), load_treasuries(spark, folder))
+    return ingest.file_reconciliation(_files(spark, folder), load_treasuries(spark, folder))
 
 
 def resent_statement_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Statement files delivered more than once with identical name and bytes."""
-    from .operators.file_audits import resent_statements
-
-    return resent_statements(_files(spark, folder))
+    return file_audits.resent_statements(_files(spark, folder))
 
 
 def statement_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -361,9 +331,6 @@ def statement_ingest(spark: SparkSession, folder: str, output: str | None = None
     Writes ``postings`` and ``quarantine`` under ``output`` (a fresh folder in
     the checkpoint folder by default) and returns the postings as stored.
     """
-    from .plans import ingest
-    from .session import work_dir
-
     out = output or work_dir(spark, "statement_ingest")
     files, treasuries = _files(spark, folder), load_treasuries(spark, folder)
     ingest.write_by_date(ingest.statement_postings(files, treasuries), f"{out}/postings")
@@ -380,53 +347,38 @@ def _archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def zip_member_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Members of every readable contribution archive."""
-    from .sources.archives import zip_members
-
-    return zip_members(_archives(spark, folder))
+    return archives.zip_members(_archives(spark, folder))
 
 
 def contribution_record_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The amount of every record of every archive member."""
-    from .sources.archives import contribution_records, zip_members
-
-    return contribution_records(zip_members(_archives(spark, folder))).select(
-        "archive_id", "member_name", "record_no", "amount"
-    )
+    members = archives.zip_members(_archives(spark, folder))
+    return archives.contribution_records(members).select("archive_id", "member_name", "record_no", "amount")
 
 
 def archive_member_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Archive members of configured treasuries."""
-    from .operators.contributions import archive_member_filter as member_filter
-
-    return member_filter(_archives(spark, folder), load_treasuries(spark, folder))
+    return contributions.archive_member_filter(_archives(spark, folder), load_treasuries(spark, folder))
 
 
 def contribution_total(spark: SparkSession, folder: str) -> DataFrame:
     """Records and amount of kept members per date."""
-    from .operators.contributions import contribution_total as total
-
-    return total(_archives(spark, folder), load_treasuries(spark, folder))
+    return contributions.contribution_total(_archives(spark, folder), load_treasuries(spark, folder))
 
 
 def contribution_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each archive date's contribution total (null when nothing was readable)."""
-    from .operators.contributions import contribution_totals as totals
-
-    return totals(_archives(spark, folder), load_treasuries(spark, folder))
+    return contributions.contribution_totals(_archives(spark, folder), load_treasuries(spark, folder))
 
 
 def contribution_by_treasury(spark: SparkSession, folder: str) -> DataFrame:
     """Contribution totals per date and treasury."""
-    from .operators.contributions import contribution_by_treasury as by_treasury
-
-    return by_treasury(_archives(spark, folder), load_treasuries(spark, folder))
+    return contributions.contribution_by_treasury(_archives(spark, folder), load_treasuries(spark, folder))
 
 
 def contribution_archive_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Archive and member problems affecting contribution totals."""
-    from .operators.contributions import contribution_archive_validation as validation
-
-    return validation(_archives(spark, folder), load_treasuries(spark, folder))
+    return contributions.contribution_archive_validation(_archives(spark, folder), load_treasuries(spark, folder))
 
 
 # --- publishing ---------------------------------------------------------------------
@@ -440,9 +392,6 @@ def _persisted(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def report_xml_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One windows-1251 XML document per report date, written under ``output/documents``."""
-    from .plans import export
-    from .session import work_dir
-
     out = output or work_dir(spark, "report_xml_export")
     spec = _spec(spark, folder)
     k = rp.kopecks_from_allocation(rp.allocate(_postings(spark, folder), spec), spec)
@@ -453,14 +402,10 @@ def report_xml_export(spark: SparkSession, folder: str, output: str | None = Non
 
 def report_html_export(spark: SparkSession, folder: str, output: str | None = None, as_of=None) -> DataFrame:
     """One HTML page per report date with footer and contribution line, written under ``output/documents``."""
-    from .operators.contributions import contribution_totals as totals
-    from .plans import export
-    from .session import work_dir
-
     out = output or work_dir(spark, "report_html_export")
     spec = _spec(spark, folder)
     report = rp.revenue_report(_postings(spark, folder), spec)
-    contrib = totals(_archives(spark, folder), spec.treasuries)
+    contrib = contributions.contribution_totals(_archives(spark, folder), spec.treasuries)
     docs = _persisted(spark, export.html_documents(report, contrib, spec, as_of), f"{out}/html_documents")
     export.write_documents(docs, f"{out}/documents").count()
     return docs.select("report_date", "file_name", "content")
@@ -468,37 +413,26 @@ def report_html_export(spark: SparkSession, folder: str, output: str | None = No
 
 def revenue_report_from_files(spark: SparkSession, folder: str, output: str | None = None, as_of=None) -> DataFrame:
     """The daily report straight from statement files, with postings, quarantine and documents written."""
-    from .plans.publish import report_from_files
-    from .session import work_dir
-
     out = output or work_dir(spark, "revenue_report_from_files")
-    return report_from_files(spark, _files(spark, folder), _archives(spark, folder), _spec(spark, folder), out, as_of)
+    return publish.report_from_files(spark, _files(spark, folder), _archives(spark, folder), _spec(spark, folder), out, as_of)
 
 
 def ledger_snapshot(spark: SparkSession, folder: str, output: str | None = None, dates: list | None = None) -> DataFrame:
     """Postings and line totals stored by report date; returns the line-total store."""
-    from .plans.publish import ledger_snapshot as snapshot
-    from .session import work_dir
-
     out = output or work_dir(spark, "ledger_snapshot")
-    return snapshot(_postings(spark, folder), _spec(spark, folder), out, dates)
+    return publish.ledger_snapshot(_postings(spark, folder), _spec(spark, folder), out, dates)
 
 
 def incremental_report_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Refresh the stored reports of dates with postings loaded since the last run."""
-    from .plans.publish import refresh_reports
-    from .session import work_dir
-
     out = store or work_dir(spark, "incremental_report_refresh")
-    return refresh_reports(_postings(spark, folder), _spec(spark, folder), out)
+    return publish.refresh_reports(_postings(spark, folder), _spec(spark, folder), out)
 
 
 # --- streaming ----------------------------------------------------------------------
 
 
 def _stream_dirs(spark: SparkSession, name: str, output: str | None, checkpoint: str | None):
-    from .session import work_dir
-
     root = output or work_dir(spark, name)
     return root, checkpoint or f"{root}/_checkpoint"
 
@@ -507,22 +441,16 @@ def statement_ingest_stream(
     spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Ingest statement files as a stream until all landed files are processed; returns the postings."""
-    from .streaming import jobs as sj
-
     root, ckpt = _stream_dirs(spark, "statement_ingest_stream", output, checkpoint)
     files = sj.file_stream(spark, sj.table_glob(folder, "statement_files"))
     sj.run(sj.start_statement_ingest(files, load_treasuries(spark, folder), root, ckpt))
-    from .plans.ingest import POSTING_COLUMNS, read_by_date
-
-    return read_by_date(spark, f"{root}/postings", POSTING_COLUMNS)
+    return ingest.read_by_date(spark, f"{root}/postings", ingest.POSTING_COLUMNS)
 
 
 def streaming_unknown_treasury_alerts(
     spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Alerts for landed statements of unconfigured treasuries, each file once."""
-    from .streaming import jobs as sj
-
     root, ckpt = _stream_dirs(spark, "streaming_unknown_treasury_alerts", output, checkpoint)
     files = sj.file_stream(spark, sj.table_glob(folder, "statement_files"))
     sj.run(sj.start_unknown_treasury_alerts(files, load_treasuries(spark, folder), root, ckpt))
@@ -533,8 +461,6 @@ def streaming_line_totals(
     spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Line totals kept current from a stream of postings."""
-    from .streaming import jobs as sj
-
     root, ckpt = _stream_dirs(spark, "streaming_line_totals", output, checkpoint)
     postings = sj.file_stream(spark, sj.table_glob(folder, "ledger_postings"))
     sj.run(sj.start_line_totals(postings, _spec(spark, folder), root, ckpt))
@@ -545,8 +471,6 @@ def streaming_revenue_report(
     spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Every date's report kept current from a stream of postings."""
-    from .streaming import jobs as sj
-
     root, ckpt = _stream_dirs(spark, "streaming_revenue_report", output, checkpoint)
     spec = _spec(spark, folder)
     postings = sj.file_stream(spark, sj.table_glob(folder, "ledger_postings"))
@@ -558,9 +482,7 @@ def streaming_contribution_totals(
     spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Contribution totals per date kept current from a stream of archives."""
-    from .streaming import jobs as sj
-
     root, ckpt = _stream_dirs(spark, "streaming_contribution_totals", output, checkpoint)
-    archives = sj.file_stream(spark, sj.table_glob(folder, "contribution_archives"))
-    sj.run(sj.start_contribution_totals(archives, load_treasuries(spark, folder), root, ckpt))
+    archives_stream = sj.file_stream(spark, sj.table_glob(folder, "contribution_archives"))
+    sj.run(sj.start_contribution_totals(archives_stream, load_treasuries(spark, folder), root, ckpt))
     return sj.current_contribution_totals(spark, root)
