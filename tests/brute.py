@@ -120,3 +120,56 @@ def archive_records(folder: str):
                     break
                 out.append((a["archive_id"], date, name, k, signed(data[off : off + 16].decode("latin-1"))))
     return out, readable
+
+
+def fields(content: bytes):
+    h = header(content)
+    if h is None:
+        return []
+    hl = h[1]
+    limit = min(hl, len(content))
+    out = []
+    k = 0
+    while 32 + 32 * (k + 1) <= limit:
+        block = content[32 + 32 * k : 64 + 32 * k]
+        if block[0] == 0x0D:
+            break
+        name = block[:11].split(b"\0", 1)[0].decode("latin-1")
+        out.append((k + 1, name, chr(block[11]), block[16]))
+        k += 1
+    return out
+
+
+def quarantine(folder: str):
+    tre = {t["treasury"]: t for t in table(folder, "treasuries")}
+    found = set()
+    for f in table(folder, "statement_files"):
+        n, c = f["file_name"], f["content"]
+        if len(n) < 10 or n[8] != ".":
+            continue
+        t = tre.get(n[9:])
+        cons = bool(t and t["consolidated"])
+        if not (n[4] == "0" and ((n[2] == "0" or (n[2] == "1" and n[3] == "0")) if cons else n[3] == "1")):
+            continue
+        h = header(c)
+        ok = len(c) >= 32 and h is not None and 33 <= h[1] <= len(c)
+        recs = records(c) if ok else []
+        reasons = []
+        if t is None:
+            reasons.append("unknown_treasury")
+        if name_date(n, f["path"]) is None:
+            reasons.append("invalid_date")
+        if not ok:
+            reasons.append("bad_header")
+        if h is not None and len(recs) < h[0]:
+            reasons.append("truncated")
+        for r in reasons:
+            found.add((f["file_id"], -1, n, r))
+        if all(r == "truncated" for r in reasons):
+            for k, rec in enumerate(records(c)):
+                text = rec[24:41].decode("latin-1").strip(" ")
+                if text == "":
+                    found.add((f["file_id"], k, n, "blank_amount"))
+                elif signed(text) is None:
+                    found.add((f["file_id"], k, n, "bad_amount"))
+    return found

@@ -44,3 +44,14 @@ def test_contributions(spark, request, folder):
             totals[date] = (totals.get(date) or 0) + amount
     got_totals = {r.report_date: r.amount for r in jobs.contribution_totals(spark, path).collect()}
     assert got_totals == totals
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_fields_and_quarantine(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    files = brute.table(path, "statement_files")
+    want = {(f["file_id"],) + fld for f in files for fld in brute.fields(f["content"])}
+    got = {(r.file_id, r.field_no, r.name, r.type, r.width) for r in jobs.dbf_field_catalog(spark, path).collect()}
+    assert got == want
+    q = {(r.file_id, r.record_no, r.file_name, r.reason) for r in jobs.statement_record_quarantine(spark, path).collect()}
+    assert q == brute.quarantine(path)
