@@ -18,6 +18,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "revle
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Small local inputs: let adaptive execution keep several tasks per stage,
+        # so writes of many date partitions or documents are not done by one task.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
