@@ -55,3 +55,70 @@ def test_fields_and_quarantine(spark, request, folder):
     assert got == want
     q = {(r.file_id, r.record_no, r.file_name, r.reason) for r in jobs.statement_record_quarantine(spark, path).collect()}
     assert q == brute.quarantine(path)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_statement_audits(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    rows = brute.postings(path)
+    taken = brute.taken(path)
+    names = {f["file_id"]: f["file_name"] for f, _, _ in taken}
+    deleted = {}
+    for r in rows:
+        if r[11]:
+            n, a = deleted.get(r[0], (0, 0))
+            deleted[r[0]] = (n + 1, a + r[10])
+    got = {r.file_id: (r.deleted_records, r.deleted_amount) for r in jobs.deleted_record_audit(spark, path).collect()}
+    assert got == {k: (v[0], v[1]) for k, v in deleted.items()}
+    assert all(names[k] for k in got)
+
+    per_file = {}
+    for r in rows:
+        per_file[r[0]] = per_file.get(r[0], 0) + 1
+    scopes = {}
+    for f, date, t in taken:
+        if t["consolidated"] and f["file_name"][2] == "0":
+            e = scopes.setdefault((date, t["treasury"]), [set(), 0, 0])
+            e[0].add(f["file_name"][3])
+            e[1] += 1
+            e[2] += per_file.get(f["file_id"], 0)
+    want = {k: (v[1], v[2]) for k, v in scopes.items() if {"0", "1"} <= v[0]}
+    got = {(r.report_date, r.treasury): (r.files, r.records) for r in jobs.consolidated_scope_overlap(spark, path).collect()}
+    assert got == want
+
+    treasuries = brute.table(path, "treasuries")
+    have = {(date, t["treasury"], int(f["file_name"][2])) for f, date, t in taken if f["file_name"][2].isdigit()}
+    dates = {date for _, date, _ in taken}
+    want = {(d, t["treasury"], b) for d in dates for t in treasuries for b in (0, 1) if (d, t["treasury"], b) not in have}
+    got = {(r.report_date, r.treasury, r.budget) for r in jobs.missing_statements(spark, path).collect()}
+    assert got == want
+
+    rec = {r.file_id: (r.ingested_records, r.ingested_amount) for r in jobs.statement_file_reconciliation(spark, path).collect()}
+    sums = {}
+    for r in rows:
+        n, a = sums.get(r[0], (0, 0))
+        sums[r[0]] = (n + 1, a + r[10])
+    assert rec == {f["file_id"]: sums.get(f["file_id"], (0, 0)) for f, _, _ in taken}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_contribution_breakdowns(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    recs, readable = brute.archive_records(path)
+    known = {t["treasury"]: t["district"] for t in brute.table(path, "treasuries")}
+    by_t, by_d, members = {}, {}, set()
+    for aid, date, member, k, amount in recs:
+        code = member[-3:]
+        if code not in known:
+            continue
+        members.add((aid, member, code))
+        n, a = by_t.get((date, code), (0, 0))
+        by_t[(date, code)] = (n + 1, a + (amount or 0))
+        n, a = by_d.get(date, (0, 0))
+        by_d[date] = (n + 1, a + (amount or 0))
+    got = {(r.report_date, r.treasury): (r.records, r.amount) for r in jobs.contribution_by_treasury(spark, path).collect()}
+    assert got == by_t
+    got = {r.report_date: (r.records, r.amount) for r in jobs.contribution_total(spark, path).collect()}
+    assert got == by_d
+    got = {(r.archive_id, r.member_name, r.treasury) for r in jobs.archive_member_filter(spark, path).collect()}
+    assert {m for m in members} <= got
