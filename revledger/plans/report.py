@@ -173,16 +173,16 @@ def interleave_subtotals(postings: DataFrame, spec: ReportSpec) -> DataFrame:
 
 def report_positions(postings: DataFrame, spec: ReportSpec) -> DataFrame:
     """Main-block rows numbered from 1 per date in (sort_index, sort_sub) order."""
-    alloc = allocate(postings, spec)
-    rows = layout.main_rows(spec).select("position", "row_kind", "row_id")
-    return _per_date(alloc.spine, rows)
+    rows, _ = report_template(spec)
+    rows = rows.filter(F.col("block") == "main").select("position", "row_kind", "row_id")
+    return _per_date(allocation.report_dates(postings), rows)
 
 
 def row_style_tags(postings: DataFrame, spec: ReportSpec) -> DataFrame:
     """The display styles of every main-block row per date."""
-    alloc = allocate(postings, spec)
-    rows = layout.report_rows(spec).filter(F.col("block") == "main").select("position", "styles")
-    return _per_date(alloc.spine, rows)
+    rows, _ = report_template(spec)
+    rows = rows.filter(F.col("block") == "main").select("position", "styles")
+    return _per_date(allocation.report_dates(postings), rows)
 
 
 def _per_date(spine: DataFrame, rows: DataFrame) -> DataFrame:
