@@ -122,3 +122,48 @@ def test_contribution_breakdowns(spark, request, folder):
     assert got == by_d
     got = {(r.archive_id, r.member_name, r.treasury) for r in jobs.archive_member_filter(spark, path).collect()}
     assert {m for m in members} <= got
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_archive_members_and_validation(spark, request, folder):
+    import io
+    import struct
+    import zipfile
+
+    path = request.getfixturevalue(folder)
+    known = {t["treasury"] for t in brute.table(path, "treasuries")}
+    members, findings = {}, set()
+    for a in brute.table(path, "contribution_archives"):
+        aid = a["archive_id"]
+        try:
+            z = zipfile.ZipFile(io.BytesIO(a["content"]))
+            items = [(i.filename, z.read(i)) for i in z.infolist() if not i.is_dir()]
+        except Exception:
+            findings.add((aid, "not_zip", ""))
+            continue
+        kept_total, kept_any = 0, False
+        for name, data in items:
+            members[(aid, name)] = data
+            n = struct.unpack_from("<I", data, 4)[0] if len(data) >= 12 else 0
+            rl = struct.unpack_from("<H", data, 10)[0] if len(data) >= 12 else 0
+            if name[-3:] not in known:
+                findings.add((aid, "unknown_member", name))
+            else:
+                kept_any = True
+                for k in range(n):
+                    off = 226 + k * rl + 63
+                    if off + 16 > len(data):
+                        break
+                    kept_total += brute.signed(data[off : off + 16].decode("latin-1")) or 0
+            if n == 0:
+                findings.add((aid, "empty_member", name))
+            if n > 0 and 226 + 63 + 16 + (n - 1) * rl > len(data):
+                findings.add((aid, "truncated_member", name))
+        if not kept_any:
+            findings.add((aid, "no_known_member", ""))
+        elif kept_total == 0:
+            findings.add((aid, "zero_total", ""))
+    got = {(r.archive_id, r.member_name): bytes(r.data) for r in jobs.zip_member_scan(spark, path).collect()}
+    assert got == members
+    got = {(r.archive_id, r.problem, r.member_name) for r in jobs.contribution_archive_validation(spark, path).collect()}
+    assert got == findings
