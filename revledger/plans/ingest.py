@@ -151,7 +151,7 @@ def missing_statements(files: DataFrame, treasuries: DataFrame) -> DataFrame:
     from ..operators.layout import template_literal
 
     t = taken_files(files.select("file_id", "path", "file_name"), treasuries).select(
-        "report_date", "treasury", F.substring("file_name", 3, 1).cast("int").alias("budget")
+        "report_date", "treasury", F.substring("file_name", 3, 1).try_cast("int").alias("budget")
     )
     dates = t.select("report_date").distinct()
     combos = treasuries.select("treasury", F.col("district").cast("int").alias("district")).withColumn(

@@ -148,14 +148,23 @@ def _record_window(d):
 
 
 def member_amount(data) -> "F.Column":
-    """Sum of a member's record amounts (null amounts add nothing), without exploding records."""
+    """Sum of a member's record amounts (null amounts add nothing), without exploding records.
+
+    With record length 0 every record reads the same field, so the exact sum is
+    the count times that one amount; no per-record array is built.
+    """
     count, rec_len = _record_window(data)
     amounts = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.greatest(count - 1, F.lit(0))),
+        F.sequence(F.lit(0).cast("bigint"), F.greatest(count - 1, F.lit(0).cast("bigint"))),
         lambda k: parse_signed(field_text(data, F.lit(AMOUNT_BASE) + k * rec_len, F.lit(AMOUNT_WIDTH))),
     )
     total = F.aggregate(amounts, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("bigint")))
-    return F.when(count > 0, total).otherwise(F.lit(0).cast("bigint"))
+    same_field = F.coalesce(parse_signed(field_text(data, F.lit(AMOUNT_BASE), F.lit(AMOUNT_WIDTH))), F.lit(0).cast("bigint"))
+    return (
+        F.when(count <= 0, F.lit(0).cast("bigint"))
+        .when(rec_len == 0, count * same_field)
+        .otherwise(total)
+    )
 
 
 def member_stats(members: DataFrame) -> DataFrame:
