@@ -320,6 +320,12 @@ def statement_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     return ingest.file_reconciliation(_files(spark, folder), load_treasuries(spark, folder))
 
 
+def ledger_statement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Loader postings against postings decoded from the statement files, per date, treasury and budget."""
+    decoded = ingest.statement_postings(_files(spark, folder), load_treasuries(spark, folder))
+    return audits.ledger_statement_reconciliation(_postings(spark, folder), decoded)
+
+
 def resent_statement_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Statement files delivered more than once with identical name and bytes."""
     return file_audits.resent_statements(_files(spark, folder))

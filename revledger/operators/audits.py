@@ -185,3 +185,30 @@ def unmatched_code_heavy_hitters(unmatched: DataFrame, k: int = 20) -> DataFrame
         F.coalesce(F.sum(F.abs(F.col("amount").cast("decimal(20,0)"))), F.lit(0)).cast(WHOLE).alias("weight")
     )
     return g.orderBy(F.col("weight").desc(), "budget", "chapter", "paragraph").limit(k)
+
+
+def ledger_statement_reconciliation(ledger: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Compare loader postings with postings decoded from statement files, per date, treasury and budget.
+
+    Both sides are aggregated first (partial aggregation, then a join of two
+    small aggregates), so no posting-level join is needed. Gaps are
+    statement minus ledger; a side with no rows counts as zero.
+    """
+    keys = ["report_date", "treasury", "budget"]
+    money = F.coalesce(F.sum(F.col("amount").cast("decimal(20,0)")), F.lit(0)).cast(WHOLE)
+    left = ledger.groupBy(*keys).agg(F.count(F.lit(1)).alias("ledger_rows"), money.alias("ledger_amount"))
+    right = decoded.groupBy(*keys).agg(F.count(F.lit(1)).alias("statement_rows"), money.alias("statement_amount"))
+    j = left.join(right, keys, "full")
+    zero_rows, zero_amt = F.lit(0).cast("bigint"), F.lit(0).cast(WHOLE)
+    out = j.select(
+        *keys,
+        F.coalesce("ledger_rows", zero_rows).alias("ledger_rows"),
+        F.coalesce("ledger_amount", zero_amt).alias("ledger_amount"),
+        F.coalesce("statement_rows", zero_rows).alias("statement_rows"),
+        F.coalesce("statement_amount", zero_amt).alias("statement_amount"),
+    )
+    return out.select(
+        "*",
+        (F.col("statement_rows") - F.col("ledger_rows")).alias("row_gap"),
+        (F.col("statement_amount") - F.col("ledger_amount")).cast(WHOLE).alias("amount_gap"),
+    )

@@ -167,3 +167,23 @@ def test_archive_members_and_validation(spark, request, folder):
     assert got == members
     got = {(r.archive_id, r.problem, r.member_name) for r in jobs.contribution_archive_validation(spark, path).collect()}
     assert got == findings
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_ledger_statement_reconciliation(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    sides = {}
+    for p in brute.table(path, "ledger_postings"):
+        e = sides.setdefault((p["report_date"], p["treasury"], p["budget"]), [0, 0, 0, 0])
+        e[0] += 1
+        e[1] += p["amount"] or 0
+    for r in brute.postings(path):
+        e = sides.setdefault((r[2], r[3], r[5]), [0, 0, 0, 0])
+        e[2] += 1
+        e[3] += r[10]
+    want = {k: (a, b, c, d, c - a, d - b) for k, (a, b, c, d) in sides.items()}
+    got = {
+        (r.report_date, r.treasury, r.budget): (r.ledger_rows, r.ledger_amount, r.statement_rows, r.statement_amount, r.row_gap, r.amount_gap)
+        for r in jobs.ledger_statement_reconciliation(spark, path).collect()
+    }
+    assert got == want
