@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.archives import archive_entries, contribution_records, member_amount, member_stats
+from ..sources.archives import archive_entries, contribution_records, member_amount, member_records, member_stats
 
 WHOLE = "decimal(38,0)"
 
@@ -32,11 +32,15 @@ def archive_member_filter(archives: DataFrame, treasuries: DataFrame) -> DataFra
 
 
 def contribution_total(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
-    """Per date with a kept member: record count and amount (null amounts add nothing)."""
+    """Per date with a kept member: record count and amount (null amounts add nothing).
+
+    Each member's records are counted and summed inside its row, so a date
+    whose kept members hold no records still has its row (0 records).
+    """
     kept = kept_members(archive_entries(archives), treasuries)
-    r = contribution_records(kept, keep=["report_date"])
-    return r.groupBy("report_date").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("amount").cast("bigint").alias("amount")
+    m = kept.select("report_date", member_records(F.col("data")).alias("m"))
+    return m.groupBy("report_date").agg(
+        F.sum("m.records").cast("bigint").alias("records"), F.sum("m.amount").cast("bigint").alias("amount")
     )
 
 

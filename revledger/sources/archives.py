@@ -167,6 +167,30 @@ def member_amount(data) -> "F.Column":
     )
 
 
+def member_records(data) -> "F.Column":
+    """``struct(records, amount)`` of one member: its record count and the sum of its non-null amounts.
+
+    ``amount`` is null when no record has an amount. Computed inside the row,
+    without exploding records.
+    """
+    count, rec_len = _record_window(data)
+    amounts = F.transform(
+        F.sequence(F.lit(0).cast("bigint"), F.greatest(count - 1, F.lit(0).cast("bigint"))),
+        lambda k: parse_signed(field_text(data, F.lit(AMOUNT_BASE) + k * rec_len, F.lit(AMOUNT_WIDTH))),
+    )
+    present = F.filter(amounts, lambda x: x.isNotNull())
+    summed = F.when(
+        F.size(present) > 0, F.aggregate(present, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    )
+    same_field = parse_signed(field_text(data, F.lit(AMOUNT_BASE), F.lit(AMOUNT_WIDTH)))
+    amount = (
+        F.when(count <= 0, F.lit(None).cast("bigint"))
+        .when(rec_len == 0, count * same_field)
+        .otherwise(summed)
+    )
+    return F.struct(F.greatest(count, F.lit(0).cast("bigint")).alias("records"), amount.alias("amount"))
+
+
 def member_stats(members: DataFrame) -> DataFrame:
     """Per member: record count and whether any announced record runs past its end."""
     d = F.col("data")

@@ -119,7 +119,8 @@ def test_contribution_breakdowns(spark, request, folder):
     got = {(r.report_date, r.treasury): (r.records, r.amount) for r in jobs.contribution_by_treasury(spark, path).collect()}
     assert got == by_t
     got = {r.report_date: (r.records, r.amount) for r in jobs.contribution_total(spark, path).collect()}
-    assert got == by_d
+    assert {d: v for d, v in got.items() if v[0] > 0} == by_d
+    assert all(v == (0, None) for d, v in got.items() if v[0] == 0)
     got = {(r.archive_id, r.member_name, r.treasury) for r in jobs.archive_member_filter(spark, path).collect()}
     assert {m for m in members} <= got
 
