@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Blanks up to the end of the next word. No token reaches over the end of such a unit.
 UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-SENTENCE_ENDS = np.array([ord(c) for c in ".!?\n"], np.uint32)
+SENTENCE_END = np.isin(np.arange(128), [ord(c) for c in ".!?\n"])
 END = b"\0\0\0\0"
 #: Encoded units that a task keeps; then it starts afresh.
 KEPT_UNITS = 300_000
@@ -57,7 +57,7 @@ def encode(text: str, units: Units, length: int) -> tuple[bytes, np.ndarray, np.
     ids = list(map(units.__getitem__, found))
     ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
     last = np.frombuffer("".join([u[-1] for u in found]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    sentence = np.isin(last, SENTENCE_ENDS)
+    sentence = SENTENCE_END[np.minimum(last, 127)]
     cell = ends // GRAIN
     chosen = sentence | (np.diff(cell, prepend=0) > 0)
     at = np.append(ends[chosen], (int(ends[-1]) if len(ends) else 0) + 1)
