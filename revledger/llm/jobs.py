@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revledger.llm import exact_duplicates as exact
-from revledger.llm import language, mixing, near_duplicates, packing
+from revledger.llm import language, language_model, licenses, mixing, near_duplicates, neighbours, packing, token_counts
 from revledger.llm.tables import read
 
 
@@ -26,13 +26,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "known_share")
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document's place in training sequences of 1024 tokens, with a checksum of each piece's ids.
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, under a model that learns from all but the held-out fold."""
+    docs = read(spark, folder, "documents")
+    held_out = language.fold(5) == 1
+    found = language_model.score(docs, ~held_out)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return found.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How many tokens each document has under a unigram vocabulary from the folder ``tokenizers``."""
+    return token_counts.count_tokens(read(spark, folder, "documents"), token_counts.zipf_scores(ranks_in(tokenizers)))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors by cosine for every fiftieth vector."""
+    return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
-    ``tokenizers`` is the folder of the vocabulary files; by default TOKENIZER_DIR names it.
-    """
-    ranks = packing.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    pieces = packing.pack(read(spark, folder, "documents"), ranks, length=1024)
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licenses.scan_licenses(read(spark, folder, "documents"))
+
+
+def ranks_in(tokenizers: str | None) -> dict[bytes, int]:
+    """The byte-level vocabulary in a folder of tokenizer files; by default TOKENIZER_DIR names it."""
+    return packing.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place in training sequences of 1024 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack(read(spark, folder, "documents"), ranks_in(tokenizers), length=1024)
     return pieces.select(
         "doc_id",
         "start",

@@ -31,10 +31,10 @@ class Words:
     end: np.ndarray
 
 
-def row_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Bytes of consecutive rows, A to Z in lower case: first row, bytes, where each row starts and the last ends.
+def row_slices(column: pa.Array, fold: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Bytes of consecutive rows: first row, bytes, where each row starts and the last ends.
 
-    Null counts as empty.
+    ``fold`` puts A to Z in lower case. Null counts as empty.
     """
     column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
@@ -42,7 +42,8 @@ def row_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE, "right")) - 1)
-        yield first, FOLD[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first]
+        part = data[offsets[first] : offsets[last]]
+        yield first, FOLD[part] if fold else part, offsets[first : last + 1] - offsets[first]
         first = last
 
 
