@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -17,18 +19,18 @@ from pyspark.sql import functions as F
 
 #: How a byte-level BPE vocabulary of this kind splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Blanks up to the end of the next word. No token reaches over the end of such a unit.
-UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-SENTENCE_END = np.isin(np.arange(128), [ord(c) for c in ".!?\n"])
+#: Where a text has no such place, no token reaches over the end of a word that a space follows.
+BLANK_BEFORE_SPACE = re.compile(r"\s ")
+SENTENCE_ENDS = tuple(b".!?\n"[i : i + 1] for i in range(4))
 END = b"\0\0\0\0"
-#: Encoded units that a task keeps; then it starts afresh.
-KEPT_UNITS = 300_000
+#: Encoded words that a Python worker keeps from task to task; then it starts afresh.
+KEPT_WORDS = 1_000_000
 #: Tokens that are cut into sequences together.
 RUN = 1 << 20
 #: Between sentence ends, cuts are considered at one word end in so many tokens.
 GRAIN = 16
 #: What a cut costs, in tokens of padding: none after a document, little after a sentence.
-AFTER_SENTENCE, WITHIN_SENTENCE = 1, 4
+AFTER_SENTENCE, AFTER_WORD, INSIDE_WORD = 1, 4, 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,38 +39,54 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Units(dict):
-    """Token ids of units as little-endian 32-bit numbers, encoded when first asked for."""
+class Encoder(dict):
+    """Token ids as little-endian 32-bit numbers; as a dict, those of words after a space.
+
+    Words are encoded when first asked for and then kept, since most come again.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-    def __missing__(self, unit: str) -> bytes:
-        if len(self) >= KEPT_UNITS:
+        size = max(ranks.values()) + 1
+        self.ends_sentence, self.starts_word = np.zeros(size, bool), np.zeros(size, bool)
+        self.ends_sentence[[i for token, i in ranks.items() if token.endswith(SENTENCE_ENDS)]] = True
+        self.starts_word[[i for token, i in ranks.items() if token[:1].isspace()]] = True
+
+    def ids(self, text: str) -> bytes:
+        """The ids of any text."""
+        ids = array("I", self.encoding.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KEPT_WORDS:
             self.clear()
-        ids = self[unit] = np.array(self.encoding.encode_ordinary(unit), "<u4").tobytes()
+        self[word] = ids = self.ids(" " + word)
         return ids
 
-
-def encode(text: str, units: Units, length: int) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """A document's ids with the end mark; where it may be cut, and what each cut costs."""
-    found = UNIT.findall(text)
-    ids = list(map(units.__getitem__, found))
-    ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
-    last = np.frombuffer("".join([u[-1] for u in found]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    sentence = SENTENCE_END[np.minimum(last, 127)]
-    cell = ends // GRAIN
-    chosen = sentence | (np.diff(cell, prepend=0) > 0)
-    at = np.append(ends[chosen], (int(ends[-1]) if len(ends) else 0) + 1)
-    cost = np.append(np.where(sentence[chosen], AFTER_SENTENCE, WITHIN_SENTENCE), 0)
-    ids.append(END)
-    if np.diff(at, prepend=0).max() > length // 2:  # a unit of very many tokens is cut inside
-        inside = np.setdiff1d(np.arange(length // 2, at[-1], length // 2), at)
-        order = np.argsort(np.concatenate([at, inside]), kind="stable")
-        at = np.concatenate([at, inside])[order]
-        cost = np.concatenate([cost, np.full(len(inside), 2 * WITHIN_SENTENCE)])[order]
-    return b"".join(ids), at, cost
+    def document(self, text: str) -> bytes:
+        """The ids of a whole text, word by word where that gives the same, and the end mark."""
+        if BLANK_BEFORE_SPACE.search(text):
+            return self.ids(text) + END
+        first, *words = text.split(" ")
+        return b"".join([self.ids(first), *map(self.__getitem__, words), END])
+
+    def cuts(self, ids: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places where a stream of ids may be cut, from 0 on, and what each cut costs.
+
+        ``ends`` has the places after documents, the last of them after the stream. Where
+        words and sentences are very long, there are cuts inside.
+        """
+        cost = np.full(len(ids) + 1, -1, np.int8)
+        cost[length // 2 :: length // 2] = INSIDE_WORD
+        words = np.flatnonzero(self.starts_word[ids])
+        cost[words[np.diff(words // GRAIN, prepend=-1) > 0]] = AFTER_WORD
+        cost[1:][self.ends_sentence[ids]] = AFTER_SENTENCE
+        cost[ends] = cost[0] = 0
+        at = np.flatnonzero(cost >= 0)
+        return at, cost[at]
 
 
 def best_cuts(at: list[int], cost: list[int], length: int, last: bool) -> list[int]:
@@ -109,24 +127,21 @@ class Run:
     names: list[int | None] = field(default_factory=list)
     begins: list[int] = field(default_factory=list)
     sizes: list[int] = field(default_factory=list)
-    at: list[np.ndarray] = field(default_factory=lambda: [np.zeros(1, np.int64)])
-    cost: list[np.ndarray] = field(default_factory=lambda: [np.zeros(1, np.int64)])
     tokens: int = 0
 
-    def add(self, name: int | None, ids: bytes, at: np.ndarray, cost: np.ndarray) -> None:
+    def add(self, name: int | None, ids: bytes) -> None:
         self.ids.append(ids)
         self.names.append(name)
         self.begins.append(self.tokens)
         self.sizes.append(len(ids) // 4)
-        self.at.append(at + self.tokens)
-        self.cost.append(cost)
         self.tokens += len(ids) // 4
 
-    def cut(self, length: int, first: int, last: bool) -> tuple[pa.RecordBatch, int, Run]:
+    def cut(self, encoder: Encoder, length: int, first: int, last: bool) -> tuple[pa.RecordBatch, int, Run]:
         """The finished pieces, the next free sequence number, and the run of what is left."""
-        at, cost, stream = np.concatenate(self.at), np.concatenate(self.cost), b"".join(self.ids)
+        begins, stream = np.array(self.begins), b"".join(self.ids)
+        at, cost = encoder.cuts(np.frombuffer(stream, "<u4"), begins + self.sizes, length)
         cuts = np.array(best_cuts(at.tolist(), cost.tolist(), length, last))
-        begins, done = np.array(self.begins), int(cuts[-1])
+        done = int(cuts[-1])
         starts = np.union1d(cuts[:-1], begins[(begins >= 0) & (begins < done)])
         doc = np.searchsorted(begins, starts, "right") - 1
         sequence = np.searchsorted(cuts, starts, "right") - 1
@@ -148,7 +163,6 @@ class Run:
             left.names, left.sizes = self.names[keep:], self.sizes[keep:]
             left.begins = [b - done for b in self.begins[keep:]]
             left.ids, left.tokens = [stream[4 * done :]], self.tokens - done
-            left.at, left.cost = [at[at >= done] - done], [cost[at >= done]]
         return pa.RecordBatch.from_pydict(columns), first + len(cuts) - 1, left
 
 
@@ -167,18 +181,18 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], length: int = 1024) -> DataFr
     is packed by itself and only its last sequence may be far from full. A null text counts
     as empty, which leaves the id 0 alone; repeated rows are packed like any others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, waiting = Units(shared.value), Run()
+        encoder, waiting = shared.value, Run()
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                waiting.add(name, *encode(text.as_py() or "", units, length))
+                waiting.add(name, encoder.document(text.as_py() or ""))
                 if waiting.tokens >= RUN:
-                    pieces, sequence, waiting = waiting.cut(length, sequence, last=False)
+                    pieces, sequence, waiting = waiting.cut(encoder, length, sequence, last=False)
                     yield pieces
         if waiting.tokens:
-            yield waiting.cut(length, sequence, last=True)[0]
+            yield waiting.cut(encoder, length, sequence, last=True)[0]
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
