@@ -49,7 +49,7 @@ def field_text(data: Column, offset, width) -> Column:
     return latin1(byte_slice(data, offset, width))
 
 
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_signed(text: Column) -> Column:

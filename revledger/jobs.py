@@ -10,14 +10,16 @@ output folder is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .functions.money import to_major_units
 from .operators import audits, contributions, file_audits, selection, spec_checks
 from .operators.layout import layout_order as _layout_order
 from .operators.postings import with_district
 from .operators.rules import flatten_rules
-from .plans import export, ingest, publish
+from .plans import export, ingest, publish, reviews
 from .plans import report as rp
-from .session import spread, work_dir
+from .session import work_dir
 from .sources import archives, dbf, landing
 from .sources.tables import read_table
 from .spec import ReportSpec, load_treasuries
@@ -25,7 +27,7 @@ from .streaming import jobs as sj
 
 
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "ledger_postings"))
+    return read_table(spark, folder, "ledger_postings")
 
 
 def _spec(spark: SparkSession, folder: str) -> ReportSpec:
@@ -228,7 +230,7 @@ def share_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "statement_files"))
+    return read_table(spark, folder, "statement_files")
 
 
 def _file_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,12 +337,14 @@ def statement_ingest(spark: SparkSession, folder: str, output: str | None = None
     """Decode selected statements into a postings table partitioned by report date.
 
     Writes ``postings`` and ``quarantine`` under ``output`` (a fresh folder in
-    the checkpoint folder by default) and returns the postings as stored.
+    the checkpoint folder by default) and returns the postings as stored. A date that
+    is stored already is replaced, so a later run must bring all of a date's files.
     """
     out = output or work_dir(spark, "statement_ingest")
     files, treasuries = _files(spark, folder), load_treasuries(spark, folder)
-    ingest.write_by_date(ingest.statement_postings(files, treasuries), f"{out}/postings")
-    ingest.quarantine(files, treasuries).write.mode("overwrite").parquet(f"{out}/quarantine")
+    dates = selection.taken_files(files, treasuries).select("report_date")
+    ingest.write_by_date(ingest.statement_postings(files, treasuries), f"{out}/postings", dates)
+    ingest.write_quarantine(files, treasuries, f"{out}/quarantine")
     return ingest.read_by_date(spark, f"{out}/postings", ingest.POSTING_COLUMNS)
 
 
@@ -348,7 +352,7 @@ def statement_ingest(spark: SparkSession, folder: str, output: str | None = None
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "contribution_archives"))
+    return read_table(spark, folder, "contribution_archives")
 
 
 def zip_member_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,6 +439,52 @@ def incremental_report_refresh(spark: SparkSession, folder: str, store: str | No
     return publish.refresh_reports(_postings(spark, folder), _spec(spark, folder), out)
 
 
+def landing_folder_report(spark: SparkSession, folder: str, landing_folder: str, output: str | None = None) -> DataFrame:
+    """Every date's report and contribution total straight from a landing folder of real files.
+
+    ``folder`` holds the specification tables. Files whose name starts with ``ev.`` are
+    archives, all others statements. Postings, findings and pages are written to ``output``.
+    """
+    out = output or work_dir(spark, "landing_folder_report")
+    landed, spec = landing.read_landing(spark, landing_folder), _spec(spark, folder)
+    is_archive = F.col("file_name").startswith("ev.")
+    archived = landed.filter(is_archive).withColumnRenamed("file_id", "archive_id")
+    report = publish.report_from_files(spark, landed.filter(~is_archive), archived, spec, out)
+    totals = contributions.contribution_totals(archived, spec.treasuries)
+    totals = totals.select("report_date", to_major_units(F.col("amount")).alias("contribution"))
+    return report.join(totals, "report_date", "left")
+
+
+def merged_folder_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One report per landing folder, late deliveries included."""
+    return reviews.merged_folder_report(_files(spark, folder), _spec(spark, folder))
+
+
+def monthly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly and year-to-date revenue per report row and column, beside the previous year."""
+    return reviews.monthly_revenue_report(_postings(spark, folder), _spec(spark, folder))
+
+
+# --- reviews --------------------------------------------------------------------------
+
+
+def report_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What each stored report version changed against the one before."""
+    return reviews.report_changes(read_table(spark, folder, "stored_reports"))
+
+
+def rule_change_preview(spark: SparkSession, folder: str, proposal: DataFrame | None = None) -> DataFrame:
+    """Line totals that a proposed rule book would change; by default shares of 85:15 become 90:10."""
+    book = read_table(spark, folder, "rule_book")
+    proposal = proposal if proposal is not None else reviews.with_coefs(book, {"0.85": "0.9", "0.15": "0.1"})
+    return reviews.rule_change_preview(_postings(spark, folder), load_treasuries(spark, folder), book, proposal)
+
+
+def double_counted_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of each line total that comes from statements delivered more than once."""
+    return reviews.double_counted_revenue(_files(spark, folder), load_treasuries(spark, folder), read_table(spark, folder, "rule_book"))
+
+
 # --- streaming ----------------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .postings import with_district
-from .rules import join_terms
+from .rules import join_terms, with_matches
 
 WHOLE = "decimal(38,0)"
 
@@ -38,21 +38,17 @@ def unmatched_postings(postings: DataFrame, treasuries: DataFrame, terms: DataFr
 
     Reasons: unknown_treasury, no_rule (matches no valid term), no_layout_line
     (every matched term belongs to a line code absent from the layout). Row
-    counts are preserved: each branch is a broadcast semi or anti join.
+    counts are preserved, and the postings are read once.
     """
-    p = postings.select(*UNMATCHED_COLUMNS)
-    unknown = p.join(F.broadcast(treasuries.select("treasury")), "treasury", "left_anti")
-    known = with_district(p, treasuries)
-    no_rule = join_terms(known, terms, "left_anti")
-    matched = join_terms(known, terms, "left_semi")
-    laid_out = terms.join(F.broadcast(layout.select("line_code").distinct()), "line_code", "left_semi")
-    no_line = join_terms(matched, laid_out, "left_anti")
-    out = [
-        unknown.select(*UNMATCHED_COLUMNS, F.lit("unknown_treasury").alias("reason")),
-        no_rule.select(*UNMATCHED_COLUMNS, F.lit("no_rule").alias("reason")),
-        no_line.select(*UNMATCHED_COLUMNS, F.lit("no_layout_line").alias("reason")),
-    ]
-    return out[0].unionByName(out[1]).unionByName(out[2])
+    lines = layout.select("line_code", F.col("line_code").alias("laid_out")).distinct()
+    terms = terms.join(lines, "line_code", "left").withColumn("line_code", F.col("laid_out"))
+    tagged = with_matches(with_district(postings.select(*UNMATCHED_COLUMNS), treasuries, "left"), terms)
+    reason = (
+        F.when(F.col("district").isNull(), "unknown_treasury")
+        .when(F.size("matches") == 0, "no_rule")
+        .when(F.forall("matches", lambda line: line.isNull()), "no_layout_line")
+    )
+    return tagged.select(*UNMATCHED_COLUMNS, reason.alias("reason")).filter("reason is not null")
 
 
 def multi_line_postings(matches: DataFrame) -> DataFrame:
@@ -82,7 +78,7 @@ def rule_term_coverage(terms: DataFrame, sums: DataFrame) -> DataFrame:
         F.sum("postings").alias("matched_postings"), F.sum("matched").cast(WHOLE).alias("matched_amount")
     )
     t = terms.select("rule_no", "term_no", "line_code", "valid", "coef")
-    j = t.join(F.broadcast(caught), ["rule_no", "term_no"], "left")
+    j = t.join(caught, ["rule_no", "term_no"], "left")
     amount = F.coalesce("matched_amount", F.lit(0).cast(WHOLE))
     return j.select(
         "rule_no",
@@ -96,22 +92,14 @@ def rule_term_coverage(terms: DataFrame, sums: DataFrame) -> DataFrame:
 
 
 def allocation_reconciliation(postings: DataFrame, treasuries: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per date and district: rows, posted money, money matching a rule, and the rest.
-
-    Both the posted and the matched rows go through one aggregation, so there
-    is a single exchange of partial sums.
-    """
+    """Per date and district: rows, posted money, money matching a rule, and the rest, in one pass."""
     cols = ["report_date", "treasury", "budget", "section", "chapter", "paragraph", "item", "amount"]
-    known = with_district(postings.select(*cols), treasuries)
-    matched = join_terms(known, terms, "left_semi")
-    amt = F.col("amount").cast("decimal(20,0)")
-    tagged = known.select("report_date", "district", amt.alias("amount"), F.lit(False).alias("is_match")).unionByName(
-        matched.select("report_date", "district", amt.alias("amount"), F.lit(True).alias("is_match"))
-    )
-    g = tagged.groupBy("report_date", "district").agg(
-        F.count(F.when(~F.col("is_match"), 1)).alias("postings"),
-        F.coalesce(F.sum(F.when(~F.col("is_match"), F.col("amount"))), F.lit(0)).cast(WHOLE).alias("posted"),
-        F.coalesce(F.sum(F.when(F.col("is_match"), F.col("amount"))), F.lit(0)).cast(WHOLE).alias("matched"),
+    known = with_matches(with_district(postings.select(*cols), treasuries), terms)
+    amount = F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(20,0)")
+    g = known.groupBy("report_date", "district").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.sum(amount).cast(WHOLE).alias("posted"),
+        F.sum(F.when(F.size("matches") > 0, amount).otherwise(0)).cast(WHOLE).alias("matched"),
     )
     return g.select("*", (F.col("posted") - F.col("matched")).cast(WHOLE).alias("unmatched"))
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.archives import archive_entries, contribution_records, member_amount, member_records, member_stats
+from ..sources.archives import archive_entries, member_flags, member_records
 
 WHOLE = "decimal(38,0)"
 
@@ -24,7 +24,7 @@ def _codes(treasuries: DataFrame) -> DataFrame:
 def kept_members(entries: DataFrame, treasuries: DataFrame) -> DataFrame:
     """Members whose name ends in a configured treasury code, with that code."""
     m = entries.filter(F.col("member_name").isNotNull()).withColumn("treasury", F.substring("member_name", -3, 3))
-    return m.join(F.broadcast(_codes(treasuries)), "treasury")
+    return m.join(_codes(treasuries), "treasury")
 
 
 def archive_member_filter(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
@@ -47,9 +47,9 @@ def contribution_total(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
 def contribution_by_treasury(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
     """Per date and treasury: district, records and amount."""
     kept = kept_members(archive_entries(archives), treasuries)
-    r = contribution_records(kept, keep=["report_date", "treasury", "district"])
+    r = kept.select("report_date", "treasury", "district", member_records(F.col("data")).alias("m")).filter("m.records > 0")
     return r.groupBy("report_date", "treasury", "district").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(F.col("amount").cast("decimal(20,0)")).cast(WHOLE).alias("amount")
+        F.sum("m.records").alias("records"), F.sum(F.col("m.amount").cast("decimal(20,0)")).cast(WHOLE).alias("amount")
     )
 
 
@@ -61,8 +61,8 @@ def daily_totals(entries: DataFrame, treasuries: DataFrame) -> DataFrame:
     Works the same on a stream of archives.
     """
     codes = _codes(treasuries).select("treasury", F.lit(True).alias("known"))
-    e = entries.withColumn("treasury", F.substring("member_name", -3, 3)).join(F.broadcast(codes), "treasury", "left")
-    counted = F.when(F.col("member_name").isNotNull() & F.col("known").isNotNull(), member_amount(F.col("data")))
+    e = entries.withColumn("treasury", F.substring("member_name", -3, 3)).join(codes, "treasury", "left")
+    counted = F.when(F.col("member_name").isNotNull() & F.col("known").isNotNull(), F.coalesce(member_records(F.col("data"))["amount"], F.lit(0)))
     g = e.groupBy("report_date").agg(
         F.max(F.col("readable").cast("int")).alias("any_readable"), F.sum(counted).alias("amount")
     )
@@ -82,24 +82,43 @@ def contribution_totals(archives: DataFrame, treasuries: DataFrame) -> DataFrame
 
 
 def contribution_archive_validation(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
-    """Problems that silently change or remove a day's contribution total."""
-    entries = archive_entries(archives)
-    not_zip = entries.filter(~F.col("readable")).select("archive_id", F.lit("not_zip").alias("problem"), F.lit("").alias("member_name"))
-    members = entries.filter(F.col("member_name").isNotNull())
-    kept = kept_members(entries, treasuries)
-    readable = entries.filter("readable").select("archive_id").distinct()
-    no_known = readable.join(kept.select("archive_id").distinct(), "archive_id", "left_anti").select(
-        "archive_id", F.lit("no_known_member").alias("problem"), F.lit("").alias("member_name")
+    """Problems that silently change or remove a day's contribution total.
+
+    Archives are unzipped once. What is found in each member is gathered per archive
+    without the members' bytes, and the findings are exploded from there.
+    """
+    codes = _codes(treasuries).select("treasury", F.lit(True).alias("known"))
+    entries = archive_entries(archives).withColumn("treasury", F.substring("member_name", -3, 3)).join(codes, "treasury", "left")
+    d = F.col("data")
+    member = F.struct("member_name", F.coalesce("known", F.lit(False)).alias("known"), member_flags(d).alias("flags"))
+    seen = entries.select(
+        "archive_id",
+        "readable",
+        F.when(F.col("member_name").isNotNull(), member).alias("member"),
+        F.when(F.col("known"), F.coalesce(member_records(d)["amount"], F.lit(0))).alias("amount"),
     )
-    sums = contribution_records(kept).groupBy("archive_id").agg(F.sum("amount").alias("total"))
-    with_kept = kept.select("archive_id").distinct().join(sums, "archive_id", "left")
-    zero = with_kept.filter(F.coalesce(F.col("total"), F.lit(0)) == 0).select(
-        "archive_id", F.lit("zero_total").alias("problem"), F.lit("").alias("member_name")
+    per = seen.groupBy("archive_id").agg(
+        F.max("readable").alias("readable"), F.collect_set("member").alias("members"), F.sum("amount").alias("total"), F.count("amount").alias("kept")
+    )
+
+    def finding(problem: str, condition, name=F.lit("")):
+        return F.when(condition, F.struct(F.lit(problem).alias("problem"), name.alias("member_name")))
+
+    kept_names = F.filter("members", lambda m: m["known"])["member_name"]
+    of_members = F.flatten(
+        F.transform(
+            "members",
+            lambda m: F.array(
+                finding("unknown_member", ~F.array_contains(kept_names, m["member_name"]), m["member_name"]),
+                finding("empty_member", m["flags"]["empty"], m["member_name"]),
+                finding("truncated_member", m["flags"]["truncated"], m["member_name"]),
+            ),
+        )
     )
-    unknown = members.join(kept.select("archive_id", "member_name"), ["archive_id", "member_name"], "left_anti").select(
-        "archive_id", F.lit("unknown_member").alias("problem"), "member_name"
+    of_archive = F.array(
+        finding("not_zip", ~F.col("readable")),
+        finding("no_known_member", F.col("readable") & (F.col("kept") == 0)),
+        finding("zero_total", (F.col("kept") > 0) & (F.col("total") == 0)),
     )
-    stats = member_stats(members)
-    empty = stats.filter(F.col("record_count") == 0).select("archive_id", F.lit("empty_member").alias("problem"), "member_name")
-    trunc = stats.filter("truncated").select("archive_id", F.lit("truncated_member").alias("problem"), "member_name")
-    return reduce(DataFrame.unionByName, [not_zip, no_known, zero, unknown, empty, trunc]).distinct()
+    findings = F.array_distinct(F.filter(F.concat(of_archive, of_members), lambda f: f.isNotNull()))
+    return per.select("archive_id", F.explode(findings).alias("f")).select("archive_id", "f.problem", "f.member_name")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.money import KOPECKS
-from ..spec import MAX_SPEC_ROWS, ReportSpec, bounded_local
+from ..spec import ReportSpec, local
 from .allocation import district_cells
 
 
@@ -27,7 +27,7 @@ def layout_order(layout: DataFrame) -> DataFrame:
 
 def ordered_layout(spec: ReportSpec) -> DataFrame:
     """The layout with line indexes, computed once per specification."""
-    return spec.memo("ordered_layout", lambda: bounded_local(layout_order(spec.layout), "ordered layout"))
+    return spec.memo("ordered_layout", lambda: local(layout_order(spec.layout)))
 
 
 def main_lines(spec: ReportSpec) -> DataFrame:
@@ -41,7 +41,7 @@ def anchored_subtotals(spec: ReportSpec) -> DataFrame:
     """
     last = main_lines(spec).agg(F.max("line_index").alias("last_index"))
     a = spec.anchors.join(spec.groups.select("group_id", "label"), "group_id")
-    a = a.join(F.broadcast(last), (F.col("after_index") >= 0) & (F.col("after_index") <= F.col("last_index")))
+    a = a.join(last, (F.col("after_index") >= 0) & (F.col("after_index") <= F.col("last_index")))
     return a.select(
         "group_id",
         "label",
@@ -102,7 +102,7 @@ def report_rows(spec: ReportSpec) -> DataFrame:
 
     Columns: block, position, sort_index, sort_sub, row_kind, row_id, label, styles.
     """
-    main = main_rows(spec).join(F.broadcast(style_tags(spec)), "position", "left")
+    main = main_rows(spec).join(style_tags(spec), "position", "left")
     main = main.withColumn("styles", F.coalesce("styles", F.lit("")))
     foot = footer_rows(spec).withColumn("styles", F.lit(""))
     cols = ["block", "position", "sort_index", "sort_sub", "row_kind", "row_id", "label", "styles"]
@@ -130,9 +130,7 @@ def row_members(spec: ReportSpec, rows: DataFrame) -> DataFrame:
 def template_literal(rows: DataFrame, keys: list[str]) -> list:
     """The template keys as an array literal; the template is specification-sized."""
     fields = {f.name: f.dataType for f in rows.schema.fields}
-    data = rows.select(*keys).limit(MAX_SPEC_ROWS + 1).collect()
-    if len(data) > MAX_SPEC_ROWS:
-        raise ValueError("report template is larger than a specification can be")
+    data = rows.select(*keys).collect()
     structs = [F.struct(*[F.lit(r[k]).cast(fields[k]).alias(k) for k in keys]) for r in data]
     return structs
 
@@ -157,7 +155,7 @@ def fill_rows(
     """
     structs = template_literal(rows, keys)
     key_types = {f.name: f.dataType for f in rows.schema.fields}
-    contrib = totals.join(F.broadcast(members), "line_code").select(
+    contrib = totals.join(members, "line_code").select(
         "report_date", *keys, F.col("district").cast("int").alias("district"), F.col("amount").cast(KOPECKS)
     )
     if structs:
@@ -178,4 +176,4 @@ def fill_rows(
     cells = cells.select(
         "report_date", *keys, *[F.coalesce(F.col(f"k{d}"), F.lit(0).cast(KOPECKS)).alias(f"k{d}") for d in districts]
     )
-    return cells.join(F.broadcast(rows), keys)
+    return cells.join(rows, keys)

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def with_district(postings: DataFrame, treasuries: DataFrame, how: str = "inner") -> DataFrame:
     """Attach each posting's district through its treasury, exact code.
 
     ``how="inner"`` drops unknown treasuries; ``how="left"`` keeps them with a
-    null district. Treasuries come from a size-checked specification and
-    are broadcast.
+    null district. Treasuries are a small local relation.
     """
-    t = F.broadcast(treasuries.select("treasury", F.col("district").cast("int").alias("district")))
+    t = treasuries.select("treasury", F.col("district").cast("int").alias("district"))
     return postings.join(t, "treasury", how)

@@ -60,14 +60,34 @@ def match_condition(p: DataFrame | None = None) -> Column:
     return cond & F.col("district").isNotNull()
 
 
+def with_matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every posting once, with ``matches``: the line codes of the valid terms it matches, in an array.
+
+    Terms are gathered by budget and chapter first, so the postings are read and joined
+    once and keep their number of rows. Postings without a district match nothing.
+    """
+    fields = ["section", "paragraph", "item", "district"]
+    valid = terms.filter("valid").select("budget", "chapter", F.struct("line_code", *fields).alias("term"))
+    by_code = valid.groupBy("budget", "chapter").agg(F.collect_list("term").alias("terms"))
+
+    def applies(term: Column) -> Column:
+        same = F.col("district").isNotNull()
+        for f in fields:
+            same = same & (term[f].isNull() | F.coalesce(term[f] == F.col(f), F.lit(False)))
+        return same
+
+    found = F.coalesce(F.filter("terms", applies)["line_code"], F.array().cast("array<string>"))
+    return postings.join(by_code, ["budget", "chapter"], "left").withColumn("matches", found).drop("terms")
+
+
 def join_terms(postings: DataFrame, terms: DataFrame, how: str = "inner") -> DataFrame:
     """Join postings (with ``district``) to the valid terms they match.
 
-    The term list comes from a size-checked specification (see
-    :class:`revledger.spec.ReportSpec`) and is broadcast, so the join is
-    map-side: no shuffle of postings and no skew from hot codes.
+    The term list is a local relation of a few hundred rows (see
+    :class:`revledger.spec.ReportSpec`), which Spark broadcasts for its size:
+    no shuffle of postings and no skew from hot codes.
     """
-    t = F.broadcast(term_side(terms))
+    t = term_side(terms)
     joined = postings.join(t, match_condition(), how)
     if how in ("left_semi", "left_anti"):
         return joined

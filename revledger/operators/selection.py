@@ -30,7 +30,7 @@ def with_selection(files: DataFrame, treasuries: DataFrame) -> DataFrame:
     cat = files.select("*", *catalog_columns()).filter("parses")
     n = F.col("file_name")
     g, z, t = char_at(n, 3), char_at(n, 4), char_at(n, 5)
-    c = cat.join(F.broadcast(_flags(treasuries)), "treasury", "left")
+    c = cat.join(_flags(treasuries), "treasury", "left")
     cons = F.coalesce(F.col("consolidated"), F.lit(False))
     selected = (t == "0") & F.when(cons, (g == "0") | ((g == "1") & (z == "0"))).otherwise(z == "1")
     return c.withColumn("selected", selected).withColumn("configured", F.coalesce("configured", F.lit(False)))

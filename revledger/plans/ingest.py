@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.codes import folder_date
 from ..operators.selection import taken_files, with_selection
 from ..sources import dbf
 
@@ -98,26 +99,48 @@ def quarantine(files: DataFrame, treasuries: DataFrame) -> DataFrame:
     return out.select("file_id", F.col("f.record_no").cast("int").alias("record_no"), "file_name", F.col("f.reason").alias("reason"))
 
 
-def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write partitioned by ``report_date``; an overwrite replaces only the dates written.
+def write_by_date(df: DataFrame, path: str, dates: DataFrame | None = None) -> None:
+    """Write partitioned by ``report_date``, replacing only the dates written.
+
+    ``dates`` lists recomputed dates. Each gets one more row that is null but for its date,
+    so a date that no longer has any rows is replaced as well; :func:`read_by_date` leaves
+    these rows out.
 
     Rows are rebalanced by date first, so each date is written by few tasks
     into few files; adaptive execution splits a date that holds a large share
     of the rows instead of giving it to one task.
     """
-    (
-        df.hint("rebalance", "report_date")
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
-    )
+    if dates is not None:
+        df = df.unionByName(dates.select("report_date").distinct(), allowMissingColumns=True)
+    write_parts(df, path, "report_date")
+
+
+def write_parts(df: DataFrame, path: str, part: str) -> None:
+    """Write partitioned by the column ``part``, replacing only its values that occur."""
+    written = df.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written.partitionBy(part).parquet(path)
 
 
 def read_by_date(spark, path: str, columns: list[str]) -> DataFrame:
     """Read a table written by :func:`write_by_date` with its original column order."""
     df = spark.read.parquet(path)
-    return df.withColumn("report_date", F.col("report_date").cast("date")).select(*columns)
+    df = df.withColumn("report_date", F.col("report_date").cast("date")).select(*columns)
+    return df.dropna("all", subset=[c for c in columns if c != "report_date"])
+
+
+def write_quarantine(files: DataFrame, treasuries: DataFrame, path: str) -> None:
+    """Store the findings about files, replacing those of the landing days that the files came on.
+
+    Each day also gets an empty row, so a day read again without findings keeps none.
+    """
+    days = files.select("file_id", folder_date(F.col("path")).alias("landed"))
+    found = quarantine(files, treasuries).join(days, "file_id")
+    write_parts(found.unionByName(days.select("landed").distinct(), allowMissingColumns=True), path, "landed")
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """The findings stored by :func:`write_quarantine`."""
+    return spark.read.parquet(path).select("file_id", "record_no", "file_name", "reason").filter("reason is not null")
 
 
 def deleted_record_audit(files: DataFrame, treasuries: DataFrame) -> DataFrame:

@@ -29,10 +29,14 @@ def ledger_snapshot(postings: DataFrame, spec: ReportSpec, root: str, dates: lis
     """
     spark = postings.sparkSession
     if dates is not None:
-        postings = postings.filter(F.col("report_date").isin([str(d) for d in dates]) if dates else F.lit(False))
-    ingest.write_by_date(with_district(postings, spec.treasuries), f"{root}/postings")
+        days = spark.createDataFrame([(str(d),) for d in dates], "day string")
+        days = days.select(F.to_date("day").alias("report_date")).distinct()
+        postings = postings.join(days, "report_date", "left_semi")
+    else:
+        days = postings.select("report_date").distinct()
+    ingest.write_by_date(with_district(postings, spec.treasuries), f"{root}/postings", days)
     totals = rp.allocate(postings, spec).totals
-    ingest.write_by_date(totals, f"{root}/line_totals")
+    ingest.write_by_date(totals, f"{root}/line_totals", days)
     return ingest.read_by_date(spark, f"{root}/line_totals", ["report_date", "line_code", "district", "amount"]).select(
         "report_date", "line_code", F.col("district").cast("int"), F.col("amount").cast("decimal(38,6)")
     )
@@ -53,15 +57,20 @@ def report_from_files(
     decoded postings by report date; build the report for every date having a
     selected, validly dated file; write one XML and one HTML document per date,
     the HTML with the day's contribution total from the archives.
+
+    A later batch into the same ``root`` leaves the other dates' postings and documents
+    as they are. It replaces the dates of its own files, so it must bring all of a date's
+    files.
     """
     meta = files.select("file_id", "path", "file_name")
     selected = with_selection(meta, spec.treasuries).filter("selected")
     if selected.isEmpty():
         raise ValueError("no statement file is selected: nothing to report")
-    ingest.quarantine(files, spec.treasuries).write.mode("overwrite").parquet(f"{root}/quarantine")
-    ingest.write_by_date(ingest.statement_postings(files, spec.treasuries), f"{root}/postings")
-    postings = ingest.read_by_date(spark, f"{root}/postings", ingest.POSTING_COLUMNS).select(*LEDGER_COLUMNS)
     dates = selected.filter(F.col("report_date").isNotNull()).select("report_date").distinct()
+    ingest.write_quarantine(files, spec.treasuries, f"{root}/quarantine")
+    ingest.write_by_date(ingest.statement_postings(files, spec.treasuries), f"{root}/postings", dates)
+    postings = ingest.read_by_date(spark, f"{root}/postings", ingest.POSTING_COLUMNS).select(*LEDGER_COLUMNS)
+    postings = postings.join(dates, "report_date", "left_semi")
     alloc = rp.allocate(postings, spec, dates)
     kopecks = rp.kopecks_from_allocation(alloc, spec)
     kopecks.write.mode("overwrite").parquet(f"{root}/report_kopecks")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.money import KOPECKS, to_major_units
 from ..operators import allocation, layout
 from ..operators.rules import flatten_rules
-from ..spec import ReportSpec, bounded_local
+from ..spec import ReportSpec, local
 
 REPORT_KEY = ["report_date", "block", "position"]
 
@@ -38,7 +38,7 @@ def allocate(postings: DataFrame, spec: ReportSpec, dates: DataFrame | None = No
     ``dates`` (a ``report_date`` column) overrides the report dates, which
     otherwise are the dates of all postings.
     """
-    terms = spec.memo("terms", lambda: bounded_local(flatten_rules(spec.rule_book), "rule terms"))
+    terms = spec.memo("terms", lambda: local(flatten_rules(spec.rule_book)))
     sums = allocation.term_sums(postings, spec.treasuries, terms)
     weighted = allocation.weighted_term_sum(sums)
     return Allocation(
@@ -68,8 +68,8 @@ def report_template(spec: ReportSpec):
     """The report's row template and its member lines, built once per specification."""
 
     def build():
-        rows = bounded_local(layout.report_rows(spec), "report template")
-        members = bounded_local(layout.row_members(spec, rows), "report template members")
+        rows = local(layout.report_rows(spec))
+        members = local(layout.row_members(spec, rows))
         return rows, members
 
     return spec.memo("report_template", build)
@@ -197,7 +197,7 @@ def _per_date(spine: DataFrame, rows: DataFrame) -> DataFrame:
 def footer_code_filter(postings: DataFrame, spec: ReportSpec) -> DataFrame:
     """Line totals whose code is a footer line."""
     footer = spec.layout.filter(F.col("block") == "footer").select("line_code").distinct()
-    return allocate(postings, spec).totals.join(F.broadcast(footer), "line_code", "left_semi").select(
+    return allocate(postings, spec).totals.join(footer, "line_code", "left_semi").select(
         "report_date", "line_code", "district", "amount"
     )
 

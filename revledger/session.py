@@ -1,12 +1,11 @@
-"""Session helpers: a tuned local session, shared work folders, shipping code and spreading scans."""
+"""Session helpers: a tuned local session, shared work folders and shipping code."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "revledger") -> SparkSession:
@@ -65,18 +64,3 @@ def ship_with_tasks(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large table comes in many splits and is returned unchanged; a table
-    stored as one row group (or one small file) would otherwise run its whole
-    map side in a single task.
-    """
-    try:
-        n = df.rdd.getNumPartitions()
-        cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    return df.repartition(cores) if n < cores else df

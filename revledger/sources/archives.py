@@ -2,7 +2,7 @@
 
 Unzipping is the one step Spark has no built-in for. It runs on executors in
 ``mapInArrow`` with the standard-library ``zipfile``: one archive at a time,
-members streamed out as Arrow batches. Everything after that (record offsets,
+one member at a time. Everything after that (record offsets,
 amount parsing, totals) is built-in column expressions.
 
 A member holds its record count (4 bytes, little-endian) at byte 4 and its
@@ -13,8 +13,11 @@ at offset 226 + k*L + 63.
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import sys
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,60 +42,59 @@ _ARROW_SCHEMA = pa.schema(
     ]
 )
 
-MAX_BATCH_BYTES = 64 << 20
+#: Members are sent on once they hold so many bytes together.
+BATCH_BYTES = 16 << 20
+#: What ``zipfile`` raises for content that is no ZIP archive, and for a member that can't be read.
+NOT_AN_ARCHIVE = (zipfile.BadZipFile, NotImplementedError, ValueError, OSError, EOFError, struct.error)
+DAMAGED_MEMBER = (*NOT_AN_ARCHIVE, zlib.error, lzma.LZMAError, RuntimeError)
+
+
+def _entries(content: bytes):
+    """``readable, member name, data`` for each member, one at a time; see :func:`archive_entries`."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except NOT_AN_ARCHIVE:
+        yield False, None, None
+        return
+    found = False
+    for info in archive.infolist():
+        if not info.is_dir():
+            try:
+                data = archive.read(info)
+            except DAMAGED_MEMBER:
+                continue
+            found = True
+            yield True, info.filename, data
+    if not found:
+        yield True, None, None
 
 
 def _unzip_batches(batches):
-    """Expand each archive to its members; non-ZIP content yields one unreadable marker row.
-
-    A readable archive with no member yields one marker row with a null name,
-    so that later steps can tell "readable but empty" from "not a ZIP".
-    """
-    rows = {"archive_id": [], "report_date": [], "readable": [], "member_name": [], "data": []}
-    size = 0
+    """Expand each archive to its members, one Arrow batch for every BATCH_BYTES of them."""
+    rows, size = [], 0
+    for batch in batches:
+        columns = (batch.column("archive_id"), batch.column("report_date"), batch.column("content"))
+        for archive_id, day, content in zip(*columns):
+            for entry in _entries(content.as_py() or b""):
+                rows.append((archive_id.as_py(), day.as_py(), *entry))
+                size += len(entry[2] or b"")
+                if size >= BATCH_BYTES:
+                    yield _batch(rows)
+                    rows, size = [], 0
+    if rows:
+        yield _batch(rows)
 
-    def flush():
-        nonlocal rows, size
-        out = pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
-        rows = {"archive_id": [], "report_date": [], "readable": [], "member_name": [], "data": []}
-        size = 0
-        return out
 
-    for batch in batches:
-        ids = batch.column("archive_id").to_pylist()
-        days = batch.column("report_date").to_pylist()
-        contents = batch.column("content")
-        for i, archive_id in enumerate(ids):
-            content = contents[i].as_py()
-            members = None
-            try:
-                with zipfile.ZipFile(io.BytesIO(content or b"")) as z:
-                    members = [(info.filename, z.read(info)) for info in z.infolist() if not info.is_dir()]
-            except Exception:
-                # Anything that cannot be read as a whole archive (not a ZIP, encrypted
-                # or corrupt members) counts as unreadable rather than failing the job.
-                members = None
-            if members is None:
-                entries = [(False, None, None)]
-            elif not members:
-                entries = [(True, None, None)]
-            else:
-                entries = [(True, name, data) for name, data in members]
-            for readable, name, data in entries:
-                rows["archive_id"].append(archive_id)
-                rows["report_date"].append(days[i])
-                rows["readable"].append(readable)
-                rows["member_name"].append(name)
-                rows["data"].append(data)
-                size += len(data or b"")
-                if size >= MAX_BATCH_BYTES:
-                    yield flush()
-    if rows["archive_id"]:
-        yield flush()
+def _batch(rows):
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:
-    """Every member of every archive plus a marker row for unreadable or empty archives.
+    """Every readable member of every archive plus a marker row for archives without any.
+
+    Only content that does not open as a ZIP archive is not ``readable``. A damaged or
+    encrypted member is left out and the others still count. A readable archive without
+    a readable member has one row with a null name. Running out of memory fails the task.
 
     Each row carries its archive's ``report_date`` (from the ``year=`` and
     ``day=`` folders of the path), so later steps never join back to the
@@ -110,98 +112,58 @@ def zip_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def contribution_records(members: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per record whose amount field lies inside its member, amount parsed.
-
-    Amounts are space-trimmed signed integers; anything else is null.
-    """
-    keep = keep or []
-    d = F.col("data")
+def _record_window(d):
+    """How many announced records have their amount inside the member, and the record length."""
     size = F.length(d)
     has_header = size >= 12
     n = F.when(has_header, le_uint(d, 4, 4)).otherwise(F.lit(0))
     rec_len = F.when(has_header, le_uint(d, 10, 2)).otherwise(F.lit(0))
     room = size - F.lit(AMOUNT_BASE + AMOUNT_WIDTH)
-    fit = F.when(
-        rec_len > 0, F.floor(room / rec_len) + 1
-    ).otherwise(F.when(room >= 0, n).otherwise(F.lit(0)))
-    count = F.when(room >= 0, F.least(n, fit)).otherwise(F.lit(0)).cast("bigint")
-    m = members.select("archive_id", "member_name", *keep, "data", count.alias("n"), rec_len.alias("rec_len"))
-    m = m.filter(F.col("n") > 0)
-    amounts = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1),
-        lambda k: parse_signed(field_text(d, F.lit(AMOUNT_BASE) + k * F.col("rec_len"), F.lit(AMOUNT_WIDTH))),
-    )
-    out = m.select("archive_id", "member_name", *keep, F.posexplode(amounts).alias("record_no", "amount"))
-    return out.withColumn("record_no", F.col("record_no").cast("int"))
+    fit = F.when(rec_len > 0, F.floor(room / rec_len) + 1).otherwise(n)
+    return F.when(room >= 0, F.least(n, fit)).otherwise(F.lit(0)).cast("bigint"), rec_len
 
 
-def _record_window(d):
-    size = F.length(d)
-    has_header = size >= 12
-    n = F.when(has_header, le_uint(d, 4, 4)).otherwise(F.lit(0))
-    rec_len = F.when(has_header, le_uint(d, 10, 2)).otherwise(F.lit(0))
-    room = size - F.lit(AMOUNT_BASE + AMOUNT_WIDTH)
-    fit = F.when(rec_len > 0, F.floor(room / rec_len) + 1).otherwise(F.when(room >= 0, n).otherwise(F.lit(0)))
-    count = F.when(room >= 0, F.least(n, fit)).otherwise(F.lit(0)).cast("bigint")
-    return count, rec_len
+def _amount(d, k, rec_len):
+    return parse_signed(field_text(d, F.lit(AMOUNT_BASE) + k * rec_len, F.lit(AMOUNT_WIDTH)))
+
 
+#: Record numbers made together. A damaged header can announce billions of them.
+RECORD_BLOCK = 65_536
 
-def member_amount(data) -> "F.Column":
-    """Sum of a member's record amounts (null amounts add nothing), without exploding records.
 
-    With record length 0 every record reads the same field, so the exact sum is
-    the count times that one amount; no per-record array is built.
+def contribution_records(members: DataFrame) -> DataFrame:
+    """One row per record whose amount field lies inside its member, amount parsed.
+
+    Amounts are space-trimmed signed integers; anything else is null.
     """
-    count, rec_len = _record_window(data)
-    amounts = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.greatest(count - 1, F.lit(0).cast("bigint"))),
-        lambda k: parse_signed(field_text(data, F.lit(AMOUNT_BASE) + k * rec_len, F.lit(AMOUNT_WIDTH))),
-    )
-    total = F.aggregate(amounts, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("bigint")))
-    same_field = F.coalesce(parse_signed(field_text(data, F.lit(AMOUNT_BASE), F.lit(AMOUNT_WIDTH))), F.lit(0).cast("bigint"))
-    return (
-        F.when(count <= 0, F.lit(0).cast("bigint"))
-        .when(rec_len == 0, count * same_field)
-        .otherwise(total)
-    )
+    count, rec_len = _record_window(F.col("data"))
+    m = members.select("archive_id", "member_name", "data", count.alias("n"), rec_len.alias("rec_len")).filter("n > 0")
+    m = m.withColumn("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(RECORD_BLOCK).cast("bigint"))))
+    m = m.withColumn("k", F.explode(F.sequence("first", F.least(F.col("first") + RECORD_BLOCK, F.col("n")) - 1)))
+    amount = _amount(F.col("data"), F.col("k"), F.col("rec_len"))
+    return m.select("archive_id", "member_name", F.col("k").cast("int").alias("record_no"), amount.alias("amount"))
 
 
 def member_records(data) -> "F.Column":
     """``struct(records, amount)`` of one member: its record count and the sum of its non-null amounts.
 
-    ``amount`` is null when no record has an amount. Computed inside the row,
-    without exploding records.
+    ``amount`` is null when no record has an amount. Computed inside the row, without
+    exploding records. With record length 0 every record reads the same field, so the
+    sum is the count times that amount and no array is built.
     """
     count, rec_len = _record_window(data)
-    amounts = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.greatest(count - 1, F.lit(0).cast("bigint"))),
-        lambda k: parse_signed(field_text(data, F.lit(AMOUNT_BASE) + k * rec_len, F.lit(AMOUNT_WIDTH))),
-    )
+    last = F.when(rec_len > 0, F.greatest(count - 1, F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    amounts = F.transform(F.sequence(F.lit(0).cast("bigint"), last), lambda k: _amount(data, k, rec_len))
     present = F.filter(amounts, lambda x: x.isNotNull())
-    summed = F.when(
-        F.size(present) > 0, F.aggregate(present, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    )
-    same_field = parse_signed(field_text(data, F.lit(AMOUNT_BASE), F.lit(AMOUNT_WIDTH)))
-    amount = (
-        F.when(count <= 0, F.lit(None).cast("bigint"))
-        .when(rec_len == 0, count * same_field)
-        .otherwise(summed)
-    )
+    summed = F.when(F.size(present) > 0, F.aggregate(present, F.lit(0).cast("bigint"), lambda acc, x: acc + x))
+    amount = F.when(count > 0, F.when(rec_len == 0, count * summed).otherwise(summed))
     return F.struct(F.greatest(count, F.lit(0).cast("bigint")).alias("records"), amount.alias("amount"))
 
 
-def member_stats(members: DataFrame) -> DataFrame:
-    """Per member: record count and whether any announced record runs past its end."""
-    d = F.col("data")
-    size = F.length(d)
-    has_header = size >= 12
+def member_flags(d) -> "F.Column":
+    """``struct(empty, truncated)``: no record announced; an announced record's amount runs past the end."""
+    has_header = F.length(d) >= 12
     n = F.when(has_header, le_uint(d, 4, 4)).otherwise(F.lit(0))
     rec_len = F.when(has_header, le_uint(d, 10, 2)).otherwise(F.lit(0))
     last_end = F.lit(AMOUNT_BASE + AMOUNT_WIDTH) + (n - 1) * rec_len
-    return members.select(
-        "archive_id",
-        "member_name",
-        n.alias("record_count"),
-        ((n > 0) & (last_end > size)).alias("truncated"),
-    )
+    return F.struct((n == 0).alias("empty"), ((n > 0) & (last_end > F.length(d))).alias("truncated"))

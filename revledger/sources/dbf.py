@@ -131,7 +131,7 @@ def integrity_columns(content: Column) -> list[Column]:
         rl.alias("record_length"),
         done.alias("complete_records"),
         (done < rc).alias("truncated"),
-        (byte_at(c, size - 1) == 26).alias("eof_marker"),
+        ((size > 0) & (byte_at(c, size - 1) == 26)).alias("eof_marker"),
     ]
 
 

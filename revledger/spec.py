@@ -1,8 +1,8 @@
 """The report specification: treasuries, rules, layout, columns, groups, anchors, styles.
 
 The specification is configuration, not data: a few hundred rows at most. It is
-loaded once, its size is checked, and it is rebuilt as local relations so that
-every join against it can be broadcast with a proven size bound.
+loaded once and rebuilt as local relations, so Spark knows its exact size and
+chooses the join strategy by it.
 """
 
 from __future__ import annotations
@@ -25,23 +25,14 @@ SPEC_TABLES = (
     "row_styles",
 )
 
-MAX_SPEC_ROWS = 100_000
-
 # Values derived from a specification (row template, flattened terms), shared by
 # every ReportSpec with the same content in the same session.
 _DERIVED: dict = {}
 
 
-def _collect_bounded(df: DataFrame, name: str, max_rows: int = MAX_SPEC_ROWS) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{name} has more than {max_rows} rows; it is not a specification table")
-    return rows
-
-
-def bounded_local(df: DataFrame, name: str, max_rows: int = MAX_SPEC_ROWS) -> DataFrame:
-    """Materialise a configuration table as a local relation, refusing oversized ones."""
-    return df.sparkSession.createDataFrame(_collect_bounded(df, name, max_rows), df.schema)
+def local(df: DataFrame) -> DataFrame:
+    """A configuration table as a local relation, whose exact size Spark knows when it plans joins."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
 
 
 def _fingerprint(named_rows: dict) -> str:
@@ -50,7 +41,7 @@ def _fingerprint(named_rows: dict) -> str:
         schema, rows = named_rows[name]
         h.update(name.encode())
         h.update(schema.json().encode())
-        for r in sorted(repr(tuple(r)) for r in rows):
+        for r in sorted(repr(r) for r in rows):
             h.update(r.encode())
     return h.hexdigest()
 
@@ -106,24 +97,24 @@ class ReportSpec:
         }
         # The small reads are independent; run them as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=len(named)) as pool:
-            futures = {k: pool.submit(_collect_bounded, df, k) for k, df in named.items()}
+            futures = {k: pool.submit(df.toArrow) for k, df in named.items()}
             collected = {k: f.result() for k, f in futures.items()}
         spark = columns.sparkSession
-        local = {k: spark.createDataFrame(collected[k], named[k].schema) for k in named}
-        fingerprint = _fingerprint({k: (named[k].schema, collected[k]) for k in named})
-        cols = local["report_columns"]
+        tables = {k: spark.createDataFrame(collected[k], named[k].schema) for k in named}
+        fingerprint = _fingerprint({k: (named[k].schema, collected[k].to_pylist()) for k in named})
+        cols = tables["report_columns"]
         defs = tuple(
             (r["column_name"], tuple(int(d) for d in (r["districts"] or [])))
             for r in sorted(cols.collect(), key=lambda r: (r["column_no"], r["column_name"]))
         )
         return ReportSpec(
-            treasuries=local["treasuries"],
-            rule_book=local["rule_book"],
-            layout=local["report_layout"],
+            treasuries=tables["treasuries"],
+            rule_book=tables["rule_book"],
+            layout=tables["report_layout"],
             columns=cols,
-            groups=local["subtotal_groups"],
-            anchors=local["subtotal_anchors"],
-            styles=local["row_styles"],
+            groups=tables["subtotal_groups"],
+            anchors=tables["subtotal_anchors"],
+            styles=tables["row_styles"],
             column_defs=defs,
             fingerprint=fingerprint,
         )
@@ -160,4 +151,4 @@ class ReportSpec:
 
 def load_treasuries(spark: SparkSession, folder: str) -> DataFrame:
     """Only the treasury table, size-checked, for jobs that need no rules."""
-    return bounded_local(read_table(spark, folder, "treasuries"), "treasuries")
+    return local(read_table(spark, folder, "treasuries"))

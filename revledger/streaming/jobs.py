@@ -166,7 +166,7 @@ def start_contribution_totals(
     codes = treasuries.select("treasury", F.lit(True).alias("known"))
     from ..sources.archives import member_amount
 
-    e = entries.withColumn("treasury", F.substring("member_name", -3, 3)).join(F.broadcast(codes), "treasury", "left")
+    e = entries.withColumn("treasury", F.substring("member_name", -3, 3)).join(codes, "treasury", "left")
     counted = F.when(F.col("member_name").isNotNull() & F.col("known").isNotNull(), member_amount(F.col("data")))
     g = e.groupBy("report_date").agg(
         F.max(F.col("readable").cast("int")).alias("any_readable"), F.sum(counted).alias("amount")

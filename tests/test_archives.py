@@ -1,7 +1,15 @@
 import datetime as dt
+import zipfile
 
-from revledger.operators.contributions import contribution_archive_validation, contribution_total, contribution_totals
-from revledger.sources.archives import contribution_records, zip_members
+import pytest
+
+from revledger.operators.contributions import (
+    contribution_archive_validation,
+    contribution_by_treasury,
+    contribution_total,
+    contribution_totals,
+)
+from revledger.sources.archives import _entries, contribution_records, zip_members
 from tests import fixtures as fx
 
 
@@ -48,13 +56,44 @@ def test_validation(spark):
     assert (4, "truncated_member", "ev05150.025") in found
 
 
-def test_corrupt_archive_is_unreadable(spark):
-    good = fx.zip_bytes({"ev05130.022": fx.member(["100"])})
-    broken = bytearray(good)
+def archives_of(spark, *contents):
+    rows = [fx.file_row(i, f"/in/year=2015/day=0513/batch=000/ev.{i}", bytes(c)) for i, c in enumerate(contents, 1)]
+    return spark.createDataFrame(rows, fx.ARCHIVE_SCHEMA)
+
+
+def test_damaged_member_leaves_the_others_counted(spark):
+    broken = bytearray(fx.zip_bytes({"ev05130.022": fx.member(["100"]), "ev05131.022": fx.member(["7"])}))
     start = broken.index(b"ev05130.022") + len("ev05130.022")
-    broken[start + 2 : start + 6] = b"\xff\xff\xff\xff"  # made-up damage inside the compressed data
-    rows = [fx.file_row(1, "/in/year=2015/day=0513/batch=000/ev.83", bytes(broken))]
-    arch = spark.createDataFrame(rows, fx.ARCHIVE_SCHEMA)
+    broken[start + 2 : start + 6] = b"\xff\xff\xff\xff"  # made-up damage inside the first member's data
+    archives = archives_of(spark, broken)
+    treasuries = spark.createDataFrame([("022", 83)], "treasury string, district int")
+    assert [r.amount for r in contribution_totals(archives, treasuries).collect()] == [7]
+    assert [r.member_name for r in zip_members(archives).collect()] == ["ev05131.022"]
+    assert contribution_archive_validation(archives, treasuries).count() == 0
+
+
+def test_running_out_of_memory_is_not_a_damaged_archive(monkeypatch):
+    def read(self, info):
+        raise MemoryError
+
+    monkeypatch.setattr(zipfile.ZipFile, "read", read)
+    with pytest.raises(MemoryError):
+        list(_entries(fx.zip_bytes({"ev05130.022": fx.member(["100"])})))
+
+
+def test_record_length_zero_with_billions_of_records(spark):
+    # Made-up damage: every announced record would read the same field.
+    member = fx.member(["3"], record_length=96, count=4_000_000_000)
+    member = member[:10] + b"\0\0" + member[12:]
+    archives = archives_of(spark, fx.zip_bytes({"ev05130.022": member}))
     treasuries = spark.createDataFrame([("022", 83)], "treasury string, district int")
-    t = contribution_totals(arch, treasuries).collect()
-    assert len(t) == 1 and t[0].amount in (None, 100)
+    row = contribution_by_treasury(archives, treasuries).first()
+    assert (row.records, row.amount) == (4_000_000_000, 12_000_000_000)
+    assert contribution_archive_validation(archives, treasuries).count() == 0
+
+
+def test_records_are_numbered_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("revledger.sources.archives.RECORD_BLOCK", 3)
+    archives = archives_of(spark, fx.zip_bytes({"a": fx.member([str(k) for k in range(8)])}))
+    got = contribution_records(zip_members(archives)).collect()
+    assert sorted((r.record_no, r.amount) for r in got) == [(k, k) for k in range(8)]

@@ -5,8 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from revledger.operators.contributions import contribution_totals
-from revledger.plans import export, publish
+from revledger.plans import export, ingest, publish
 from revledger.plans import report as rp
 from revledger.sources.tables import read_table
 from revledger.spec import ReportSpec
@@ -83,4 +82,27 @@ def test_report_from_files_matches_ingested_postings(spark, sf001):
     assert len(rows) == len(dates) * spec.memo("report_template", lambda: None)[0].count()
     docs = list(Path(root, "documents").rglob("*.html"))
     assert len(docs) == len(dates) and len(list(Path(root, "documents").rglob("*.xml"))) == len(dates)
-    assert contribution_totals(archives, spec.treasuries).count() >= 0
+    assert ingest.read_quarantine(spark, f"{root}/quarantine").count() == ingest.quarantine(files, spec.treasuries).count()
+
+
+def test_second_batch_leaves_the_first_ones_documents_and_findings(spark, sf001):
+    root = tempfile.mkdtemp(prefix="batches-")
+    spec = ReportSpec.load(spark, sf001)
+    files = read_table(spark, sf001, "statement_files").withColumn("year", F.regexp_extract("path", "year=([0-9]+)", 1))
+    early = files.filter("year < '2015'")
+    late = files.filter("year > '2015'")
+    publish.report_from_files(spark, early, None, spec, root, as_of="2020-01-01")
+    pages = {p: p.read_bytes() for p in Path(root, "documents").rglob("*.html")}
+    findings = {tuple(r) for r in ingest.read_quarantine(spark, f"{root}/quarantine").collect()}
+    report = publish.report_from_files(spark, late, None, spec, root, as_of="2020-01-01").collect()
+    assert pages and all(p.read_bytes() == content for p, content in pages.items())
+    assert findings <= {tuple(r) for r in ingest.read_quarantine(spark, f"{root}/quarantine").collect()}
+    assert {r.report_date.year for r in report} == {2016}
+
+
+def test_recomputed_date_without_matches_keeps_no_totals(spark):
+    root = tempfile.mkdtemp(prefix="emptied-")
+    postings, spec = golden.build(spark)
+    assert publish.ledger_snapshot(postings, spec, root).count() > 0
+    unmatched = postings.withColumn("chapter", F.lit("none"))
+    assert publish.ledger_snapshot(unmatched, spec, root, [golden.DAY]).count() == 0
