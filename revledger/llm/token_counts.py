@@ -118,7 +118,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[bytes, float]) -> DataFrame:
                     "doc_id": batch.column(0).slice(first, rows),
                     "n_words": pa.array(np.bincount(words.row, minlength=rows)),
                     "n_tokens": pa.array(np.bincount(words.row, counts[of], rows).astype(np.int64)),
-                    "log_prob": pa.array(np.bincount(words.row, logs[of], rows)),
+                    "log_prob": pa.array(np.bincount(words.row, logs[of], rows).astype(np.float64)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
