@@ -89,28 +89,39 @@ class Tree:
         return np.einsum("ij,ij->i", gap, gap)
 
 
+def reach_of(confidence: float) -> float:
+    """The chi-square value that is not exceeded with this probability."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square(np.float64(middle)) < confidence else (low, middle)
+    return high
+
+
 def search(
-    query: np.ndarray, near: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, bound: float, confidence: float
+    query: np.ndarray, near: np.ndarray, ids: np.ndarray, vectors: np.ndarray, sizes: np.ndarray, k: int, bound: float, quantile: float
 ) -> list[tuple[float, int]]:
     """The k nearest of some vectors, as ``(-cosine, id)`` in order.
 
-    ``near`` has their squared projected distances. Vectors are verified from the nearest
-    projection on, until one as near as the k-th found (or ``bound``, a squared distance that
-    is already reached) would with this confidence have come before.
+    ``near`` has their squared projected distances, ``sizes`` their lengths. Vectors are
+    verified from the nearest projection on. The search stops at the first whose projected
+    distance, over the squared distance of the k-th found (or ``bound``, which is already
+    reached), exceeds the chi-square ``quantile``.
     """
-    order = np.lexsort((ids, near))
+    within = np.flatnonzero(near < quantile * max(bound, 1e-12))
+    order = within[np.lexsort((ids[within], near[within]))]
     best: list[tuple[float, int]] = []
-    size = math.sqrt(query @ query)
+    size, reach, least = math.sqrt(query @ query), max(bound, 1e-12), -2.0
     for at in range(0, len(order), CHUNK):
-        reach = min(bound, 2 + 2 * best[k - 1][0]) if len(best) >= k else bound
-        if chi_square(near[order[at]] / max(reach, 1e-12)) >= confidence:
+        if near[order[at]] >= quantile * reach:
             break
         some = order[at : at + CHUNK]
-        rows = vectors[some]
-        cosines = np.einsum("ij,j->i", rows, query) / (np.sqrt(np.einsum("ij,ij->i", rows, rows)) * size)
-        best = sorted(best + list(zip((-cosines).tolist(), ids[some].tolist(), strict=True)))[:k]
-        if len(best) == k and best[-1][0] <= -1 + 1e-12 and near[some[-1]] > 0:
-            break
+        cosines = np.einsum("ij,j->i", vectors[some], query) / (sizes[some] * size)
+        better = cosines >= least
+        best = sorted(best + list(zip((-cosines[better]).tolist(), ids[some[better]].tolist(), strict=True)))[:k]
+        if len(best) == k:
+            least = -best[-1][0]
+            reach = max(min(bound, 2 - 2 * least), 1e-12)
     return best
 
 
@@ -146,6 +157,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, confidence: float =
     def flat(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy().reshape(len(column), -1)
 
+    quantile = reach_of(confidence)
     points = stored(points, "points")
     total = points.count()
     sample = points.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < F.lit(1_000_000 * SAMPLE / total)).toArrow()
@@ -199,9 +211,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, confidence: float =
                     continue
                 if not ids:
                     continue
-                ready = ready or (np.array(ids), np.array(held), np.array(near))
-                gap = ready[2] - projected[i]
-                best = search(values[i], np.einsum("ij,ij->i", gap, gap), *ready[:2], k + 1, reach, confidence)
+                if ready is None:
+                    rows = np.array(held)
+                    ready = np.array(near), np.array(ids), rows, np.sqrt(np.einsum("ij,ij->i", rows, rows))
+                gap = ready[0] - projected[i]
+                best = search(values[i], np.einsum("ij,ij->i", gap, gap), *ready[1:], k + 1, reach, quantile)
                 found += [(vec_id, other, -cosine) for cosine, other in best]
             columns = list(zip(*found, strict=True)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
