@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from revledger.llm.tables import stored
 BLANKS = " \t\n\x0b\x0c\r"
 SLOTS = 4
 KICKS = 200
+#: Groups that a task sends on together.
+BATCH = 50_000
 
 
 class DigestIndex:
@@ -120,7 +123,7 @@ def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = batch.schema
         merged(index, zip(*(c.to_pylist() for c in batch.columns), strict=True))
     rows = iter(index)
-    while part := [row for row, _ in zip(rows, range(50_000), strict=False)]:
+    while part := list(islice(rows, BATCH)):
         found = [(d, -best[0], None if best[1] else best[2], best[3], n) for d, (best, n) in part]
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
 

@@ -80,6 +80,13 @@ def test_equal_texts_and_which_stays(odd_docs):
     assert sorted(r.keep_id for r in found if r.kept) == sorted(min(g)[1] for g in groups.values())
 
 
+def test_no_group_is_lost_between_batches(spark, monkeypatch):
+    monkeypatch.setattr("revledger.llm.exact_duplicates.BATCH", 7)
+    docs = spark.range(500).selectExpr("id as doc_id", "concat('text ', id % 300) as text")
+    found = exact_duplicates(docs).collect()
+    assert len(found) == 500 and sum(r.kept for r in found) == 300
+
+
 def test_digest_index_against_a_dictionary():
     dice = random.Random(3)
     digests = [hashlib.sha256(str(i).encode()).digest() for i in range(3000)]
