@@ -62,8 +62,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' tokens into training sequences of 1024, in the order of the documents."""
-    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return packing.pack(docs, ranks, length=1024)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    ranks, special = packing.read_ranks(f"{vocabulary}.tiktoken"), packing.read_special(f"{vocabulary}.json")
+    return packing.pack(docs, ranks, special, length=1024)
 
 
 STAGES = [

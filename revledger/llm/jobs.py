@@ -55,9 +55,15 @@ def ranks_in(tokenizers: str | None) -> dict[bytes, int]:
     return packing.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def special_in(tokenizers: str | None) -> dict[str, int]:
+    """The special tokens of the same vocabulary."""
+    return packing.read_special(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens, with a checksum of each piece's ids."""
-    pieces = packing.pack(read(spark, folder, "documents"), ranks_in(tokenizers), length=1024)
+    docs = read(spark, folder, "documents")
+    pieces = packing.pack(docs, ranks_in(tokenizers), special_in(tokenizers), length=1024)
     return pieces.select(
         "doc_id",
         "start",

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import base64
+import json
 import re
 import sys
 from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -39,23 +40,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_special(path: str) -> dict[str, int]:
+    """The special tokens of a tokenizer's JSON file and their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Encoder(dict):
     """Token ids as little-endian 32-bit numbers; as a dict, those of words after a space.
 
-    Words are encoded when first asked for and then kept, since most come again.
+    Words are encoded when first asked for and then kept, since most come again. A special
+    token that stands in a text gets its own id, as it does from the tokenizer itself.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int], special: Mapping[str, int]):
         super().__init__()
-        self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        size = max(ranks.values()) + 1
+        self.special = dict(special)
+        self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens=self.special)
+        size = max([*ranks.values(), *special.values()]) + 1
         self.ends_sentence, self.starts_word = np.zeros(size, bool), np.zeros(size, bool)
         self.ends_sentence[[i for token, i in ranks.items() if token.endswith(SENTENCE_ENDS)]] = True
         self.starts_word[[i for token, i in ranks.items() if token[:1].isspace()]] = True
 
     def ids(self, text: str) -> bytes:
         """The ids of any text."""
-        ids = array("I", self.encoding.encode_ordinary(text))
+        ids = array("I", self.encoding.encode(text, allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -68,7 +77,7 @@ class Encoder(dict):
 
     def document(self, text: str) -> bytes:
         """The ids of a whole text, word by word where that gives the same, and the end mark."""
-        if BLANK_BEFORE_SPACE.search(text):
+        if BLANK_BEFORE_SPACE.search(text) or any(token in text for token in self.special):
             return self.ids(text) + END
         first, *words = text.split(" ")
         return b"".join([self.ids(first), *map(self.__getitem__, words), END])
@@ -169,7 +178,7 @@ class Run:
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def pack(docs: DataFrame, ranks: dict[bytes, int], length: int = 1024) -> DataFrame:
+def pack(docs: DataFrame, ranks: Mapping[bytes, int], special: Mapping[str, int], length: int = 1024) -> DataFrame:
     """Pieces of documents that fill sequences of at most ``length`` tokens, in the order of ``docs``.
 
     A document is its text's ids, then id 0. Each row is a run of one document's ids in one
@@ -181,7 +190,7 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], length: int = 1024) -> DataFr
     is packed by itself and only its last sequence may be far from full. A null text counts
     as empty, which leaves the id 0 alone; repeated rows are packed like any others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, special))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, waiting = shared.value, Run()

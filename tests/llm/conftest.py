@@ -10,6 +10,13 @@ def ranks():
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+@pytest.fixture(scope="session")
+def special():
+    from revledger.llm.packing import read_special
+
+    return read_special(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Made-up documents: null, empty and blank texts, repeated rows, ties, a very long text, clashing extra columns."""

@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import random
 import zlib
 
 import numpy as np
@@ -112,15 +113,19 @@ def test_license_phrases_and_notices(spark):
     assert found[2].n_words == 8 and found[5].n_words == 0 and found[7].score == 0
 
 
-def pieces_of(docs, ranks, length):
-    return sorted(packing.pack(docs, ranks, length).collect(), key=lambda r: (r.sequence_id, r.offset))
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def pieces_of(docs, ranks, special, length):
+    return sorted(packing.pack(docs, ranks, special, length).collect(), key=lambda r: (r.sequence_id, r.offset))
 
 
 @pytest.mark.parametrize("length", [1024, 16])
-def test_packed_ids_round_trip(odd_docs, ranks, monkeypatch, length):
+def test_packed_ids_round_trip(odd_docs, ranks, special, tokenizer, monkeypatch, length):
     monkeypatch.setattr(packing, "RUN", 5000)
-    encoding = packing.Encoder(ranks).encoding
-    found = pieces_of(odd_docs, ranks, length)
+    found = pieces_of(odd_docs, ranks, special, length)
     whole, sequences = collections.defaultdict(dict), collections.defaultdict(int)
     for r in found:
         assert r.offset == sequences[r.sequence_id]
@@ -129,9 +134,9 @@ def test_packed_ids_round_trip(odd_docs, ranks, monkeypatch, length):
     assert max(sequences.values()) <= length
     for r in odd_docs.where("doc_id <> 2").select("doc_id", "text").collect():
         ids = b"".join(x for _, (x,) in sorted(whole[r.doc_id].items()))
-        assert np.frombuffer(ids, "<u4").tolist() == [*encoding.encode_ordinary(r.text or ""), 0]
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0]
     assert all(zlib.crc32(r.ids) and r.doc_tokens >= r.start + len(r.ids) // 4 for r in found)
-    assert pieces_of(odd_docs.where("false"), ranks, length) == []
+    assert pieces_of(odd_docs.where("false"), ranks, special, length) == []
 
 
 def test_cuts_cost_no_more_than_any_others():
@@ -146,9 +151,12 @@ def test_cuts_cost_no_more_than_any_others():
         assert price(packing.best_cuts(at, cost, 10, last=True)) == least[len(at) - 1]
 
 
-def test_words_split_like_whole_texts(ranks):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder = packing.Encoder(ranks)
-    for text in ["a  b \n c\x1c d  e\x85f", "  x", " ", "", "\n", "it's  not\t 12 34!?", "é è  à", "end. \n\nNext"]:
+def test_ids_equal_the_tokenizers_own(ranks, special, tokenizer):
+    encoder, dice = packing.Encoder(ranks, special), random.Random(8)
+    texts = ["a  b \n c\x1c d  e\x85f", "  x", " ", "", "\n", "it's  not\t 12 34!?", "é è  à", "end. \n\nNext"]
+    # Made-up texts of characters that tokenizers split in different ways.
+    parts = ["a", "B", " ", "  ", "\n", "\t", "\u3000", "\x85", "\x1f", "\u200b", "é", "1", "²", "'s", "!", "🙂", "\u0301", "中", "\r\n", "\xa0", *special]
+    texts += ["".join(dice.choices(parts, k=dice.randint(1, 12))) for _ in range(5_000)]
+    for text in texts:
         want = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.document(text), "<u4").tolist() == [*want, 0]
