@@ -115,10 +115,10 @@ def write_by_date(df: DataFrame, path: str, dates: DataFrame | None = None) -> N
     write_parts(df, path, "report_date")
 
 
-def write_parts(df: DataFrame, path: str, part: str) -> None:
-    """Write partitioned by the column ``part``, replacing only its values that occur."""
-    written = df.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    written.partitionBy(part).parquet(path)
+def write_parts(df: DataFrame, path: str, *parts: str) -> None:
+    """Write partitioned by the columns ``parts``, replacing only their values that occur."""
+    written = df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written.partitionBy(*parts).parquet(path)
 
 
 def read_by_date(spark, path: str, columns: list[str]) -> DataFrame:
@@ -155,13 +155,10 @@ def deleted_record_audit(files: DataFrame, treasuries: DataFrame) -> DataFrame:
 def consolidated_scope_overlap(files: DataFrame, treasuries: DataFrame) -> DataFrame:
     """Consolidated treasuries whose state files of both scopes were taken for one date."""
     t = taken_files(files, treasuries).filter(F.col("consolidated") & (F.substring("file_name", 3, 1) == "0"))
-    per_file = dbf.dbf_records(t, keep=["report_date", "treasury", "scope", "file_name"])
-    per_file = per_file.filter(dbf.posting_fields(F.col("record"))[4].isNotNull())
-    counts = per_file.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
-    f = t.select("file_id", "report_date", "treasury", "scope").join(counts, "file_id", "left")
+    f = t.select("report_date", "treasury", "scope", dbf.ingested_amounts(F.col("content")).alias("amounts"))
     g = f.groupBy("report_date", "treasury").agg(
         F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
+        F.sum(F.size("amounts")).cast("bigint").alias("records"),
         F.collect_set("scope").alias("scopes"),
     )
     return g.filter(F.array_contains("scopes", "0") & F.array_contains("scopes", "1")).select(
@@ -194,32 +191,27 @@ def file_reconciliation(files: DataFrame, treasuries: DataFrame) -> DataFrame:
     file and without exploding records: amounts are parsed and summed inside
     each file's row.
     """
-    t = taken_files(files, treasuries)
     c = F.col("content")
-    size = F.length(c)
-    big = size >= dbf.HEADER_BYTES
-    from ..functions.binary import le_uint
-
-    count = F.when(big, le_uint(c, 4, 4)).otherwise(F.lit(0))
-    hl = F.when(big, le_uint(c, 8, 2)).otherwise(F.lit(0))
-    rl = F.when(big, le_uint(c, 10, 2)).otherwise(F.lit(0))
-    n = F.when(big, dbf.complete_records(size, hl, rl, count)).otherwise(F.lit(0).cast("bigint"))
-    s = t.select("file_id", "file_name", "report_date", "treasury", c, count.alias("record_count"), n.alias("complete_records"), hl.alias("hl"), rl.alias("rl"))
-    amounts = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("complete_records") - 1, F.lit(0).cast("bigint"))),
-        lambda i: dbf.posting_fields(c.substr(F.col("hl") + i * F.col("rl") + 1, F.col("rl")))[4],
+    count, header_length, record_length = dbf.header_or_zeros(c)
+    s = taken_files(files, treasuries).select(
+        "file_id",
+        "file_name",
+        "report_date",
+        "treasury",
+        count.alias("record_count"),
+        dbf.complete_records(F.length(c), header_length, record_length, count).alias("complete_records"),
+        dbf.ingested_amounts(c).alias("amounts"),
     )
-    amounts = F.when(F.col("complete_records") > 0, amounts).otherwise(F.array().cast("array<bigint>"))
-    parsed = F.filter(amounts, lambda x: x.isNotNull())
-    total = F.aggregate(parsed, F.lit(0).cast("decimal(38,0)"), lambda acc, x: acc + x.cast("decimal(38,0)"))
+    ingested = F.size("amounts").cast("bigint")
+    zero = F.lit(0).cast("decimal(38,0)")
     return s.select(
         "file_id",
         "file_name",
         "report_date",
         "treasury",
-        F.col("record_count").cast("bigint").alias("record_count"),
+        "record_count",
         "complete_records",
-        F.size(parsed).cast("bigint").alias("ingested_records"),
-        (F.col("complete_records") - F.size(parsed)).cast("bigint").alias("skipped_records"),
-        total.cast("decimal(38,0)").alias("ingested_amount"),
+        ingested.alias("ingested_records"),
+        (F.col("complete_records") - ingested).alias("skipped_records"),
+        F.aggregate("amounts", zero, lambda acc, x: (acc + x).cast("decimal(38,0)")).alias("ingested_amount"),
     )

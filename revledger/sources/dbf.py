@@ -108,6 +108,23 @@ def posting_fields(record: Column) -> list[Column]:
     ]
 
 
+def header_or_zeros(content: Column) -> list[Column]:
+    """Record count, header length and record length; zeros where the content is too short for a header."""
+    fields = [le_uint(content, at, size) for at, size in ((4, 4), (8, 2), (10, 2))]
+    return [F.when(F.length(content) >= HEADER_BYTES, f).otherwise(F.lit(0)).cast("bigint") for f in fields]
+
+
+def ingested_amounts(content: Column) -> Column:
+    """The amounts of a file's complete records that parse, as an array within the file's row."""
+    count, header_length, record_length = header_or_zeros(content)
+    n = complete_records(F.length(content), header_length, record_length, count)
+    amounts = F.transform(
+        F.sequence(F.lit(0).cast("bigint"), F.greatest(n - 1, F.lit(0).cast("bigint"))),
+        lambda i: posting_fields(content.substr((header_length + i * record_length + 1).cast("int"), record_length.cast("int")))[4],
+    )
+    return F.when(n > 0, F.filter(amounts, lambda x: x.isNotNull())).otherwise(F.array().cast("array<bigint>"))
+
+
 def amount_problem(record: Column) -> Column:
     """'blank_amount', 'bad_amount' or null for a record's amount field."""
     t = F.trim(field_text(record, 24, 17))

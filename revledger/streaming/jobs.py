@@ -4,10 +4,9 @@ Sinks:
 
 * decoded postings, quarantine findings and alerts are stateless and use
   Spark's Parquet file sink, which is exactly-once with the checkpoint;
-* running totals and reports use a stateful aggregation in update mode; each
-  micro-batch writes the rows it changed into a log partitioned by
-  ``batch_id`` (a replayed batch overwrites its own partition), and readers
-  take the latest row per key.
+* running totals and reports use a stateful aggregation in update mode and keep
+  stores partitioned by ``report_date``. A micro-batch reads and replaces only the
+  dates it touches, and replaying it leaves the stores as they were.
 """
 
 from __future__ import annotations
@@ -17,15 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.money import KOPECKS
+from ..operators.contributions import daily_totals
 from ..operators.postings import with_district
 from ..operators.rules import flatten_rules, join_terms
 from ..operators.selection import unknown_treasuries
-from ..plans import ingest
+from ..plans import ingest, publish
 from ..plans import report as rp
 from ..sources.archives import archive_entries
 from ..spec import ReportSpec
 
 LINE_KEY = ["report_date", "line_code", "district"]
+#: A date's totals are kept twice, in the slots 0 and 1: as of the last batch that touched it, and the one before.
+TOTALS = "line_code string, district int, amount decimal(38,6), batch_id long, report_date date, slot int"
+CONTRIBUTIONS = "amount long, report_date date"
 
 
 def table_glob(folder: str, name: str) -> str:
@@ -86,20 +89,27 @@ def start_unknown_treasury_alerts(
     ).start(f"{root}/alerts")
 
 
-def _log_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+def _newest(totals: DataFrame) -> DataFrame:
+    """The last stored amount of every key. A key that a date once had is in all its later versions."""
+    return totals.groupBy(*LINE_KEY).agg(F.max_by("amount", "batch_id").alias("amount"))
+
 
+def replace_totals(changed: DataFrame, path: str, batch_id: int, days: list) -> None:
+    """Bring the totals of ``days`` up to date with a batch's changed amounts.
 
-def latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest logged value of every key (highest ``batch_id``)."""
-    g = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return g.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    Each date's new version goes to the slot that does not hold the version before this
+    batch. So that version outlives a stop in the middle of writing, and a replayed batch
+    starts from it again.
+    """
+    spark = changed.sparkSession
+    before = spark.createDataFrame([], TOTALS)
+    if batch_id:
+        before = spark.read.schema(TOTALS).parquet(path).where(F.col("report_date").isin(days) & (F.col("batch_id") < batch_id))
+    slots = before.groupBy("report_date").agg((1 - F.max_by("slot", "batch_id")).alias("slot"))
+    changed = changed.select(*LINE_KEY, "amount", F.lit(batch_id).cast("long").alias("batch_id"))
+    merged = _newest(before.select(*changed.columns).unionByName(changed)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    merged = merged.join(slots, "report_date", "left").fillna(0, ["slot"])
+    ingest.write_parts(merged, path, "report_date", "slot")
 
 
 def running_line_totals(postings: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -122,70 +132,52 @@ def start_line_totals(
     postings: DataFrame, spec: ReportSpec, root: str, checkpoint: str, with_report: bool = False, available_now: bool = True
 ) -> StreamingQuery:
     """Keep line totals (and optionally every touched date's report) current as postings arrive."""
-    totals_log = f"{root}/line_totals_log"
-    report_log = f"{root}/report_log"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _log_batch(batch, totals_log, batch_id)
-        if not with_report:
-            return
-        spark = batch.sparkSession
-        touched = batch.select("report_date").distinct()
-        logged = spark.read.parquet(totals_log).join(touched, "report_date", "left_semi")
-        current = latest(logged, LINE_KEY, ["amount"]).filter(F.col("line_code").isNotNull())
-        alloc = rp.Allocation(sums=None, spine=touched, weighted=None, totals=current.select(*LINE_KEY, F.coalesce("amount", F.lit(0).cast(KOPECKS)).alias("amount")))
-        _log_batch(rp.report_from_allocation(alloc, spec), report_log, batch_id)
-
-    writer = running_line_totals(postings, spec).writeStream.outputMode("update").foreachBatch(publish)
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        days = [r.report_date for r in batch.select("report_date").distinct().collect()]
+        replace_totals(batch, f"{root}/line_totals", batch_id, days)
+        if with_report and days:
+            touched = batch.select("report_date").distinct()
+            totals = current_line_totals(batch.sparkSession, root).where(F.col("report_date").isin(days))
+            alloc = rp.Allocation(sums=None, spine=touched, weighted=None, totals=totals)
+            ingest.write_by_date(rp.report_from_allocation(alloc, spec), f"{root}/report")
+        batch.unpersist()
+
+    writer = running_line_totals(postings, spec).writeStream.outputMode("update").foreachBatch(publish_batch)
     writer = writer.option("checkpointLocation", f"{checkpoint}/line_totals")
     return _trigger(writer, available_now).start()
 
 
 def current_line_totals(spark: SparkSession, root: str) -> DataFrame:
     """Line totals as of the last completed batch."""
-    cur = latest(spark.read.parquet(f"{root}/line_totals_log"), LINE_KEY, ["amount"])
-    return cur.filter(F.col("line_code").isNotNull()).select(
-        "report_date", "line_code", F.col("district").cast("int"), F.coalesce("amount", F.lit(0).cast(KOPECKS)).alias("amount")
+    current = _newest(spark.read.schema(TOTALS).parquet(f"{root}/line_totals"))
+    return current.filter(F.col("line_code").isNotNull()).select(
+        *LINE_KEY, F.coalesce("amount", F.lit(0).cast(KOPECKS)).alias("amount")
     )
 
 
 def current_report(spark: SparkSession, root: str, spec: ReportSpec) -> DataFrame:
-    """Every date's report as last published: the rows of the newest batch that touched the date."""
-    log = spark.read.parquet(f"{root}/report_log")
-    newest = log.groupBy("report_date").agg(F.max("batch_id").alias("batch_id"))
-    cur = log.join(newest, ["report_date", "batch_id"], "left_semi")
-    cols = rp.REPORT_KEY + ["row_kind", "row_id", "label"] + [n for n, _ in spec.column_defs] + ["styles"]
-    return cur.select(*cols)
+    """Every date's report as last published."""
+    return publish.read_report(spark, f"{root}/report", spec)
 
 
 def start_contribution_totals(
     archives: DataFrame, treasuries: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep each date's contribution total current as archives land."""
-    entries = archive_entries(archives)
-    codes = treasuries.select("treasury", F.lit(True).alias("known"))
-    from ..sources.archives import member_amount
-
-    e = entries.withColumn("treasury", F.substring("member_name", -3, 3)).join(codes, "treasury", "left")
-    counted = F.when(F.col("member_name").isNotNull() & F.col("known").isNotNull(), member_amount(F.col("data")))
-    g = e.groupBy("report_date").agg(
-        F.max(F.col("readable").cast("int")).alias("any_readable"), F.sum(counted).alias("amount")
-    )
-    log = f"{root}/contribution_log"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _log_batch(batch, log, batch_id)
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        ingest.write_parts(batch, f"{root}/contribution_totals", "report_date")
 
-    writer = g.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{checkpoint}/contributions")
-    return _trigger(writer, available_now).start()
+    totals = daily_totals(archive_entries(archives), treasuries)
+    writer = totals.writeStream.outputMode("update").foreachBatch(publish_batch)
+    return _trigger(writer.option("checkpointLocation", f"{checkpoint}/contributions"), available_now).start()
 
 
 def current_contribution_totals(spark: SparkSession, root: str) -> DataFrame:
-    cur = latest(spark.read.parquet(f"{root}/contribution_log"), ["report_date"], ["any_readable", "amount"])
-    return cur.select(
-        "report_date",
-        F.when(F.col("any_readable") == 1, F.coalesce(F.col("amount"), F.lit(0))).cast("bigint").alias("amount"),
-    )
+    """Contribution totals as of the last completed batch."""
+    return spark.read.schema(CONTRIBUTIONS).parquet(f"{root}/contribution_totals").select("report_date", "amount")
 
 
 def run(queries, wait: bool = True):

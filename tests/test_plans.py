@@ -77,3 +77,8 @@ def test_heavy_hitters_are_exact_top(spark, sf01):
     for r in got:
         assert r.weight == weights[(r.budget, r.chapter, r.paragraph)]
         assert r.weight * 100 >= kth * 99
+
+
+def test_scope_overlap_reads_file_bodies_once(spark, sf001):
+    plan = plan_of(jobs.consolidated_scope_overlap(spark, sf001))
+    assert len(re.findall(r"ReadSchema: struct<[^>]*content", plan)) == 1

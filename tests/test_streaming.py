@@ -1,9 +1,13 @@
 """Restart tests: a stream consuming files in several runs equals the batch job."""
 
 import tempfile
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from revledger.operators.contributions import contribution_totals
+from revledger.operators.selection import unknown_treasuries
 from revledger.plans import ingest
 from revledger.plans import report as rp
 from revledger.sources.tables import read_table
@@ -55,3 +59,43 @@ def test_report_stream_with_late_rows(spark, sf001):
     totals = sj.current_line_totals(spark, f"{work}/out")
     want_totals = rp.allocate(postings, spec).totals
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want_totals.collect()))
+
+
+def test_contribution_stream_survives_restart(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-contributions-")
+    archives, treasuries = read_table(spark, sf001, "contribution_archives"), read_table(spark, sf001, "treasuries")
+    # Archives of a date land in different batches, before and after the restart.
+    sliced, landing = _sliced(archives, "archive_id", 3), f"{work}/landing"
+    for parts, start in ((2, 0), (1, 2)):
+        _land(sliced, landing, parts, start)
+        sj.run(sj.start_contribution_totals(sj.file_stream(spark, landing, 1), treasuries, f"{work}/out", f"{work}/ckpt"))
+    got = sj.current_contribution_totals(spark, f"{work}/out").collect()
+    assert sorted(got, key=str) == sorted(contribution_totals(archives, treasuries).collect(), key=str)
+
+
+def test_alert_stream_survives_restart(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-alerts-")
+    files, treasuries = read_table(spark, sf001, "statement_files"), read_table(spark, sf001, "treasuries")
+    sliced, landing = _sliced(files, "file_id", 2), f"{work}/landing"
+    for start in (0, 1):
+        _land(sliced, landing, 1, start)
+        sj.run(sj.start_unknown_treasury_alerts(sj.file_stream(spark, landing, 1), treasuries, f"{work}/out", f"{work}/ckpt"))
+    got = spark.read.parquet(f"{work}/out/alerts").collect()
+    assert got and sorted(got) == sorted(unknown_treasuries(files, treasuries).collect())
+
+
+def test_replayed_batch_changes_no_totals(spark):
+    path = tempfile.mkdtemp(prefix="stream-replay-")
+    day, other = date(2015, 5, 13), date(2015, 5, 14)
+
+    def batch(batch_id, *rows):
+        changed = spark.createDataFrame([(d, line, 14, Decimal(x)) for d, line, x in rows], "report_date date, line_code string, district int, amount decimal(38,6)")
+        sj.replace_totals(changed, f"{path}/line_totals", batch_id, sorted({r[0] for r in rows}))
+        return {(r.report_date, r.line_code): int(r.amount) for r in sj.current_line_totals(spark, path).collect()}
+
+    batch(0, (day, "a", 1), (day, "b", 2), (other, "a", 5))
+    batch(1, (day, "a", 3))
+    want = {(day, "a"): 3, (day, "b"): 7, (other, "a"): 5}
+    assert batch(2, (day, "b", 7)) == want
+    assert batch(2, (day, "b", 7)) == want
+    assert batch(3, (day, "c", 1)) == want | {(day, "c"): 1}
