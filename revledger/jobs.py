@@ -19,7 +19,7 @@ from .operators.postings import with_district
 from .operators.rules import flatten_rules
 from .plans import export, ingest, publish, reviews
 from .plans import report as rp
-from .session import work_dir
+from .session import stored, work_dir
 from .sources import archives, dbf, landing
 from .sources.tables import read_table
 from .spec import ReportSpec, load_treasuries
@@ -343,8 +343,7 @@ def statement_ingest(spark: SparkSession, folder: str, output: str | None = None
     out = output or work_dir(spark, "statement_ingest")
     files, treasuries = _files(spark, folder), load_treasuries(spark, folder)
     dates = selection.taken_files(files, treasuries).select("report_date")
-    ingest.write_by_date(ingest.statement_postings(files, treasuries), f"{out}/postings", dates)
-    ingest.write_quarantine(files, treasuries, f"{out}/quarantine")
+    ingest.store_statements(files, treasuries, out, dates)
     return ingest.read_by_date(spark, f"{out}/postings", ingest.POSTING_COLUMNS)
 
 
@@ -394,18 +393,12 @@ def contribution_archive_validation(spark: SparkSession, folder: str) -> DataFra
 # --- publishing ---------------------------------------------------------------------
 
 
-def _persisted(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a table and read it back, cutting the lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def report_xml_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One windows-1251 XML document per report date, written under ``output/documents``."""
     out = output or work_dir(spark, "report_xml_export")
     spec = _spec(spark, folder)
     k = rp.kopecks_from_allocation(rp.allocate(_postings(spark, folder), spec), spec)
-    docs = _persisted(spark, export.xml_documents(k, spec), f"{out}/xml_documents")
+    docs = stored(export.xml_documents(k, spec), "xml_documents")
     export.write_documents(docs, f"{out}/documents").count()
     return docs.select("report_date", "file_name", "content")
 
@@ -416,7 +409,7 @@ def report_html_export(spark: SparkSession, folder: str, output: str | None = No
     spec = _spec(spark, folder)
     report = rp.revenue_report(_postings(spark, folder), spec)
     contrib = contributions.contribution_totals(_archives(spark, folder), spec.treasuries)
-    docs = _persisted(spark, export.html_documents(report, contrib, spec, as_of), f"{out}/html_documents")
+    docs = stored(export.html_documents(report, contrib, spec, as_of), "html_documents")
     export.write_documents(docs, f"{out}/documents").count()
     return docs.select("report_date", "file_name", "content")
 

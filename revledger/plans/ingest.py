@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import folder_date
 from ..operators.selection import taken_files, with_selection
+from ..session import stored
 from ..sources import dbf
 
 POSTING_COLUMNS = [
@@ -28,21 +29,54 @@ POSTING_COLUMNS = [
     "amount",
     "deleted",
 ]
+FINDING_COLUMNS = ["file_id", "record_no", "file_name", "reason"]
 
 
-def decoded_records(files: DataFrame, treasuries: DataFrame) -> DataFrame:
-    """Every complete record of every taken file, decoded, amounts not yet checked."""
-    t = taken_files(files, treasuries)
-    r = dbf.dbf_records(t, keep=["file_name", "report_date", "treasury", "district", "budget"])
-    return r.select(
-        "file_id", "file_name", "record_no", "report_date", "treasury", "district", "budget", *dbf.posting_fields(F.col("record")),
-        dbf.amount_problem(F.col("record")).alias("problem"),
+def read_statements(files: DataFrame, treasuries: DataFrame) -> DataFrame:
+    """What selected statement files hold and what is wrong with them, in one pass over their bodies.
+
+    One row per complete record of every taken file, with its posting fields, and one
+    (``record_no`` -1) per finding about a whole file: unknown_treasury, invalid_date,
+    bad_header, truncated. ``reason`` is null for records without a finding; blank_amount
+    and bad_amount are found only in files that are at most truncated. ``landed`` is the
+    day folder of the file.
+
+    Findings and records of a file come out of one explode, so the plan has no self-join
+    or union and runs unchanged on a stream of files.
+    """
+    s = with_selection(files, treasuries).filter("selected")
+    kept = ["file_id", "file_name", "report_date", "treasury", "district", "budget"]
+    s = s.select(*kept, "configured", "content", folder_date(F.col("path")).alias("landed"), *dbf.integrity_columns(F.col("content")))
+    reasons = F.filter(
+        F.array(
+            F.when(~F.col("configured"), F.lit("unknown_treasury")),
+            F.when(F.col("report_date").isNull(), F.lit("invalid_date")),
+            F.when(~F.col("header_ok"), F.lit("bad_header")),
+            F.when(F.coalesce(F.col("truncated"), F.lit(False)), F.lit("truncated")),
+        ),
+        lambda r: r.isNotNull(),
+    )
+    c, hl, rl = F.col("content"), F.col("header_length"), F.col("record_length")
+    taken = F.col("configured") & F.col("report_date").isNotNull()
+    count = F.when(taken, dbf.complete_records(F.length(c), hl, rl, F.col("record_count"))).otherwise(F.lit(0).cast("bigint"))
+
+    def row(number, record, reason):
+        return F.struct(number.cast("int").alias("record_no"), record.cast("binary").alias("record"), reason.cast("string").alias("finding"))
+
+    none = F.lit(None)
+    rows = F.concat(
+        F.transform(reasons, lambda r: row(F.lit(-1), none, r)),
+        F.transform(dbf.record_slices(c, hl, rl, count), lambda record, i: row(i, record, none)),
     )
+    clean = F.forall(reasons, lambda r: r == F.lit("truncated"))
+    s = s.select(*kept, "landed", clean.alias("clean"), F.inline(rows))
+    reason = F.coalesce("finding", F.when(F.col("clean"), dbf.amount_problem(F.col("record"))))
+    return s.select(*kept, "landed", "record_no", *dbf.posting_fields(F.col("record")), reason.alias("reason"))
 
 
 def statement_postings(files: DataFrame, treasuries: DataFrame) -> DataFrame:
     """The postings of every taken file: complete records whose amount parses."""
-    return decoded_records(files, treasuries).filter(F.col("amount").isNotNull()).select(*POSTING_COLUMNS)
+    return read_statements(files, treasuries).filter("amount is not null").select(*POSTING_COLUMNS)
 
 
 def posting_projection(files: DataFrame) -> DataFrame:
@@ -61,42 +95,8 @@ def posting_projection(files: DataFrame) -> DataFrame:
 
 
 def quarantine(files: DataFrame, treasuries: DataFrame) -> DataFrame:
-    """Files and records of selected statements that the ingest leaves out, with the reason.
-
-    File findings (record_no -1): unknown_treasury, invalid_date, bad_header,
-    truncated. Record findings (blank_amount, bad_amount) are listed only for
-    files whose only file finding, if any, is truncation. File and record
-    findings of a file come out of one explode, so the plan has no self-join
-    or union and runs unchanged on a stream of files.
-    """
-    s = with_selection(files, treasuries).filter("selected")
-    checks = dbf.integrity_columns(F.col("content"))
-    s = s.select("file_id", "file_name", "content", "configured", "report_date", *checks)
-    file_reasons = F.filter(
-        F.array(
-            F.when(~F.col("configured"), F.lit("unknown_treasury")),
-            F.when(F.col("report_date").isNull(), F.lit("invalid_date")),
-            F.when(~F.col("header_ok"), F.lit("bad_header")),
-            F.when(F.coalesce(F.col("truncated"), F.lit(False)), F.lit("truncated")),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    s = s.withColumn("file_reasons", file_reasons)
-    clean = F.forall("file_reasons", lambda r: r == F.lit("truncated"))
-    c, hl, rl = F.col("content"), F.col("header_length"), F.col("record_length")
-    n = F.when(clean, dbf.complete_records(F.length(c), hl, rl, F.col("record_count"))).otherwise(F.lit(0))
-    n = F.coalesce(n, F.lit(0))
-    record_findings = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.greatest(n - 1, F.lit(0).cast("bigint"))),
-        lambda i: F.struct(i.cast("int").alias("record_no"), dbf.amount_problem(c.substr(hl + i * rl + 1, rl)).alias("reason")),
-    )
-    record_findings = F.filter(
-        F.when(n > 0, record_findings).otherwise(F.array().cast("array<struct<record_no:int,reason:string>>")),
-        lambda x: x["reason"].isNotNull(),
-    )
-    file_findings = F.transform("file_reasons", lambda r: F.struct(F.lit(-1).alias("record_no"), r.alias("reason")))
-    out = s.select("file_id", "file_name", F.explode(F.concat(file_findings, record_findings)).alias("f"))
-    return out.select("file_id", F.col("f.record_no").cast("int").alias("record_no"), "file_name", F.col("f.reason").alias("reason"))
+    """Files and records of selected statements that the ingest leaves out, with the reason."""
+    return read_statements(files, treasuries).filter("reason is not null").select(*FINDING_COLUMNS)
 
 
 def write_by_date(df: DataFrame, path: str, dates: DataFrame | None = None) -> None:
@@ -128,24 +128,28 @@ def read_by_date(spark, path: str, columns: list[str]) -> DataFrame:
     return df.dropna("all", subset=[c for c in columns if c != "report_date"])
 
 
-def write_quarantine(files: DataFrame, treasuries: DataFrame, path: str) -> None:
-    """Store the findings about files, replacing those of the landing days that the files came on.
+def store_statements(files: DataFrame, treasuries: DataFrame, root: str, dates: DataFrame) -> None:
+    """Write the files' ``postings`` and ``quarantine`` under ``root``, decoding each file once.
 
-    Each day also gets an empty row, so a day read again without findings keeps none.
+    Postings replace those stored for ``dates``. Findings replace those of the landing days
+    that the files came on. Each day also gets an empty row, so a day read again without
+    findings keeps none.
     """
-    days = files.select("file_id", folder_date(F.col("path")).alias("landed"))
-    found = quarantine(files, treasuries).join(days, "file_id")
-    write_parts(found.unionByName(days.select("landed").distinct(), allowMissingColumns=True), path, "landed")
+    read = stored(read_statements(files, treasuries), "statements")
+    write_by_date(read.filter("amount is not null").select(*POSTING_COLUMNS), f"{root}/postings", dates)
+    days = files.select(folder_date(F.col("path")).alias("landed")).distinct()
+    found = read.filter("reason is not null").select(*FINDING_COLUMNS, "landed")
+    write_parts(found.unionByName(days, allowMissingColumns=True), f"{root}/quarantine", "landed")
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    """The findings stored by :func:`write_quarantine`."""
-    return spark.read.parquet(path).select("file_id", "record_no", "file_name", "reason").filter("reason is not null")
+    """The findings stored by :func:`store_statements`."""
+    return spark.read.parquet(path).select(*FINDING_COLUMNS).filter("reason is not null")
 
 
 def deleted_record_audit(files: DataFrame, treasuries: DataFrame) -> DataFrame:
     """Per file, the ingested records flagged deleted and their money."""
-    p = decoded_records(files, treasuries).filter(F.col("amount").isNotNull() & F.col("deleted"))
+    p = read_statements(files, treasuries).filter("amount is not null and deleted")
     return p.groupBy("file_id", "file_name").agg(
         F.count(F.lit(1)).alias("deleted_records"),
         F.sum(F.col("amount").cast("decimal(20,0)")).cast("decimal(38,0)").alias("deleted_amount"),

@@ -7,12 +7,14 @@ a retried job rewrites the same partitions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.contributions import contribution_totals
 from ..operators.postings import with_district
 from ..operators.selection import with_selection
+from ..session import stored
 from . import export, ingest
 from . import report as rp
 from ..spec import ReportSpec
@@ -67,14 +69,11 @@ def report_from_files(
     if selected.isEmpty():
         raise ValueError("no statement file is selected: nothing to report")
     dates = selected.filter(F.col("report_date").isNotNull()).select("report_date").distinct()
-    ingest.write_quarantine(files, spec.treasuries, f"{root}/quarantine")
-    ingest.write_by_date(ingest.statement_postings(files, spec.treasuries), f"{root}/postings", dates)
+    ingest.store_statements(files, spec.treasuries, root, dates)
     postings = ingest.read_by_date(spark, f"{root}/postings", ingest.POSTING_COLUMNS).select(*LEDGER_COLUMNS)
     postings = postings.join(dates, "report_date", "left_semi")
     alloc = rp.allocate(postings, spec, dates)
-    kopecks = rp.kopecks_from_allocation(alloc, spec)
-    kopecks.write.mode("overwrite").parquet(f"{root}/report_kopecks")
-    kopecks = spark.read.parquet(f"{root}/report_kopecks")
+    kopecks = stored(rp.kopecks_from_allocation(alloc, spec), "report_kopecks")
     report = rp.round_report(kopecks, spec)
     export.write_documents(export.xml_documents(kopecks, spec), f"{root}/documents").count()
     if archives is not None:
@@ -86,12 +85,14 @@ def report_from_files(
 
 
 def read_watermark(spark: SparkSession, root: str):
-    """The largest ``loaded_at`` seen by the previous refresh, or None on a first run."""
+    """The largest ``loaded_at`` seen by earlier refreshes, or None on a first run."""
     try:
-        row = spark.read.parquet(f"{root}/_watermark").first()
-    except Exception:
+        seen = spark.read.schema("watermark timestamp").parquet(f"{root}/_watermark")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row is None else row["watermark"]
+    return seen.agg(F.max("watermark")).first()[0]
 
 
 def refresh_reports(postings: DataFrame, spec: ReportSpec, root: str) -> DataFrame:
@@ -112,7 +113,7 @@ def refresh_reports(postings: DataFrame, spec: ReportSpec, root: str) -> DataFra
         # The affected dates grow with the days covered; the join strategy is left to adaptive execution.
         affected = postings.join(dates, "report_date", "left_semi")
         ingest.write_by_date(rp.revenue_report(affected, spec, dates), f"{root}/report")
-        spark.createDataFrame([(newest,)], "watermark timestamp").write.mode("overwrite").parquet(f"{root}/_watermark")
+        spark.createDataFrame([(newest,)], "watermark timestamp").write.mode("append").parquet(f"{root}/_watermark")
     touched.unpersist()
     return read_report(spark, f"{root}/report", spec)
 

@@ -48,20 +48,21 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
+def record_slices(content: Column, header_length: Column, record_length: Column, count: Column) -> Column:
+    """The bytes of a file's first ``count`` records, as an array."""
+    numbers = F.when(count > 0, F.sequence(F.lit(0).cast("bigint"), count - 1)).otherwise(F.array().cast("array<bigint>"))
+    return F.transform(numbers, lambda i: content.substr(header_length + i * record_length + 1, record_length))
+
+
 def dbf_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per complete record: ``record_no`` and the raw ``record`` bytes.
 
-    Records are sliced inside ``transform`` and then exploded, so the file
-    content is not copied onto every record row.
+    Records are sliced before they are exploded, so the file content is not copied
+    onto every record row.
     """
-    keep = keep or []
     h = with_header(files).filter(F.col("complete_records") > 0)
-    c, hl, rl = F.col("content"), F.col("header_length"), F.col("record_length")
-    sliced = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("complete_records") - 1),
-        lambda i: c.substr(hl + i * rl + 1, rl),
-    )
-    out = h.select("file_id", *keep, F.posexplode(sliced).alias("record_no", "record"))
+    sliced = record_slices(*map(F.col, ["content", "header_length", "record_length", "complete_records"]))
+    out = h.select("file_id", *(keep or []), F.posexplode(sliced).alias("record_no", "record"))
     return out.withColumn("record_no", F.col("record_no").cast("int"))
 
 

@@ -82,3 +82,10 @@ def test_heavy_hitters_are_exact_top(spark, sf01):
 def test_scope_overlap_reads_file_bodies_once(spark, sf001):
     plan = plan_of(jobs.consolidated_scope_overlap(spark, sf001))
     assert len(re.findall(r"ReadSchema: struct<[^>]*content", plan)) == 1
+
+
+def test_ingest_reads_file_bodies_once_for_postings_and_findings(spark, sf001):
+    files = read_table(spark, sf001, "statement_files")
+    plan = plan_of(ingest.read_statements(files, read_table(spark, sf001, "treasuries")))
+    assert len(re.findall(r"ReadSchema: struct<[^>]*content", plan)) == 1
+    assert "Python" not in plan and "Nested" not in plan

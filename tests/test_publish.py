@@ -33,10 +33,11 @@ def test_refresh_in_two_runs_equals_full_report(spark, sf001):
     spec = ReportSpec.load(spark, sf001)
     cut = postings.agg(F.expr("percentile_approx(loaded_at, 0.6)")).first()[0]
     publish.refresh_reports(postings.filter(F.col("loaded_at") <= F.lit(cut)), spec, root)
-    assert publish.read_watermark(spark, root) is not None
+    assert publish.read_watermark(spark, root) == postings.filter(F.col("loaded_at") <= F.lit(cut)).agg(F.max("loaded_at")).first()[0]
     stored = publish.refresh_reports(postings, spec, root)
     want = rp.revenue_report(postings, spec)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, want.collect()))
+    assert publish.read_watermark(spark, root) == postings.agg(F.max("loaded_at")).first()[0]
 
 
 def test_xml_documents_round_trip(spark):
