@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from revledger.llm import exact_duplicates as exact
 from revledger.llm import language, mixing, near_duplicates, packing
-from revledger.llm.tables import read, stored
+from revledger.llm.tables import read
+from revledger.session import stored
 
 #: A text fits no language if none contains this share of its n-grams.
 LEAST_KNOWN_SHARE = 0.1

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revledger.llm.tables import stored
 from revledger.llm.words import UNBROKEN, mixed, row_slices, split
+from revledger.session import stored
 
 #: The hash that stands for the end of a text.
 END = np.uint64(1)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revledger.llm.components import components
-from revledger.llm.tables import stored
+from revledger.session import stored
 
 SEED = 42
 #: Fingerprints compared in one cell of a search bucket; fuller buckets are split into cells.

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revledger.llm.tables import stored
+from revledger.session import stored
 
 #: Dimensions of the projection; even, for the closed form of the chi-square distribution.
 DIMENSIONS = 8
@@ -152,7 +152,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, confidence: float =
     rows = rows.where(F.size("vector") == width["size"]).dropDuplicates(["vec_id", "vector"])
     first = Window.partitionBy("vector").orderBy("vec_id")
     points = rows.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1).select("vec_id", "vector")
-    asked = rows.where("asks").withColumn("nth", F.row_number().over(first)).where("nth = 1").select("vec_id", "vector")
+    asked = rows.where("asks").groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "vector")
 
     def flat(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy().reshape(len(column), -1)
@@ -236,7 +236,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, confidence: float =
     rest = ask(asked.join(reach, "vec_id", "left").fillna(4.0, ["reach"]))
     ranked = Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id")
     found = own.union(rest).withColumn("nth", F.row_number().over(ranked)).where(F.col("nth") <= k + 1)
-    askers = rows.where("asks").select(F.col("vec_id").alias("query_id"), F.min("vec_id").over(Window.partitionBy("vector")).alias("asker"))
+    askers = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector")
+    askers = askers.join(asked.withColumnRenamed("vec_id", "asker"), "vector").select("query_id", "asker")
     ranked = Window.partitionBy("query_id").orderBy("nth")
     others = askers.join(found, "asker").where("query_id <> vec_id").withColumn("rank", F.row_number().over(ranked))
     return others.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,23 +1,10 @@
-"""Reading input tables and cutting lineage with tables in the session's shared folder."""
+"""Reading input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revledger.session import work_dir
-
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to a fresh folder under ``spark.checkpoint.dir`` and read back.
-
-    Every executor can read that folder, so later stages neither recompute the rows
-    nor lose them with an executor, and Spark knows the table's size when it plans.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
