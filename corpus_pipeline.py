@@ -56,9 +56,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     places = stored(places.agg(F.min(F.struct("slot", "place")).alias("at")), "mix")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stretch = (places.agg(F.max("at.slot")).first()[0] or 0) // parts + 1
-    placed = docs.join(places.hint("shuffle_hash"), "doc_id", "left")
+    places = places.withColumnRenamed("doc_id", "placed_id").hint("shuffle_hash")
+    # The documents go as one struct, so that their own columns can have any names.
+    placed = docs.select(F.struct("*").alias("doc")).join(places, F.col("doc.doc_id") == F.col("placed_id"), "left")
     part = F.coalesce(F.floor(F.col("at.slot") / stretch), F.lit(0)).cast("int")
-    return placed.repartitionById(parts, part).sortWithinPartitions("at").select(docs.columns)
+    return placed.repartitionById(parts, part).sortWithinPartitions("at").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
