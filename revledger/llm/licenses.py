@@ -1,4 +1,4 @@
-"""Finding licence notices: exact phrases, and lines that contain most words of a known notice."""
+"""Finding licence notices: exact phrases, and blocks of text that contain most words of a known notice."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ NOTICES = [
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
 ]
-#: A line is one block of text; a longer one is cut into blocks of so many words, each half over the next.
+#: Every run of so many words is a block, across line feeds, because notices are often wrapped.
 BLOCK = 64
 
 
@@ -74,31 +74,35 @@ def phrase_places(words: Words, phrase: str) -> np.ndarray:
 
 
 def notice_places(words: Words, known: list[Notice]) -> Iterator[tuple[int, str, float]]:
-    """Row, label and contained share for every block that has enough words of a notice.
+    """Row, label and largest contained share for every row with a block that has enough words of a notice.
 
-    Only blocks with one of a notice's rarest words are looked at, then only those with
-    enough words in all. The rarest word found bounds how many can follow it in the
-    notice's order. What is left is counted exactly.
+    Only the surroundings of a notice's rarest words are looked at. There, each word of the
+    notice counts once for all the blocks that it lies in, wherever they start.
     """
-    if not len(words.hashes):
+    size = len(words.hashes)
+    if not size:
         return
-    lines = np.cumsum(words.data == 10)[words.start] + words.row * (len(words.data) + 1)
-    first = np.flatnonzero(np.diff(lines, prepend=-1))
-    ends = np.append(first[1:], len(lines))
     rarest = np.unique(np.concatenate([notice.prefix for notice in known]))
     rare = np.flatnonzero(rarest[np.minimum(np.searchsorted(rarest, words.hashes), len(rarest) - 1)] == words.hashes)
     for notice in known:
         hits = rare[np.isin(words.hashes[rare], notice.prefix)]
-        line = np.searchsorted(first, hits, "right") - 1
-        step = (hits - first[line]) // (BLOCK // 2)
-        for of, part in sorted({(a, max(0, b)) for x, y in zip(line.tolist(), step.tolist(), strict=True) for a, b in ((x, y), (x, y - 1))}):
-            start = int(first[of]) + part * (BLOCK // 2)
-            block = np.unique(words.hashes[start : min(start + BLOCK, int(ends[of]))])
-            if len(block) < notice.needed:
-                continue
-            found = np.isin(notice.words, block)
-            if len(found) - int(found.argmax()) >= notice.needed <= found.sum():
-                yield int(words.row[start]), notice.label, float(found.mean())
+        if not len(hits):
+            continue
+        reached = np.bincount(np.maximum(hits - BLOCK + 1, 0), minlength=size + 1)
+        reached -= np.bincount(np.minimum(hits + BLOCK, size), minlength=size + 1)
+        near = np.flatnonzero(np.cumsum(reached))
+        at = near[np.isin(words.hashes[near], notice.words)]
+        at = at[np.argsort(words.hashes[at], kind="stable")]
+        # The first block with this word that has no earlier one of the same word.
+        since = np.maximum(at - BLOCK + 1, np.searchsorted(words.row, words.row[at]))
+        again = words.hashes[at[1:]] == words.hashes[at[:-1]]
+        since[1:] = np.maximum(since[1:], np.where(again, at[:-1] + 1, 0))
+        found = np.cumsum(np.bincount(since, minlength=size + 1) - np.bincount(at + 1, minlength=size + 1))
+        full = np.flatnonzero(found >= notice.needed)
+        if len(full):
+            rows, first = np.unique(words.row[full], return_index=True)
+            for row, most in zip(rows.tolist(), np.maximum.reduceat(found[full], first).tolist(), strict=True):
+                yield row, notice.label, most / len(notice.words)
 
 
 def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -113,6 +113,19 @@ def test_license_phrases_and_notices(spark):
     assert found[2].n_words == 8 and found[5].n_words == 0 and found[7].score == 0
 
 
+def test_wrapped_notices_at_any_place(spark):
+    # Made-up files with the usual headers, wrapped as in source code.
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n"
+    rows = [(i, "filler " * i + (gpl, bsd)[i % 2] + "filler " * 70) for i in range(140)]
+    # Two halves of a notice in different texts, or too far apart, are none.
+    rows += [(200, gpl[:70]), (201, gpl[70:]), (202, gpl[:70] + "filler " * 64 + gpl[70:])]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert [found[i].labels for i in range(140)] == ["gpl", "bsd"] * 70
+    assert all(found[i].score == 1 for i in range(140))
+    assert [found[i].labels for i in (200, 201, 202)] == ["", "", ""]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
