@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import heapq
 import json
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,34 +17,36 @@ from pyspark.sql import functions as F
 PART_ROWS = 10_000
 
 
-def shares(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """Whole slots of a cycle for each source, at least one, nearest to its weight by largest remainder."""
-    total = sum(weights.values())
-    spare = slots - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    given = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: slots - sum(given.values())]:
-        given[s] += 1
-    return given
+def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, array]:
+    """The slot of every block, for sources with so many blocks each.
 
+    Block j of a source with the share w of all weights may start at slot floor(j / w) and
+    must be done by slot ceil((j + 1) / w). Every slot takes the released block whose
+    deadline is earliest. So at any slot, each source has had its exact share, less than one
+    block more or less, until it runs out. Whole numbers keep that true for any length.
 
-def cycle(given: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks within one cycle.
-
-    Block j of a source with n of N slots may start at slot floor(j * N / n) and must be
-    done by slot ceil((j + 1) * N / n). Every slot takes the released block whose deadline
-    is earliest. So at any slot, each source has had its exact share, less than one block
-    more or less.
+    A source has one block waiting at a time, so the work grows with the number of blocks only.
     """
-    slots = sum(given.values())
-    coming = sorted((j * slots // n, -(-(j + 1) * slots // n), s) for s, n in given.items() for j in range(n))
-    taken: dict[str, list[int]] = {s: [] for s in given}
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    total = sum(exact.values())
+    turns = {s: (total / w).as_integer_ratio() for s, w in exact.items()}
+    taken = {s: array("q") for s in blocks}
+    coming = [(0, s) for s in sorted(blocks) if blocks[s]]
     ready: list[tuple[int, str]] = []
-    for slot in range(slots):
+    slot = 0
+    while coming or ready:
+        if not ready:
+            slot = max(slot, coming[0][0])
         while coming and coming[0][0] <= slot:
-            _, deadline, source = coming.pop(0)
-            heapq.heappush(ready, (deadline, source))
-        taken[heapq.heappop(ready)[1]].append(slot)
+            source = heapq.heappop(coming)[1]
+            long, over = turns[source]
+            heapq.heappush(ready, (-(-(len(taken[source]) + 1) * long // over), source))
+        source = heapq.heappop(ready)[1]
+        taken[source].append(slot)
+        slot += 1
+        if len(taken[source]) < blocks[source]:
+            long, over = turns[source]
+            heapq.heappush(coming, (len(taken[source]) * long // over, source))
     return taken
 
 
@@ -75,9 +81,18 @@ def mix(
         weights = {s: max(1, r.chars) ** temperature for s, r in sizes.items()}
     else:
         weights = {s: weights.get(s, min(weights.values())) for s in sizes}
-    slots = max(1_000, 10 * len(sizes))
-    taken = cycle(shares(weights, slots)) if sizes else {}
-    turns = F.from_json(F.lit(json.dumps(taken)), "map<string, array<int>>")[F.col("source")]
+    # A source's last document begins at its number of characters at most.
+    taken = schedule(weights, {s: r.chars // block_chars + 1 for s, r in sizes.items()})
+    names = sorted(taken)
+    counts = [len(taken[s]) for s in names]
+    slots = docs.sparkSession.createDataFrame(
+        pa.table({
+            "of": pa.array(np.repeat(np.arange(len(names)), counts), pa.int64()),
+            "block": pa.array(np.concatenate([np.arange(0), *map(np.arange, counts)]), pa.int64()),
+            "slot": pa.array(np.concatenate([np.arange(0), *(np.frombuffer(taken[s], np.int64) for s in names)]), pa.int64()),
+        })
+    )
+    number = F.from_json(F.lit(json.dumps({s: i for i, s in enumerate(names)})), "map<string, long>")[F.col("source")]
     parts = F.from_json(F.lit(json.dumps({s: -(-r.n // PART_ROWS) for s, r in sizes.items()})), "map<string, long>")
 
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts[F.col("source")]))
@@ -89,12 +104,5 @@ def mix(
     within = within.rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumn("place", F.coalesce(F.sum("chars").over(within), F.lit(0))).join(starts, ["source", "part"])
     placed = placed.withColumn("place", F.col("place") + F.col("start"))
-    placed = placed.withColumn("block", F.floor(F.col("place") / block_chars))
-    turn = F.pmod("block", F.size(turns)).cast("int")
-    return placed.select(
-        "doc_id",
-        "source",
-        "block",
-        (F.floor(F.col("block") / F.size(turns)) * slots + F.get(turns, turn)).alias("slot"),
-        "place",
-    )
+    placed = placed.withColumn("block", F.floor(F.col("place") / block_chars)).withColumn("of", number)
+    return placed.join(slots, ["of", "block"]).select("doc_id", "source", "block", "slot", "place")

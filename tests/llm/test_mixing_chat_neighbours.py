@@ -10,17 +10,30 @@ from revledger.llm import chat, mixing, neighbours
 from revledger.llm.tables import read
 
 
-def test_schedule_keeps_every_source_within_one_block():
+def test_schedule_keeps_every_source_within_one_block_of_its_weight():
     dice = random.Random(1)
-    for _ in range(30):
-        weights = {str(i): dice.random() ** 3 + 1e-4 for i in range(dice.randint(1, 12))}
-        given = mixing.shares(weights, 200)
-        taken = mixing.cycle(given)
-        assert sorted(s for slots in taken.values() for s in slots) == list(range(200))
-        for source, n in given.items():
-            done = np.cumsum(np.isin(np.arange(200), taken[source]))
-            assert len(taken[source]) == n >= 1
-            assert (np.abs(done - np.arange(1, 201) * n / 200) < 1).all()
+    several = [{str(i): dice.random() ** 3 + 1e-4 for i in range(dice.randint(1, 12))} for _ in range(30)]
+    for weights in [{"half": 19.0} | {str(i): 1.0 for i in range(19)}, *several]:
+        total, length = sum(weights.values()), 20_000
+        taken = mixing.schedule(weights, {s: int(w / total * length) + 2 for s, w in weights.items()})
+        every = np.sort(np.concatenate([np.asarray(slots) for slots in taken.values()]))
+        assert every[:length].tolist() == list(range(length)) and len(np.unique(every)) == len(every)
+        for source, weight in weights.items():
+            done = np.cumsum(np.isin(np.arange(length), taken[source]))
+            assert (np.abs(done - np.arange(1, length + 1) * weight / total) < 1 + 1e-6).all()
+
+
+def test_sources_keep_their_weight_after_others_have_run_out():
+    taken = mixing.schedule({"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 10, "b": 3_000, "c": 0})
+    assert len(taken["a"]) == 10 and len(taken["c"]) == 0
+    assert all(j / 0.3 - 1 < slot < (j + 1) / 0.3 for j, slot in enumerate(taken["b"]))
+
+
+def test_mixed_sources_keep_their_weights_over_many_blocks(spark):
+    docs = spark.range(12_000).selectExpr("id as doc_id", "repeat('x', 10) as text", "if(id % 2 = 0, 'half', string(id % 38)) as source")
+    weights = {"half": 19.0} | {str(i): 1.0 for i in range(1, 38, 2)}
+    own = sorted(r.slot for r in mixing.mix(docs, weights, block_chars=10).where("source = 'half'").collect())
+    assert len(own) == 6_000 and all(abs(slot - 2 * j) < 2 for j, slot in enumerate(own))
 
 
 def test_mixed_documents_are_whole_and_in_schedule(odd_docs):
