@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revledger.llm import exact_duplicates as exact
@@ -26,24 +26,57 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(fits)
 
 
+def with_free_ids(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The documents, those without a ``doc_id`` under free ones, and the column that has the old values again.
+
+    The free ids follow the greatest, so that documents with an id of their own come first.
+    They come before the least if there is no room. They are stored, because reading the
+    documents again could number them differently.
+    """
+    own = F.col("doc_id").cast("long")
+    least, greatest, missing = docs.agg(F.min(own), F.max(own), F.count_if(own.isNull())).first()
+    if not missing:
+        return docs, F.col("doc_id")
+    # The upper bits number the task, the lower 33 its rows.
+    lacking = stored(docs.where(own.isNull()).withColumn("doc_id", F.monotonically_increasing_id()), "without-id")
+    task, row = F.shiftright("doc_id", 33), F.col("doc_id").bitwiseAND(F.lit((1 << 33) - 1))
+    tasks, rows = lacking.agg(F.max(task) + 1, F.max(row) + 1).first()
+    first = 0 if greatest is None else greatest + 1
+    if first + tasks * rows >= 1 << 63:
+        first = least - tasks * rows
+    if first < -(1 << 63):
+        raise ValueError("doc_id leaves no numbers free for the documents without one")
+    numbered = lacking.withColumn("doc_id", F.lit(first).cast("long") + task * rows + row)
+    free = F.col("doc_id").between(first, first + tasks * rows - 1)
+    return docs.where(own.isNotNull()).unionByName(numbered), F.when(~free, F.col("doc_id")).cast(docs.schema["doc_id"].dataType)
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts.
 
-    Rows repeated with the same ``doc_id`` and text count as one document. Rows without a
-    ``doc_id`` can't be told apart and stay.
+    Rows repeated with the same ``doc_id`` and text count as one document. Each row without
+    a ``doc_id`` is a document of its own.
     """
-    found = exact.exact_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+    columns = docs.columns
+    docs, doc_id = with_free_ids(docs)
+    found = exact.exact_duplicates(docs).groupBy("doc_id")
     found = stored(found.agg(F.count("*").alias("rows"), F.count_if("kept").alias("kept")), "exact")
     once = docs.join(found.where("kept = 0 or rows > 1").hint("shuffle_hash"), "doc_id", "left_anti")
     repeated = docs.join(found.where("kept > 0 and rows > 1").hint("shuffle_hash"), "doc_id", "left_semi")
-    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    kept = once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    return kept.withColumn("doc_id", doc_id).select(columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate component."""
+    """Keep the document with the smallest ``doc_id`` of each near-duplicate component.
+
+    Each row without a ``doc_id`` is a document of its own, and comes after the others.
+    """
+    columns = docs.columns
+    docs, doc_id = with_free_ids(docs)
     found = near_duplicates.near_duplicates(docs, shingle=4, distance=4)
     dropped = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "near")
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").withColumn("doc_id", doc_id).select(columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

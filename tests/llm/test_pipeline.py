@@ -4,6 +4,7 @@ import random
 
 import corpus_pipeline
 import numpy as np
+import pytest
 
 SCHEMA = "doc_id long, source string, lang string, text string, at string, slot long, kept boolean, component_id long"
 
@@ -52,6 +53,22 @@ def test_each_stage_keeps_clean_documents_whole(spark):
         assert [p.start for p in own] == np.cumsum([0, *(len(p.ids) // 4 for p in own[:-1])]).tolist()
 
 
+@pytest.mark.parametrize("top", [7, (1 << 63) - 1])
+def test_copies_without_an_id_are_dropped(spark, top):
+    one, two, three = (made_up(seed, "etaoinshr") for seed in (1, 2, 3))
+    near = [*two[:1000], "changed", *two[1001:]]
+    texts = [(top, one), (None, one), (None, two), (None, two), (None, near), (None, three)]
+    docs = spark.createDataFrame([(i, None, "en", " ".join(t), "mine", 7, False, 0) for i, t in texts], SCHEMA)
+    exact = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
+    assert exact.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
+    found = [(r.doc_id is None, r.text) for r in exact.collect()]
+    assert sorted(text for _, text in found) == sorted(" ".join(t) for t in (one, two, near, three))
+    assert sum(missing for missing, _ in found) == (3 if top == 7 else 4)
+    left = corpus_pipeline.drop_near_duplicates(spark, exact, "").collect()
+    assert len(left) == 3 and {" ".join(one), " ".join(three)} < {r.text for r in left}
+    assert all(r.doc_id in (None, top) and r["at"] == "mine" for r in left)
+
+
 def test_stages_of_no_documents(spark):
     docs = documents(spark).where("false")
     for name, stage in corpus_pipeline.STAGES:
