@@ -85,9 +85,10 @@ def double_counted_revenue(files: DataFrame, treasuries: DataFrame, rule_book: D
     are repeats. Files are compared by digest, so no file body is shuffled.
     """
     taken = taken_files(files, treasuries).select("file_id", "file_name", "modified", F.length("content").alias("size"), F.sha2("content", 256).alias("digest"))
-    copies = taken.groupBy("file_name", "size", "digest").agg(F.array_sort(F.collect_list(F.struct("modified", "file_id"))).alias("files"))
-    repeats = copies.filter(F.size("files") > 1).select(F.explode(F.slice("files", 2, F.size("files") - 1)).alias("f"))
-    repeats = repeats.select("f.file_id", F.lit(True).alias("repeated"))
+    same = ["file_name", "size", "digest"]
+    originals = taken.groupBy(*same).agg(F.min(F.struct("modified", "file_id")).alias("original"))
+    repeats = taken.join(originals, same).filter(F.col("file_id") != F.col("original.file_id"))
+    repeats = repeats.select("file_id", F.lit(True).alias("repeated"))
     postings = ingest.statement_postings(files, treasuries).join(repeats, "file_id", "left")
     matched = join_terms(postings, flatten_rules(rule_book))
     amount = F.col("amount").cast(WHOLE)

@@ -76,6 +76,11 @@ def test_double_counted_revenue_is_what_the_originals_lack(spark, odd):
     assert {k for k in every if every[k] != once.get(k, 0)} <= got.keys()
 
 
+def test_double_counted_revenue_gathers_no_files_in_one_row(spark, odd):
+    plan = jobs.double_counted_revenue(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(" in plan and "collect_list" not in plan
+
+
 def test_monthly_report_against_python(spark, sf001):
     spec = ReportSpec.load(spark, sf001)
     daily = rp.report_kopecks(read_table(spark, sf001, "ledger_postings"), spec).filter("position <= 3").collect()
