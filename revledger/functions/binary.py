@@ -6,6 +6,8 @@ All offsets are 0-based byte offsets, as in file-format descriptions; Spark's
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ def byte_slice(data: Column, offset, width) -> Column:
     return data.substr(_pos(offset), w)
 
 
+def held(build: Callable[[Column], Column], **values: Column) -> Column:
+    """``build(s)``, where the struct ``s`` has the values, each worked out once.
+
+    A lambda that names a binary column of the row copies its bytes for every element, which
+    takes time that grows with the square of a file's size. A variable of an outer lambda doesn't.
+    """
+    return F.transform(F.array(F.struct(*[v.alias(k) for k, v in values.items()])), build)[0]
+
+
 def byte_at(data: Column, offset) -> Column:
     """The unsigned value of one byte, null beyond the end."""
     one = byte_slice(data, offset, 1)

@@ -35,12 +35,13 @@ def contribution_total(archives: DataFrame, treasuries: DataFrame) -> DataFrame:
     """Per date with a kept member: record count and amount (null amounts add nothing).
 
     Each member's records are counted and summed inside its row, so a date
-    whose kept members hold no records still has its row (0 records).
+    whose kept members hold no records still has its row (0 records). A total
+    that no long holds is null, and stops no other date.
     """
     kept = kept_members(archive_entries(archives), treasuries)
     m = kept.select("report_date", member_records(F.col("data")).alias("m"))
     return m.groupBy("report_date").agg(
-        F.sum("m.records").cast("bigint").alias("records"), F.sum("m.amount").cast("bigint").alias("amount")
+        F.sum("m.records").cast("bigint").alias("records"), F.sum("m.amount").try_cast("bigint").alias("amount")
     )
 
 
@@ -49,7 +50,7 @@ def contribution_by_treasury(archives: DataFrame, treasuries: DataFrame) -> Data
     kept = kept_members(archive_entries(archives), treasuries)
     r = kept.select("report_date", "treasury", "district", member_records(F.col("data")).alias("m")).filter("m.records > 0")
     return r.groupBy("report_date", "treasury", "district").agg(
-        F.sum("m.records").alias("records"), F.sum(F.col("m.amount").cast("decimal(20,0)")).cast(WHOLE).alias("amount")
+        F.sum("m.records").alias("records"), F.sum("m.amount").cast(WHOLE).alias("amount")
     )
 
 
@@ -68,7 +69,7 @@ def daily_totals(entries: DataFrame, treasuries: DataFrame) -> DataFrame:
     )
     return g.select(
         "report_date",
-        F.when(F.col("any_readable") == 1, F.coalesce(F.col("amount"), F.lit(0))).cast("bigint").alias("amount"),
+        F.when(F.col("any_readable") == 1, F.coalesce(F.col("amount"), F.lit(0))).try_cast("bigint").alias("amount"),
     )
 
 
@@ -76,7 +77,7 @@ def contribution_totals(archives: DataFrame, treasuries: DataFrame) -> DataFrame
     """One row per archive date: the day's contribution total.
 
     0 when a readable archive has no counted member or they sum to zero; null
-    when no archive of the date is a readable ZIP.
+    when no archive of the date is a readable ZIP, or when the total fits no long.
     """
     return daily_totals(archive_entries(archives), treasuries)
 

@@ -23,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.binary import field_text, le_uint, parse_signed
+from ..functions.binary import field_text, held, le_uint, parse_signed
 from ..functions.codes import folder_date
 from ..session import ship_with_tasks
 
 AMOUNT_BASE = 226 + 63
 AMOUNT_WIDTH = 16
+#: Amounts of 16 digits, for any number of records that a header can announce.
+MONEY = "decimal(27,0)"
 
 MEMBER_SCHEMA = "archive_id bigint, report_date date, readable boolean, member_name string, data binary"
 
@@ -139,25 +141,37 @@ def contribution_records(members: DataFrame) -> DataFrame:
     count, rec_len = _record_window(F.col("data"))
     m = members.select("archive_id", "member_name", "data", count.alias("n"), rec_len.alias("rec_len")).filter("n > 0")
     m = m.withColumn("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(RECORD_BLOCK).cast("bigint"))))
-    m = m.withColumn("k", F.explode(F.sequence("first", F.least(F.col("first") + RECORD_BLOCK, F.col("n")) - 1)))
-    amount = _amount(F.col("data"), F.col("k"), F.col("rec_len"))
-    return m.select("archive_id", "member_name", F.col("k").cast("int").alias("record_no"), amount.alias("amount"))
+    numbers = F.sequence("first", F.least(F.col("first") + RECORD_BLOCK, F.col("n")) - 1)
+
+    def record(m, k):
+        return F.struct(k.cast("int").alias("record_no"), _amount(m["data"], k, m["rec_len"]).alias("amount"))
+
+    # Amounts are cut before the explode, so no record's row carries its member's bytes.
+    block = held(lambda m: F.transform(m["numbers"], lambda k: record(m, k)), data=F.col("data"), rec_len=F.col("rec_len"), numbers=numbers)
+    return m.select("archive_id", "member_name", F.inline(block))
 
 
 def member_records(data) -> "F.Column":
     """``struct(records, amount)`` of one member: its record count and the sum of its non-null amounts.
 
-    ``amount`` is null when no record has an amount. Computed inside the row, without
+    ``amount`` is a decimal, since a damaged header can announce more money than a long
+    holds, and null when no record has an amount. Computed inside the row, without
     exploding records. With record length 0 every record reads the same field, so the
     sum is the count times that amount and no array is built.
     """
     count, rec_len = _record_window(data)
+    count = F.greatest(count, F.lit(0)).cast("bigint")
+    return held(lambda m: _summed(m["data"], m["count"], m["rec_len"]), data=data, count=count, rec_len=rec_len)
+
+
+def _summed(data, count, rec_len):
     last = F.when(rec_len > 0, F.greatest(count - 1, F.lit(0))).otherwise(F.lit(0)).cast("bigint")
     amounts = F.transform(F.sequence(F.lit(0).cast("bigint"), last), lambda k: _amount(data, k, rec_len))
     present = F.filter(amounts, lambda x: x.isNotNull())
-    summed = F.when(F.size(present) > 0, F.aggregate(present, F.lit(0).cast("bigint"), lambda acc, x: acc + x))
-    amount = F.when(count > 0, F.when(rec_len == 0, count * summed).otherwise(summed))
-    return F.struct(F.greatest(count, F.lit(0).cast("bigint")).alias("records"), amount.alias("amount"))
+    summed = F.aggregate(present, F.lit(0).cast(MONEY), lambda acc, x: (acc + x).cast(MONEY))
+    times = F.when(rec_len == 0, count).otherwise(F.lit(1)).cast("decimal(10,0)")
+    amount = F.when((count > 0) & (F.size(present) > 0), (summed * times).cast(MONEY))
+    return F.struct(count.alias("records"), amount.alias("amount"))
 
 
 def member_flags(d) -> "F.Column":

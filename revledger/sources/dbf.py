@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.binary import byte_at, byte_slice, field_text, latin1, le_uint, parse_signed
+from ..functions.binary import byte_at, byte_slice, field_text, held, latin1, le_uint, parse_signed
 
 HEADER_BYTES = 12
+AMOUNT_AT, AMOUNT_WIDTH = 24, 17
 
 
 def header_columns(content: Column) -> list[Column]:
@@ -51,7 +52,13 @@ def with_header(files: DataFrame) -> DataFrame:
 def record_slices(content: Column, header_length: Column, record_length: Column, count: Column) -> Column:
     """The bytes of a file's first ``count`` records, as an array."""
     numbers = F.when(count > 0, F.sequence(F.lit(0).cast("bigint"), count - 1)).otherwise(F.array().cast("array<bigint>"))
-    return F.transform(numbers, lambda i: content.substr(header_length + i * record_length + 1, record_length))
+    return held(
+        lambda f: F.transform(f["numbers"], lambda i: f["data"].substr(f["skip"] + i * f["size"] + 1, f["size"])),
+        data=content,
+        skip=header_length,
+        size=record_length,
+        numbers=numbers,
+    )
 
 
 def dbf_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -78,7 +85,8 @@ def dbf_fields(files: DataFrame) -> DataFrame:
     c = F.col("content")
     limit = F.least(F.col("header_length"), F.length(c))
     slots = F.greatest(F.floor((limit - 32) / 32), F.lit(0)).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), F.greatest(slots - 1, F.lit(0))), lambda k: c.substr(33 + k * 32, F.lit(32)))
+    numbers = F.sequence(F.lit(0), F.greatest(slots - 1, F.lit(0)))
+    blocks = held(lambda f: F.transform(f["numbers"], lambda k: f["data"].substr(33 + k * 32, F.lit(32))), data=c, numbers=numbers)
     blocks = F.when(slots > 0, blocks).otherwise(F.array().cast("array<binary>"))
     x = h.select("file_id", blocks.alias("blocks"))
     bl = F.col("blocks")
@@ -98,7 +106,7 @@ def dbf_fields(files: DataFrame) -> DataFrame:
 
 def posting_fields(record: Column) -> list[Column]:
     """Typed posting fields of one statement record; code fields stay untrimmed."""
-    amount_text = field_text(record, 24, 17)
+    amount_text = field_text(record, AMOUNT_AT, AMOUNT_WIDTH)
     return [
         field_text(record, 12, 1).alias("section"),
         field_text(record, 16, 4).alias("chapter"),
@@ -119,16 +127,14 @@ def ingested_amounts(content: Column) -> Column:
     """The amounts of a file's complete records that parse, as an array within the file's row."""
     count, header_length, record_length = header_or_zeros(content)
     n = complete_records(F.length(content), header_length, record_length, count)
-    amounts = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.greatest(n - 1, F.lit(0).cast("bigint"))),
-        lambda i: posting_fields(content.substr((header_length + i * record_length + 1).cast("int"), record_length.cast("int")))[4],
-    )
-    return F.when(n > 0, F.filter(amounts, lambda x: x.isNotNull())).otherwise(F.array().cast("array<bigint>"))
+    records = record_slices(content, header_length.cast("int"), record_length.cast("int"), n)
+    amounts = F.transform(records, lambda record: parse_signed(field_text(record, AMOUNT_AT, AMOUNT_WIDTH)))
+    return F.filter(amounts, lambda x: x.isNotNull())
 
 
 def amount_problem(record: Column) -> Column:
     """'blank_amount', 'bad_amount' or null for a record's amount field."""
-    t = F.trim(field_text(record, 24, 17))
+    t = F.trim(field_text(record, AMOUNT_AT, AMOUNT_WIDTH))
     return F.when(t == "", F.lit("blank_amount")).when(parse_signed(t).isNull(), F.lit("bad_amount"))
 
 

@@ -97,3 +97,21 @@ def test_records_are_numbered_across_blocks(spark, monkeypatch):
     archives = archives_of(spark, fx.zip_bytes({"a": fx.member([str(k) for k in range(8)])}))
     got = contribution_records(zip_members(archives)).collect()
     assert sorted((r.record_no, r.amount) for r in got) == [(k, k) for k in range(8)]
+
+
+def test_more_money_than_a_long_holds_stops_no_other_date(spark):
+    # Made-up damage: four billion records that all read the amount 5,000,000,000.
+    damaged = fx.member(["5000000000"], count=4_294_967_295)
+    damaged = damaged[:10] + b"\0\0" + damaged[12:]
+    rows = [
+        fx.file_row(1, "/in/year=2015/day=0513/batch=000/ev.83", fx.zip_bytes({"ev05130.022": damaged})),
+        fx.file_row(2, "/in/year=2015/day=0514/batch=000/ev.83", fx.zip_bytes({"ev05140.022": fx.member(["7", "-2"])})),
+    ]
+    archives = spark.createDataFrame(rows, fx.ARCHIVE_SCHEMA)
+    treasuries = spark.createDataFrame([("022", 83)], "treasury string, district int")
+    first, second = dt.date(2015, 5, 13), dt.date(2015, 5, 14)
+    assert {r.report_date: r.amount for r in contribution_totals(archives, treasuries).collect()} == {first: None, second: 5}
+    assert {r.report_date: r.amount for r in contribution_total(archives, treasuries).collect()} == {first: None, second: 5}
+    by_treasury = {r.report_date: r.amount for r in contribution_by_treasury(archives, treasuries).collect()}
+    assert by_treasury == {first: 4_294_967_295 * 5_000_000_000, second: 5}
+    assert contribution_archive_validation(archives, treasuries).count() == 0
