@@ -2,6 +2,7 @@
 
 import collections
 import random
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,21 +13,23 @@ from revledger.llm.tables import read
 
 def test_schedule_keeps_every_source_within_one_block_of_its_weight():
     dice = random.Random(1)
-    several = [{str(i): dice.random() ** 3 + 1e-4 for i in range(dice.randint(1, 12))} for _ in range(30)]
-    for weights in [{"half": 19.0} | {str(i): 1.0 for i in range(19)}, *several]:
-        total, length = sum(weights.values()), 20_000
-        taken = mixing.schedule(weights, {s: int(w / total * length) + 2 for s, w in weights.items()})
-        every = np.sort(np.concatenate([np.asarray(slots) for slots in taken.values()]))
-        assert every[:length].tolist() == list(range(length)) and len(np.unique(every)) == len(every)
-        for source, weight in weights.items():
-            done = np.cumsum(np.isin(np.arange(length), taken[source]))
-            assert (np.abs(done - np.arange(1, length + 1) * weight / total) < 1 + 1e-6).all()
-
-
-def test_sources_keep_their_weight_after_others_have_run_out():
-    taken = mixing.schedule({"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 10, "b": 3_000, "c": 0})
-    assert len(taken["a"]) == 10 and len(taken["c"]) == 0
-    assert all(j / 0.3 - 1 < slot < (j + 1) / 0.3 for j, slot in enumerate(taken["b"]))
+    several = [{str(i): dice.randint(1, 400) / 1000 for i in range(dice.randint(1, 12))} for _ in range(30)]
+    for weights in [{"half": 19.0} | {str(i): 1.0 for i in range(19)}, {"a": 1 / 3, "b": "0.5", "c": 2}, *several]:
+        exact = {s: Fraction(w).limit_denominator(1000) for s, w in weights.items()}
+        whole, total = mixing.whole_weights(weights), sum(exact.values())
+        assert all(whole[s] * total == sum(whole.values()) * exact[s] for s in weights)
+        taken, period = mixing.schedule(whole), sum(whole.values())
+        assert sorted(slot for slots in taken.values() for slot in slots) == list(range(period))
+        for source, slots in taken.items():
+            done, share = np.cumsum(np.isin(np.arange(3 * period) % period, slots)), float(exact[source] / total)
+            assert (np.abs(done - np.arange(1, 3 * period + 1) * share) < 1 + 1e-6).all()
+
+
+def test_weights_of_very_many_parts_are_rounded():
+    weights = {"a": 123_456_789_011, "b": 987_654_321, "c": 1}
+    whole = mixing.whole_weights(weights)
+    assert whole["c"] >= 1 and sum(whole.values()) <= mixing.PERIOD + 3
+    assert abs(whole["b"] / sum(whole.values()) - weights["b"] / sum(weights.values())) < 2 / mixing.PERIOD
 
 
 def test_mixed_sources_keep_their_weights_over_many_blocks(spark):
