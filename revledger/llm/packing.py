@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where a text has no such place, no token reaches over the end of a word that a space follows.
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
+#: Long runs of what Unicode calls white space. Searching them with SPLIT takes a deeper stack than there is.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 SENTENCE_ENDS = tuple(b".!?\n"[i : i + 1] for i in range(4))
 END = b"\0\0\0\0"
 #: Encoded words that a Python worker keeps from task to task; then it starts afresh.
@@ -57,14 +59,26 @@ class Encoder(dict):
         super().__init__()
         self.special = dict(special)
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens=self.special)
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=dict(ranks), special_tokens={})
         size = max([*ranks.values(), *special.values()]) + 1
         self.ends_sentence, self.starts_word = np.zeros(size, bool), np.zeros(size, bool)
         self.ends_sentence[[i for token, i in ranks.items() if token.endswith(SENTENCE_ENDS)]] = True
         self.starts_word[[i for token, i in ranks.items() if token[:1].isspace()]] = True
 
     def ids(self, text: str) -> bytes:
-        """The ids of any text."""
-        ids = array("I", self.encoding.encode(text, allowed_special="all"))
+        """The ids of any text.
+
+        A long run of blanks is one part of the text for itself. Its last blank belongs to
+        what follows, unless that is a special token or nothing.
+        """
+        ids, at = array("I"), 0
+        for run in LONG_BLANKS.finditer(text):
+            alone = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
+            end = run.end() - (not alone)
+            ids.extend(self.encoding.encode(text[at : run.start()], allowed_special="all"))
+            ids.extend(self.blanks.encode(text[run.start() : end]))
+            at = end
+        ids.extend(self.encoding.encode(text[at:], allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()

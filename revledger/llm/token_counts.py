@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from revledger.llm.words import CODES, RATIO, UNBROKEN, row_slices, split
 
 INVERSE = pow(RATIO, -1, 1 << 64)
+#: Longer words are segmented one by one, since a trie would take a level for each of their bytes.
+LONG = 40
+#: Bytes of long words for which pieces are looked up together.
+PART = 1 << 18
 
 
 def zipf_scores(ranks: Mapping[bytes, int]) -> dict[bytes, float]:
@@ -59,6 +63,11 @@ def segment(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.
     piece is shortest counts.
     """
     size = np.fromiter(map(len, words), np.int64, len(words))
+    if size.max(initial=0) > LONG:
+        counts, logs = np.zeros(len(words), np.int64), np.zeros(len(words))
+        for way, chosen in ((segment, size <= LONG), (segment_long, size > LONG)):
+            counts[chosen], logs[chosen] = way([words[i] for i in np.flatnonzero(chosen)], vocabulary)
+        return counts, logs
     begin = np.cumsum(size) - size
     data = np.frombuffer(b"".join(words), np.uint8)
     depth = int(size.max(initial=0))
@@ -95,6 +104,52 @@ def segment(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.
     return counts, logs
 
 
+def segment_long(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``segment`` in time and memory that don't depend on how long a word is.
+
+    The words follow each other with a byte between them. Pieces are found for many places at
+    once, and then the best score of each place follows from those before it.
+    """
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(size + 1) - 1
+    starts = ends - size
+    data = np.frombuffer(b"\0".join(words), np.uint8)
+    reach = vocabulary.lengths[-1]
+    up, down = powers(RATIO, PART + reach), powers(INVERSE, PART + reach)
+    logs: list[float] = []
+    counts: list[int] = []
+    found_logs, found_counts = np.zeros(len(words)), np.zeros(len(words), np.int64)
+    for first in range(0, len(data) + 1, PART):
+        last, begin = min(first + PART, len(data) + 1), max(0, first - reach)
+        part = data[begin : last - 1]
+        between = np.zeros(len(part) + 1, np.int64)
+        gaps = ends[np.searchsorted(ends, begin) : np.searchsorted(ends, last - 1)]
+        between[gaps - begin + 1] = 1
+        between = np.cumsum(between)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(CODES[part] * up[: len(part)], dtype=np.uint64)))
+        pieces = []
+        for length in vocabulary.lengths:
+            if length > len(part):
+                break
+            at, score = vocabulary.find((sums[length:] - sums[:-length]) * down[: len(part) - length + 1])
+            whole = (at + length + begin >= first) & (between[at] == between[at + length])
+            pieces.append((at[whole] + length, np.full(int(whole.sum()), length), score[whole]))
+        end, length, score = map(np.concatenate, zip(*pieces, strict=True)) if pieces else (np.zeros(0, np.int64),) * 3
+        order = np.lexsort((length, end))
+        logs = logs[len(logs) - (first - begin) :] + [-np.inf] * (last - first)
+        counts = counts[len(counts) - (first - begin) :] + [0] * (last - first)
+        for start in starts[np.searchsorted(starts, first) : np.searchsorted(starts, last)].tolist():
+            logs[start - begin] = 0.0
+        for e, n, s in zip(end[order].tolist(), length[order].tolist(), score[order].tolist(), strict=True):
+            value = s + logs[e - n]
+            if value > logs[e]:
+                logs[e], counts[e] = value, counts[e - n] + 1
+        done = slice(np.searchsorted(ends, first), np.searchsorted(ends, last))
+        found_logs[done] = [logs[e] for e in (ends[done] - begin).tolist()]
+        found_counts[done] = [counts[e] for e in (ends[done] - begin).tolist()]
+    return found_counts, found_logs
+
+
 def count_tokens(docs: DataFrame, scores: Mapping[bytes, float]) -> DataFrame:
     """``doc_id, n_words, n_tokens, log_prob`` for every row of ``docs``, over the whole text.
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 
 #: Rows are handled in slices of about so many bytes, which bounds the memory of a task.
 SLICE = 1 << 20
+#: Bytes that are split into words together. A text can be longer.
+PART = 1 << 22
 RATIO = 0x9E3779B97F4A7C17
 CODES = np.random.default_rng(7).integers(1 << 62, 1 << 63, 256, np.uint64)
 FOLD = np.arange(256, dtype=np.uint8)
@@ -48,16 +50,41 @@ def row_slices(column: pa.Array, fold: bool = True) -> Iterator[tuple[int, np.nd
 
 
 def split(data: np.ndarray, bounds: np.ndarray, kept: np.ndarray) -> Words:
-    """The runs of ``kept`` bytes within each row."""
+    """The runs of ``kept`` bytes within each row.
+
+    The bytes are read in parts, so beside the words themselves only one part is worked on. A
+    word that goes on in the next part is put together there.
+    """
+    sums, starts, ends = [], [], []
+    for first in range(0, len(data), PART):
+        inside = bounds[np.searchsorted(bounds, first) : np.searchsorted(bounds, min(first + PART, len(data)))] - first
+        found, start, end = _runs(data[first : first + PART], inside, kept)
+        start, end = start + first, end + first
+        if starts and len(start) and start[0] == first == ends[-1][-1] and 0 not in inside:
+            begun = int(ends[-1][-1] - starts[-1][-1])
+            found[:1] = sums[-1][-1:] + found[:1] * np.uint64(pow(RATIO, begun, 1 << 64))
+            start[0] = starts[-1][-1]
+            sums[-1], starts[-1], ends[-1] = sums[-1][:-1], starts[-1][:-1], ends[-1][:-1]
+        if len(start):
+            sums.append(found)
+            starts.append(start)
+            ends.append(end)
+    if not starts:
+        none = np.zeros(0, np.int64)
+        return Words(data, none.astype(np.uint64), none, none, none)
+    start = np.concatenate(starts)
+    return Words(data, mixed(np.concatenate(sums)), np.searchsorted(bounds, start, "right") - 1, start, np.concatenate(ends))
+
+
+def _runs(data: np.ndarray, edges: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The polynomial sum, the first byte and the end of every run of kept bytes; runs end at the edges too."""
     inside = kept[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    edges = bounds[:-1][bounds[:-1] < len(data)]
     begins[edges] = inside[edges]
     start = np.flatnonzero(begins)
     if not len(start):
-        none = np.zeros(0, np.int64)
-        return Words(data, none.astype(np.uint64), none, none, none)
+        return np.zeros(0, np.uint64), start, start
     total = np.concatenate(([0], np.cumsum(inside)))
     end = start + np.diff(np.append(total[start], total[-1]))
     place = np.arange(start[0], len(data)) - np.repeat(start, np.diff(np.append(start, len(data))))
@@ -65,7 +92,7 @@ def split(data: np.ndarray, bounds: np.ndarray, kept: np.ndarray) -> Words:
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
     terms = CODES[data[start[0] :]] * powers[np.minimum(place, len(powers) - 1)] * inside[start[0] :]
-    return Words(data, mixed(np.add.reduceat(terms, start - start[0])), np.searchsorted(bounds, start, "right") - 1, start, end)
+    return np.add.reduceat(terms, start - start[0]), start, end
 
 
 def mixed(numbers: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from revledger.llm import language, language_model, licenses, packing, token_counts
+from revledger.llm import language, language_model, licenses, packing, token_counts, words
 from revledger.llm.tables import read
 
 
@@ -95,6 +96,32 @@ def test_shared_prefixes_against_single_words(ranks):
         assert (alone[0][0], alone[1][0]) == (together[0][i], together[1][i])
 
 
+def test_long_words_against_the_trie(ranks, monkeypatch):
+    monkeypatch.setattr(token_counts, "PART", 700)
+    vocabulary = token_counts.Vocabulary(token_counts.zipf_scores(ranks))
+    dice = random.Random(5)
+    words = sorted({bytes(dice.choices(b"abthe in\0", k=dice.randint(1, 40))) for _ in range(1000)})
+    for a, b in zip(token_counts.segment(words, vocabulary), token_counts.segment_long(words, vocabulary), strict=True):
+        assert np.array_equal(a, b)
+    # A word of a million bytes beside ordinary ones.
+    monkeypatch.undo()
+    long = bytes(dice.choices(b"abcdefghijklmnop", k=1_000_000))
+    counts, logs = token_counts.segment([*words[:9], long], vocabulary)
+    assert counts[9] > 100_000 and np.isfinite(logs).all()
+    assert np.array_equal(counts[:9], token_counts.segment(words[:9], vocabulary)[0])
+
+
+@pytest.mark.parametrize("part", [1, 7, 500])
+def test_words_split_in_parts_are_the_same(monkeypatch, part):
+    dice = random.Random(part)
+    data = words.FOLD[np.frombuffer(bytes(dice.choices(b"aB \n", [9, 9, 1, 1], k=5000)), np.uint8)]
+    bounds = np.array([0, 0, 13, 13, 1400, 1401, 5000, 5000])
+    whole = words.split(data, bounds, words.UNBROKEN)
+    monkeypatch.setattr(words, "PART", part)
+    again = words.split(data, bounds, words.UNBROKEN)
+    assert all(np.array_equal(getattr(whole, name), getattr(again, name)) for name in ("hashes", "row", "start", "end"))
+
+
 def test_license_phrases_and_notices(spark):
     # Made-up texts around licence wording.
     rows = [
@@ -170,6 +197,19 @@ def test_ids_equal_the_tokenizers_own(ranks, special, tokenizer):
     # Made-up texts of characters that tokenizers split in different ways.
     parts = ["a", "B", " ", "  ", "\n", "\t", "\u3000", "\x85", "\x1f", "\u200b", "é", "1", "²", "'s", "!", "🙂", "\u0301", "中", "\r\n", "\xa0", *special]
     texts += ["".join(dice.choices(parts, k=dice.randint(1, 12))) for _ in range(5_000)]
+    check_ids(encoder, tokenizer, texts)
+
+
+def check_ids(encoder, tokenizer, texts):
     for text in texts:
         want = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.document(text), "<u4").tolist() == [*want, 0]
+
+
+def test_long_runs_of_blanks(ranks, special, tokenizer, monkeypatch):
+    encoder, dice = packing.Encoder(ranks, special), random.Random(9)
+    check_ids(encoder, tokenizer, [f"a{blank * 2_000_000}b" for blank in (" ", "\n", "\t")])
+    # Made-up texts in which runs of three blanks already count as long.
+    monkeypatch.setattr(packing, "LONG_BLANKS", re.compile(packing.LONG_BLANKS.pattern.replace("10000", "3")))
+    parts = ["a", " ", "   ", "\n\n", "\t", "\u3000", "\x85", "\x1f", "1", "!", *special]
+    check_ids(encoder, tokenizer, ["".join(dice.choices(parts, k=dice.randint(1, 12))) for _ in range(3_000)])
