@@ -128,12 +128,13 @@ def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
+def exact_duplicates(docs: DataFrame, number: str | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when they are the same after deleting blanks (``BLANKS``); null counts
     as empty. Of equal texts, the row with the most characters stays, then the smallest
     ``doc_id``; of rows repeated with both, exactly one. A null ``doc_id`` comes last.
+    ``number`` names a column of whole numbers that tells rows apart; the result then has it too.
 
     Every task first groups the digests of its own rows in an index, so a text repeated
     in a third of all rows reaches its final index once per task, not once per row.
@@ -144,7 +145,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
             F.sha2(F.translate(text, BLANKS, "").cast("binary"), 256).alias("text_sha256"),
             F.char_length(text).cast("long").alias("chars"),
             F.col("doc_id").cast("long"),
-            F.monotonically_increasing_id().alias("row"),
+            (F.col(number).cast("long") if number else F.monotonically_increasing_id()).alias("row"),
         ),
         "digests",
     )
@@ -157,6 +158,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.col("row").alias("keep_row"),
         F.col("copies").alias("group_size"),
     )
-    return digests.join(best, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"
-    )
+    kept = (F.col("row") == F.col("keep_row")).alias("kept")
+    told = [F.col("row").alias(number)] if number else []
+    return digests.join(best, "text_sha256").select("doc_id", "keep_id", "group_size", kept, "text_sha256", *told)

@@ -63,12 +63,37 @@ def test_copies_without_an_id_are_dropped(spark, top):
     assert exact.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
     found = [(r.doc_id is None, r.text) for r in exact.collect()]
     assert sorted(text for _, text in found) == sorted(" ".join(t) for t in (one, two, near, three))
-    assert sum(missing for missing, _ in found) == (3 if top == 7 else 4)
+    assert sum(missing for missing, _ in found) == 3
     left = corpus_pipeline.drop_near_duplicates(spark, exact, "").collect()
     assert len(left) == 3 and {" ".join(one), " ".join(three)} < {r.text for r in left}
     assert all(r.doc_id in (None, top) and r["at"] == "mine" for r in left)
 
 
+def test_rows_of_one_id_are_told_apart(spark):
+    one, two = made_up(1, "etaoinshr"), made_up(2, "etaoinshr")
+    near, a, b = " ".join([*one[:1000], "changed", *one[1001:]]), " ".join(one), " ".join(two)
+    docs = lambda texts: spark.createDataFrame([(i, None, "en", t, "mine", 7, False, 0) for i, t in texts], SCHEMA)
+    texts = lambda df: sorted(r.text for r in df.collect())
+    # Copies go although their id has other texts too, and unique texts stay although their id has copies.
+    left = corpus_pipeline.drop_exact_duplicates(spark, docs([(1, a), (5, a), (5, b), (5, b.replace(" ", "  "))]), "")
+    assert texts(left) == sorted([a, b.replace(" ", "  ")])
+    assert texts(corpus_pipeline.drop_near_duplicates(spark, docs([(1, a), (5, near), (5, b)]), "")) == sorted([a, b])
+
+
+def test_documents_without_an_id_are_mixed_like_others(spark):
+    ids = "if(id % 3 = 0, null, id % 50) as doc_id"
+    docs = spark.range(600).selectExpr(ids, "if(id % 2 = 0, 'a', 'b') as source", "'en' as lang", f"repeat('x', {mix_block()}) as text")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert len(mixed) == 600
+    seen = np.cumsum([1 if r.source == "a" else -1 for r in mixed])
+    assert abs(seen).max() <= 2
+
+
+def mix_block() -> int:
+    """As many characters as a block of the mixing stage has."""
+    return 100_000
+
+
 def test_stages_of_no_documents(spark):
     docs = documents(spark).where("false")
     for name, stage in corpus_pipeline.STAGES:
