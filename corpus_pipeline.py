@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revledger.llm import exact_duplicates as exact
@@ -26,57 +26,39 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(fits)
 
 
-def with_free_ids(docs: DataFrame) -> tuple[DataFrame, Column]:
-    """The documents, those without a ``doc_id`` under free ones, and the column that has the old values again.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: every document as one struct, under a number of its own.
 
-    The free ids follow the greatest, so that documents with an id of their own come first.
-    They come before the least if there is no room. They are stored, because reading the
-    documents again could number them differently.
+    The numbers are stored, because reading the documents again could deal out others. So
+    rows are kept and dropped as rows, whatever their ``doc_id`` and other columns hold.
     """
-    own = F.col("doc_id").cast("long")
-    least, greatest, missing = docs.agg(F.min(own), F.max(own), F.count_if(own.isNull())).first()
-    if not missing:
-        return docs, F.col("doc_id")
-    # The upper bits number the task, the lower 33 its rows.
-    lacking = stored(docs.where(own.isNull()).withColumn("doc_id", F.monotonically_increasing_id()), "without-id")
-    task, row = F.shiftright("doc_id", 33), F.col("doc_id").bitwiseAND(F.lit((1 << 33) - 1))
-    tasks, rows = lacking.agg(F.max(task) + 1, F.max(row) + 1).first()
-    first = 0 if greatest is None else greatest + 1
-    if first + tasks * rows >= 1 << 63:
-        first = least - tasks * rows
-    if first < -(1 << 63):
-        raise ValueError("doc_id leaves no numbers free for the documents without one")
-    numbered = lacking.withColumn("doc_id", F.lit(first).cast("long") + task * rows + row)
-    free = F.col("doc_id").between(first, first + tasks * rows - 1)
-    return docs.where(own.isNotNull()).unionByName(numbered), F.when(~free, F.col("doc_id")).cast(docs.schema["doc_id"].dataType)
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
 
 
-def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts.
+def texts(rows: DataFrame, *others: str) -> DataFrame:
+    """The numbered texts as the operators take them, with the row's number as ``doc_id``."""
+    return rows.select(F.col("row").alias("doc_id"), *[F.col(f"doc.{c}") for c in ("text", *others)])
 
-    Rows repeated with the same ``doc_id`` and text count as one document. Each row without
-    a ``doc_id`` is a document of its own.
-    """
-    columns = docs.columns
-    docs, doc_id = with_free_ids(docs)
-    found = exact.exact_duplicates(docs).groupBy("doc_id")
-    found = stored(found.agg(F.count("*").alias("rows"), F.count_if("kept").alias("kept")), "exact")
-    once = docs.join(found.where("kept = 0 or rows > 1").hint("shuffle_hash"), "doc_id", "left_anti")
-    repeated = docs.join(found.where("kept > 0 and rows > 1").hint("shuffle_hash"), "doc_id", "left_semi")
-    kept = once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
-    return kept.withColumn("doc_id", doc_id).select(columns)
 
+def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ``row`` is among the kept ones."""
+    return rows.join(kept.hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate component.
 
-    Each row without a ``doc_id`` is a document of its own, and comes after the others.
-    """
-    columns = docs.columns
-    docs, doc_id = with_free_ids(docs)
-    found = near_duplicates.near_duplicates(docs, shingle=4, distance=4)
-    dropped = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "near")
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").withColumn("doc_id", doc_id).select(columns)
+def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each group of equal texts: of the longest, the one with the smallest ``doc_id``."""
+    rows = numbered(docs)
+    found = exact.exact_duplicates(rows.select("row", "doc.doc_id", "doc.text"), number="row")
+    return only(rows, found.where("kept").select("row"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each near-duplicate component: the one with the smallest ``doc_id``, missing ones last."""
+    rows = numbered(docs)
+    found = near_duplicates.near_duplicates(texts(rows), shingle=4, distance=4)
+    named = found.join(rows.select("row", "doc.doc_id").toDF("number", "id"), F.col("doc_id") == F.col("number"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", F.col("number").alias("row")))["row"]
+    return only(rows, named.groupBy("component_id").agg(first.alias("row")).select("row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,14 +67,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The schedule is dealt to the partitions in consecutive stretches, so the order holds
     within each file that is written.
     """
-    places = mixing.mix(docs).where("doc_id is not null").groupBy("doc_id")
-    places = stored(places.agg(F.min(F.struct("slot", "place")).alias("at")), "mix")
+    rows = numbered(docs)
+    places = mixing.mix(texts(rows, "source")).select(F.col("doc_id").alias("row"), F.struct("slot", "place").alias("at"))
+    places = stored(places, "mix")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stretch = (places.agg(F.max("at.slot")).first()[0] or 0) // parts + 1
-    places = places.withColumnRenamed("doc_id", "placed_id").hint("shuffle_hash")
-    # The documents go as one struct, so that their own columns can have any names.
-    placed = docs.select(F.struct("*").alias("doc")).join(places, F.col("doc.doc_id") == F.col("placed_id"), "left")
-    part = F.coalesce(F.floor(F.col("at.slot") / stretch), F.lit(0)).cast("int")
+    placed = rows.join(places.hint("shuffle_hash"), "row")
+    part = F.floor(F.col("at.slot") / stretch).cast("int")
     return placed.repartitionById(parts, part).sortWithinPartitions("at").select("doc.*")
 
 
