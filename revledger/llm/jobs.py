@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revledger.llm import clusters
 from revledger.llm import exact_duplicates as exact
 from revledger.llm import language, language_model, licenses, mixing, near_duplicates, neighbours, packing, token_counts
 from revledger.llm.tables import read
+from revledger.session import stored
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +86,22 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's slot in a stream that keeps each source at its target weight."""
     return mixing.mix(read(spark, folder, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster among 8, its squared distance, the inertia, and a digest of its centroid."""
+    found, centroids = clusters.cluster_vectors(read(spark, folder, "embeddings"))
+    found = stored(found, "clusters")
+    inertia = F.sum(F.col("distance").cast("decimal(38,0)"))
+    own = {r["cluster"]: int(r["sum"]) for r in found.groupBy("cluster").agg(inertia.alias("sum")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    # One value for each cluster, looked up by its number. A sum that no long holds is null.
+    of_cluster = lambda values, kind: F.get(F.array(*[F.lit(str(v)) for v in values]).cast("array<string>"), F.col("cluster")).try_cast(kind)
+    return found.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster([own.get(c, 0) for c in range(len(centroids))], "long").alias("cluster_inertia"),
+        F.lit(str(sum(own.values()))).try_cast("long").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+    )
