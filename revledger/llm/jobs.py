@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revledger.llm import clusters
 from revledger.llm import exact_duplicates as exact
-from revledger.llm import language, language_model, licenses, mixing, near_duplicates, neighbours, packing, token_counts
+from revledger.llm import language, language_model, licenses, mixing, near_duplicates, neighbours, packing, repeated_text, token_counts
 from revledger.llm.tables import read
 from revledger.session import stored
 
@@ -105,3 +105,16 @@ def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(str(sum(own.values()))).try_cast("long").alias("inertia"),
         of_cluster(digests, "string").alias("centroid_sha256"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document are in strings of 200 bytes that stand elsewhere too, and a digest of the rest."""
+    found = repeated_text.remove_repeated_text(read(spark, folder, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
