@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revledger.llm.suffixes import prefixes_shared, suffix_array
@@ -14,10 +14,10 @@ from revledger.llm.words import CODES, RATIO, SLICE, mixed, row_slices
 
 #: Shorter strings are not looked for, so that one has room for a gram and others around it.
 SHORTEST = 100
-#: A string is dealt out by one of its grams, which have about a third of its length.
-GRAMS = 3
+#: A string is dealt out by one of its grams, which have this part of its length.
+GRAMS = 6
 #: Bytes that share a suffix array.
-SHARD = 1 << 21
+SHARD = 1 << 20
 #: Sections with the same gram that are compared in one suffix array. Larger crowds are compared string by string.
 CROWD = 4_096
 
@@ -76,8 +76,12 @@ class Strings:
         return begin, size, grams[place[begin]], self.hashes(sums, begin, begin + size + self.length - 1) ^ size.astype(np.uint64)
 
 
-def _sections(strings: Strings) -> Callable[[Batches], Batches]:
-    """Rows ``row, doc_id, text`` to the sections of their texts."""
+def _sections(strings: Strings, once: bool) -> Callable[[Batches], Batches]:
+    """Rows ``row, doc_id, text`` to the sections of their texts.
+
+    ``n`` is how often a section stands in what is read together. With ``once`` it is given
+    for the first of equal ones only, which adds up copies before they are shuffled.
+    """
 
     def find(batches: Batches) -> Batches:
         for batch in batches:
@@ -88,9 +92,13 @@ def _sections(strings: Strings) -> Callable[[Batches], Batches]:
                     part = data[begin : begin + SLICE + strings.length - 1] if len(bounds) == 2 else data
                     inside = np.array([0, len(part)]) if len(bounds) == 2 else bounds
                     at, size, key, section = strings.sections(part, inside)
+                    n = np.ones(len(at), np.int64)
+                    if once:
+                        section, one, n = np.unique(section, return_index=True, return_counts=True)
+                        at, size, key = at[one], size[one], key[one]
                     row = np.searchsorted(inside, at, "right") - 1
-                    columns = [rows[first + row], at - inside[row] + begin, size, key.view(np.int64), section.view(np.int64)]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "at", "size", "key", "section"])
+                    columns = [rows[first + row], at - inside[row] + begin, size, key.view(np.int64), section.view(np.int64), n]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "at", "size", "key", "section", "n"])
                     if len(bounds) > 2:
                         break
 
@@ -177,25 +185,36 @@ def _without(length: int) -> Callable[[Batches], Batches]:
 
     def remove(batches: Batches) -> Batches:
         for batch in batches:
-            kept, spans, sizes = [], [], []
-            for text, found in zip(batch.column(2).cast(pa.large_binary()), batch.column(3), strict=True):
-                data, own = text.as_py(), []
-                sizes.append(len(data))
-                if found.is_valid:
-                    starts = np.unique(np.concatenate([at["at"] + np.array(at["starts"], np.int64) for at in found.as_py()]))
-                    gaps = np.flatnonzero(np.diff(starts) > length)
-                    own = list(zip(starts[np.append(0, gaps + 1)].tolist(), (starts[np.append(gaps, -1)] + length).tolist(), strict=True))
-                    edges = [0, *(x for span in own for x in span), len(data)]
-                    data = b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)])
-                kept.append(data)
-                spans.append([{"start": a, "length": b - a} for a, b in own])
-            columns = [batch.column(1), pa.array(sizes, pa.int64()), pa.array(spans, SPANS), pa.array(kept, pa.binary())]
+            texts = batch.column(2).cast(pa.large_binary()).to_pylist()
+            row, start, end = spans(batch.column(3))
+            first = np.searchsorted(row, np.arange(len(texts) + 1)).tolist()
+            start, end, kept = start.tolist(), end.tolist(), []
+            for i, text in enumerate(texts):
+                a, b = first[i], first[i + 1]
+                if a < b:
+                    text = b"".join([text[x:y] for x, y in zip([0, *end[a:b]], [*start[a:b], len(text)], strict=True)])
+                kept.append(text)
+            stretches = pa.StructArray.from_arrays([pa.array(start, pa.int64()), pa.array(np.subtract(end, start), pa.int64())], ["start", "length"])
+            removed = pa.ListArray.from_arrays(pa.array(first, pa.int32()), stretches)
+            columns = [batch.column(1), pa.array(map(len, texts), pa.int64()), removed, pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
-    return remove
-
+    def spans(found: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, start and end of the stretches that all repeated strings of a batch cover."""
+        sections = found.flatten()
+        several = np.repeat(np.arange(len(found)), found.value_lengths().fill_null(0).to_numpy())
+        at, starts = sections.field("at").to_numpy(), sections.field("starts")
+        count = starts.value_lengths().to_numpy()
+        places = np.repeat(at, count) + starts.flatten().to_numpy()
+        row = np.repeat(several, count)
+        order = np.lexsort((places, row))
+        row, places = row[order], places[order]
+        if not len(row):
+            return row, places, places
+        new = np.flatnonzero((row[1:] != row[:-1]) | (places[1:] - places[:-1] > length)) + 1
+        return row[np.append(0, new)], places[np.append(0, new)], places[np.append(new - 1, -1)] + length
 
-SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
+    return remove
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -220,26 +239,27 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # All steps read this one exchange, so the rows keep their numbers and texts are shuffled once.
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text.alias("text")).repartition("row")
-    sections = texts.mapInArrow(_sections(strings), "row long, at long, size long, key long, section long")
-    again = sections.groupBy("key").count().where("count > 1").select("key")
-    sections = sections.join(again, "key", "left_semi")
-
-    first = F.min(F.struct("row", "at", "size")).alias("first")
-    distinct = sections.groupBy("key", "section").agg(F.count("*").alias("n"), first)
-    crowds = distinct.groupBy("key").count().where(F.col("count") > CROWD).select("key", F.lit(True).alias("crowd"))
-    distinct = distinct.join(crowds, "key", "left")
-
-    def bodies(some: DataFrame) -> DataFrame:
-        chosen = F.collect_list(F.struct("first.at", "first.size", "key", "section", "n")).alias("chosen")
-        chosen = some.groupBy(F.col("first.row").alias("row")).agg(chosen)
-        return texts.join(chosen, "row").mapInArrow(_cut(strings), "key long, section long, n long, body binary")
-
-    few = bodies(distinct.where("crowd is null")).repartition("key").sortWithinPartitions("key")
+    schema = "row long, at long, size long, key long, section long, n long"
+    # Dealt out by key, so the steps up to the choice of sections need no other shuffle.
+    counted = texts.mapInArrow(_sections(strings, once=True), schema).repartition("key")
+    place = [F.min("row").alias("row"), F.min_by("at", "row").alias("at"), F.min("size").alias("size")]
+    distinct = counted.groupBy("key", "section").agg(F.sum("n").alias("n"), *place)
+    of_key = Window.partitionBy("key")
+    again = distinct.withColumns({"times": F.sum("n").over(of_key), "several": F.count("*").over(of_key)}).where("times > 1")
+    chosen = F.struct("at", "size", "key", "section", "n", (F.col("several") > CROWD).alias("crowd"))
+    chosen = again.groupBy("row").agg(F.collect_list(chosen).alias("chosen"))
+
+    def bodies(which: Callable[[Column], Column]) -> DataFrame:
+        own = texts.join(chosen, "row").withColumn("chosen", F.filter("chosen", which)).where(F.size("chosen") > 0)
+        return own.mapInArrow(_cut(strings), "key long, section long, n long, body binary")
+
+    few = bodies(lambda c: ~c["crowd"]).repartition("key").sortWithinPartitions("key")
     starts = few.mapInArrow(_starts(length), "key long, section long, starts array<long>").where(F.size("starts") > 0)
-    many = bodies(distinct.where("crowd")).mapInArrow(_single_strings(strings), "key long, section long, n long, start long, string long")
+    many = bodies(lambda c: c["crowd"]).mapInArrow(_single_strings(strings), "key long, section long, n long, start long, string long")
     often = many.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1")
     alike = many.join(often, "string", "left_semi").groupBy("key", "section").agg(F.collect_list("start").alias("starts"))
     starts = starts.unionByName(alike)
-    found = sections.join(starts, ["key", "section"]).groupBy("row").agg(F.collect_list(F.struct("at", "starts")).alias("found"))
+    everywhere = texts.mapInArrow(_sections(strings, once=False), schema).select("row", "at", "key", "section")
+    found = everywhere.join(starts, ["key", "section"]).groupBy("row").agg(F.collect_list(F.struct("at", "starts")).alias("found"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
     return texts.join(found, "row", "left").mapInArrow(_without(length), schema)
