@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from revledger.llm.words import CODES, RATIO, SLICE, mixed, row_slices
 SHORTEST = 100
 #: A string is dealt out by one of its grams, which have this part of its length.
 GRAMS = 6
+INVERSE = pow(RATIO, -1, 1 << 64)
+#: Texts that a task copies together.
+ROWS = 1_000
 #: Bytes that share a suffix array.
 SHARD = 1 << 20
 #: Sections with the same gram that are compared in one suffix array. Larger crowds are compared string by string.
@@ -27,22 +31,32 @@ PLACE = np.uint64((1 << 21) - 1)
 Batches = Iterator[pa.RecordBatch]
 
 
+@cache
+def powers(of: int) -> np.ndarray:
+    """The powers of a number modulo 2 to the 64, enough for what is read together."""
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(int(PLACE), of, np.uint64)))
+
+
+def in_parts(batches: Batches) -> Batches:
+    """The same rows in batches of ROWS at most."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            yield batch.slice(first, ROWS)
+
+
 class Strings:
     """All strings of ``length`` bytes in many texts, by their place, and gathered in sections."""
 
     def __init__(self, length: int):
         self.length, self.gram = length, length // GRAMS
-        size = SLICE + length + 1
-        self.up = np.multiply.accumulate(np.append(np.uint64(1), np.full(size, RATIO, np.uint64)))
-        self.down = np.multiply.accumulate(np.append(np.uint64(1), np.full(size, pow(RATIO, -1, 1 << 64), np.uint64)))
 
     def sums(self, data: np.ndarray) -> np.ndarray:
         """Polynomial sums of all beginnings of the data."""
-        return np.append(np.uint64(0), np.cumsum(CODES[data] * self.up[: len(data)], dtype=np.uint64))
+        return np.append(np.uint64(0), np.cumsum(CODES[data] * powers(RATIO)[: len(data)], dtype=np.uint64))
 
     def hashes(self, sums: np.ndarray, begin: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         """Hashes of the bytes between places, which don't depend on where they stand."""
-        return mixed((sums[end] - sums[begin]) * self.down[: len(sums)][begin])
+        return mixed((sums[end] - sums[begin]) * powers(INVERSE)[: len(sums)][begin])
 
     def sections(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """First place, number of strings, key and hash of the sections that together hold every string once.
@@ -109,14 +123,14 @@ def _cut(strings: Strings) -> Callable[[Batches], Batches]:
     """Rows ``row, doc_id, text, chosen`` to the chosen sections with their bytes."""
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
-            for text, chosen in zip(batch.column(2).cast(pa.large_binary()), batch.column(3), strict=True):
-                own = pa.RecordBatch.from_struct_array(chosen.values)
-                data = text.as_py()
-                begin, size = own.column("at").to_pylist(), own.column("size").to_pylist()
-                body = [data[a : a + n + strings.length - 1] for a, n in zip(begin, size, strict=True)]
-                columns = [own.column("key"), own.column("section"), own.column("n"), pa.array(body, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "section", "n", "body"])
+        for batch in in_parts(batches):
+            texts, several = batch.column(2).cast(pa.large_binary()).to_pylist(), batch.column(3).value_lengths().to_numpy()
+            own = batch.column(3).flatten()
+            at, row = own.field("at").to_numpy(), np.repeat(np.arange(len(texts)), several)
+            end = at + own.field("size").to_numpy() + strings.length - 1
+            body = [texts[i][a:b] for i, a, b in zip(row.tolist(), at.tolist(), end.tolist(), strict=True)]
+            columns = [own.field("key"), own.field("section"), own.field("n"), pa.array(body, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "section", "n", "body"])
 
     return cut
 
@@ -184,7 +198,7 @@ def _without(length: int) -> Callable[[Batches], Batches]:
     """Rows ``row, doc_id, text, found`` to what is left of each text."""
 
     def remove(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column(2).cast(pa.large_binary()).to_pylist()
             row, start, end = spans(batch.column(3))
             first = np.searchsorted(row, np.arange(len(texts) + 1)).tolist()
