@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.money import to_major_units
-from .operators import audits, contributions, file_audits, selection, spec_checks
+from .operators import audits, contributions, file_audits, reversals, selection, spec_checks, versions
 from .operators.layout import layout_order as _layout_order
 from .operators.postings import with_district
 from .operators.rules import flatten_rules
-from .plans import export, ingest, publish, reviews
+from .plans import clustering, export, history, imports, ingest, publish, reviews
 from .plans import report as rp
 from .session import stored, work_dir
 from .sources import archives, dbf, landing
 from .sources.tables import read_table
 from .spec import ReportSpec, load_treasuries
 from .streaming import jobs as sj
+from .streaming import silence
 
 
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,6 +479,69 @@ def double_counted_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.double_counted_revenue(_files(spark, folder), load_treasuries(spark, folder), read_table(spark, folder, "rule_book"))
 
 
+def ledger_row_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Single postings that the loader dropped, doubled or altered against the statement files."""
+    decoded = ingest.read_statements(_files(spark, folder), load_treasuries(spark, folder)).filter("amount is not null")
+    return audits.ledger_row_differences(_postings(spark, folder), decoded)
+
+
+def reversal_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Reversals on the clearing accounts, each with the posting it cancels."""
+    return reversals.match_reversals(read_table(spark, folder, "clearing_postings"))
+
+
+def amended_statement_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived statements that were sent again with some records changed."""
+    return versions.amended_statements(read_table(spark, folder, "statement_archive"))
+
+
+def rule_term_containment(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule terms whose postings another term catches entirely."""
+    return spec_checks.rule_term_containment(flatten_rules(read_table(spark, folder, "rule_book")))
+
+
+# --- over time --------------------------------------------------------------------------
+
+
+def report_as_of(spark: SparkSession, folder: str, cut_offs: list | None = None) -> DataFrame:
+    """Every date's report as it stood at each cut-off date, by default at the start of each quarter."""
+    return history.report_as_of(_postings(spark, folder), _spec(spark, folder), cut_offs or history.quarter_starts())
+
+
+def classification_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per district over the whole budget classification, with subtotals."""
+    return audits.classification_rollup(_postings(spark, folder), load_treasuries(spark, folder))
+
+
+def revenue_outliers(spark: SparkSession, folder: str, k: float = 10) -> DataFrame:
+    """Days on which a report line collected far more or less than it recently did."""
+    return history.revenue_outliers(_postings(spark, folder), _spec(spark, folder), k)
+
+
+def plan_fulfilment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly and yearly revenue per line and district beside the plan in force."""
+    return history.plan_fulfilment(_postings(spark, folder), _spec(spark, folder), read_table(spark, folder, "revenue_plan"))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's monthly revenue for the coming year, and the forecast a year ago beside what came."""
+    return history.revenue_forecast(_postings(spark, folder), _spec(spark, folder))
+
+
+def clustered_ledger_store(spark: SparkSession, folder: str, output: str | None = None, files: int = 64) -> DataFrame:
+    """The ledger stored so that lookups by date, treasury or chapter read few files; returns the store."""
+    out = output or work_dir(spark, "clustered_ledger_store")
+    postings = _postings(spark, folder)
+    clustering.write_clustered(postings, f"{out}/ledger", files)
+    return spark.read.schema(postings.schema).parquet(f"{out}/ledger")
+
+
+def report_archive_import(spark: SparkSession, folder: str, documents: str, output: str | None = None) -> DataFrame:
+    """The XML reports below the folder ``documents`` as a table; ``folder`` holds the specification."""
+    out = output or work_dir(spark, "report_archive_import")
+    return imports.import_reports(spark, documents, _spec(spark, folder), out)
+
+
 # --- streaming ----------------------------------------------------------------------
 
 
@@ -535,3 +599,13 @@ def streaming_contribution_totals(
     archives_stream = sj.file_stream(spark, sj.table_glob(folder, "contribution_archives"))
     sj.run(sj.start_contribution_totals(archives_stream, load_treasuries(spark, folder), root, ckpt))
     return sj.current_contribution_totals(spark, root)
+
+
+def silent_treasury_alerts(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None, days: int = 14
+) -> DataFrame:
+    """Configured treasuries that delivered nothing for several days, from a stream of landed files."""
+    root, ckpt = _stream_dirs(spark, "silent_treasury_alerts", output, checkpoint)
+    files = sj.file_stream(spark, sj.table_glob(folder, "statement_files")).select("path", "file_name", "modified")
+    sj.run(silence.start_silence_alerts(files, root, ckpt, days))
+    return silence.current_silences(spark, root, load_treasuries(spark, folder), days)

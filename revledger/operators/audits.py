@@ -200,3 +200,46 @@ def ledger_statement_reconciliation(ledger: DataFrame, decoded: DataFrame) -> Da
         (F.col("statement_rows") - F.col("ledger_rows")).alias("row_gap"),
         (F.col("statement_amount") - F.col("ledger_amount")).cast(WHOLE).alias("amount_gap"),
     )
+
+
+def ledger_row_differences(ledger: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The single postings that the loader's ledger and the statement files don't hold equally often.
+
+    A posting is told by its file and all its fields. ``decoded`` names the file in
+    ``file_name``. Both sides go into one count, so repeats on either side show, and an altered
+    record gives one row for each side. Sections and items of blanks alone count as null.
+    """
+    fields = ["report_date", "treasury", "budget", "section", "chapter", "paragraph", "item", "amount"]
+
+    def side(df: DataFrame, name: str, in_ledger: int) -> DataFrame:
+        blank = lambda c: F.when(F.trim(c) != "", F.col(c)).alias(c)
+        columns = [blank(c) if c in ("section", "item") else F.col(c) for c in fields]
+        return df.select(F.col(name).alias("source_file"), *columns, F.lit(in_ledger).alias("in_ledger"))
+
+    both = side(ledger, "source_file", 1).unionByName(side(decoded, "file_name", 0))
+    counts = both.groupBy("source_file", *fields).agg(
+        F.sum("in_ledger").alias("ledger_rows"), F.sum(1 - F.col("in_ledger")).alias("file_rows")
+    )
+    return counts.filter("ledger_rows <> file_rows")
+
+
+CLASSIFICATION = ("budget", "chapter", "paragraph", "item")
+
+
+def classification_rollup(postings: DataFrame, treasuries: DataFrame) -> DataFrame:
+    """Monthly revenue per district over the budget classification, with subtotals at every level.
+
+    ``level`` says how many of the codes a row is for: 0 for everything, 4 for a single item.
+    Postings are summed once, at the lowest level, and the subtotals are made from those sums.
+    """
+    month = F.trunc("report_date", "month").alias("month")
+    rows = with_district(postings, treasuries, "left").groupBy(month, "district", *CLASSIFICATION)
+    lowest = rows.agg(F.count("*").alias("n"), F.sum(F.col("amount").cast("decimal(20,0)")).alias("sum"))
+    key = ["month", "district"]
+    levels = [[*key, *CLASSIFICATION[:n]] for n in range(len(CLASSIFICATION) + 1)]
+    sums = lowest.groupingSets(levels, *key, *CLASSIFICATION).agg(
+        (len(CLASSIFICATION) - sum(F.grouping(c).cast("int") for c in CLASSIFICATION)).alias("level"),
+        F.sum("n").alias("postings"),
+        F.coalesce(F.sum("sum"), F.lit(0)).cast(WHOLE).alias("amount"),
+    )
+    return sums.select(*key, "level", *CLASSIFICATION, "postings", "amount")
