@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where a text has no such place, no token reaches over the end of a word that a space follows.
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
-#: Long runs of what Unicode calls white space. Searching them with SPLIT takes a deeper stack than there is.
-LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+#: What Unicode calls white space, and how long a run of it is for searching with SPLIT, which takes a deep stack.
+BLANK = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANKS = 10_000
 SENTENCE_ENDS = tuple(b".!?\n"[i : i + 1] for i in range(4))
 END = b"\0\0\0\0"
 #: Encoded words that a Python worker keeps from task to task; then it starts afresh.
@@ -72,7 +73,7 @@ class Encoder(dict):
         what follows, unless that is a special token or nothing.
         """
         ids, at = array("I"), 0
-        for run in LONG_BLANKS.finditer(text):
+        for run in re.finditer(f"{BLANK}{{{LONG_BLANKS},}}", text) if len(text) >= LONG_BLANKS else ():
             alone = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
             end = run.end() - (not alone)
             ids.extend(self.encoding.encode(text[at : run.start()], allowed_special="all"))

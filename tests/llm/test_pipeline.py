@@ -82,7 +82,7 @@ def test_rows_of_one_id_are_told_apart(spark):
 
 def test_documents_without_an_id_are_mixed_like_others(spark):
     ids = "if(id % 3 = 0, null, id % 50) as doc_id"
-    docs = spark.range(600).selectExpr(ids, "if(id % 2 = 0, 'a', 'b') as source", "'en' as lang", f"repeat('x', {mix_block()}) as text")
+    docs = spark.range(600).selectExpr(ids, "if(id % 2 = 0, 'a', 'b') as source", "'en' as lang", f"concat(id, repeat('x', {mix_block()})) as text")
     mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
     assert len(mixed) == 600
     seen = np.cumsum([1 if r.source == "a" else -1 for r in mixed])

@@ -4,7 +4,6 @@ import collections
 import math
 import os
 import random
-import re
 import zlib
 
 import numpy as np
@@ -210,6 +209,6 @@ def test_long_runs_of_blanks(ranks, special, tokenizer, monkeypatch):
     encoder, dice = packing.Encoder(ranks, special), random.Random(9)
     check_ids(encoder, tokenizer, [f"a{blank * 2_000_000}b" for blank in (" ", "\n", "\t")])
     # Made-up texts in which runs of three blanks already count as long.
-    monkeypatch.setattr(packing, "LONG_BLANKS", re.compile(packing.LONG_BLANKS.pattern.replace("10000", "3")))
+    monkeypatch.setattr(packing, "LONG_BLANKS", 3)
     parts = ["a", " ", "   ", "\n\n", "\t", "\u3000", "\x85", "\x1f", "1", "!", *special]
     check_ids(encoder, tokenizer, ["".join(dice.choices(parts, k=dice.randint(1, 12))) for _ in range(3_000)])
