@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revledger.llm import exact_duplicates as exact
@@ -27,12 +27,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``row, doc``: every document as one struct, under a number of its own.
+    """``row, doc``: every document as one struct, under a hash of its id and text.
 
-    The numbers are stored, because reading the documents again could deal out others. So
-    rows are kept and dropped as rows, whatever their ``doc_id`` and other columns hold.
+    Rows are so kept and dropped as rows, even if ids repeat or are missing. The hash is the
+    same whenever the documents are read, and rows that share it are told apart by text.
     """
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("doc"))
 
 
 def texts(rows: DataFrame, *others: str) -> DataFrame:
@@ -41,8 +41,9 @@ def texts(rows: DataFrame, *others: str) -> DataFrame:
 
 
 def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ``row`` is among the kept ones."""
-    return rows.join(kept.hint("shuffle_hash"), "row", "left_semi").select("doc.*")
+    """The documents whose ``row`` is among the kept ones, repeated rows once."""
+    again = F.row_number().over(Window.partitionBy("row", "doc.text").orderBy("row"))
+    return rows.join(kept, "row", "left_semi").withColumn("again", again).where("again = 1").select("doc.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,20 +57,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one row of each near-duplicate component: the one with the smallest ``doc_id``, missing ones last."""
     rows = numbered(docs)
     found = near_duplicates.near_duplicates(texts(rows), shingle=4, distance=4)
-    named = found.join(rows.select("row", "doc.doc_id").toDF("number", "id"), F.col("doc_id") == F.col("number"))
-    first = F.min(F.struct(F.col("id").isNull(), "id", F.col("number").alias("row")))["row"]
-    return only(rows, named.groupBy("component_id").agg(first.alias("row")).select("row"))
+    found = found.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component"))
+    named = rows.groupBy("row").agg(F.min("doc.doc_id").alias("id")).join(found, "row")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    return only(rows, named.groupBy("component").agg(first.alias("row")).select("row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order that keeps every source at its target weight.
 
     The schedule is dealt to the partitions in consecutive stretches, so the order holds
-    within each file that is written.
+    within each file that is written. Repeated rows follow each other.
     """
     rows = numbered(docs)
-    places = mixing.mix(texts(rows, "source")).select(F.col("doc_id").alias("row"), F.struct("slot", "place").alias("at"))
-    places = stored(places, "mix")
+    places = mixing.mix(texts(rows, "source")).groupBy(F.col("doc_id").alias("row"))
+    places = stored(places.agg(F.min(F.struct("slot", "place")).alias("at")), "mix")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stretch = (places.agg(F.max("at.slot")).first()[0] or 0) // parts + 1
     placed = rows.join(places.hint("shuffle_hash"), "row")
