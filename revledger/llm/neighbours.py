@@ -11,14 +11,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revledger.llm.words import mixed
 from revledger.session import stored
 
 #: Dimensions of the projection; even, for the closed form of the chi-square distribution.
 DIMENSIONS = 8
-#: Vectors in a leaf of the kd-tree, which is searched by one task at a time.
+#: Vectors that are searched together, by one task at a time: a leaf of the kd-tree, or a part of a fuller one.
 LEAF = 5_000
-#: The tree is laid out from about so many vectors. All vectors are indexed.
+#: Most leaves of the tree, which every task holds. With more vectors, leaves are searched in parts.
+LEAVES = 1 << 16
+#: The tree is laid out from about so many vectors, or from ten for each leaf if that is more. All vectors are indexed.
 SAMPLE = 50_000
+#: Queries are sent to leaves in batches of about so many rows.
+ROUTED = 10_000
 #: Vectors compared with the query between two stopping tests.
 CHUNK = 128
 
@@ -34,6 +39,22 @@ def project(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return units, np.einsum("ij,jk->ik", units, normal)
 
 
+def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All components of a column of vectors, and where each vector starts and the last ends."""
+    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+
+
+def projected(column: pa.Array) -> np.ndarray:
+    """The projection of each vector of a column. Vectors may differ in length."""
+    values, starts = flat(column)
+    sizes, points = np.diff(starts), np.zeros((len(column), DIMENSIONS))
+    for size in np.unique(sizes):
+        same = np.flatnonzero(sizes == size)
+        points[same] = project(values[starts[same][:, None] + np.arange(size)])[1]
+    return points
+
+
 def chi_square(x: np.ndarray) -> np.ndarray:
     """The chi-square distribution function with DIMENSIONS degrees of freedom."""
     half = np.minimum(x / 2, 700)
@@ -89,6 +110,20 @@ class Tree:
         return np.einsum("ij,ij->i", gap, gap)
 
 
+def lay_out(points: DataFrame, total: int) -> Tree:
+    """A tree for so many vectors, from the projections of a sample of them."""
+    leaves = min(total // LEAF, LEAVES)
+    share = max(SAMPLE, 10 * leaves) / total
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(list(projected(batch.column(0))), pa.list_(pa.float64()))], ["point"])
+
+    sample = points.where(F.pmod(F.xxhash64("vec_id"), F.lit(10**12)) < F.lit(10**12 * share)).select("vector")
+    found = sample.mapInArrow(outline, "point array<double>").toArrow().column("point").combine_chunks()
+    return Tree.of(found.flatten().to_numpy().reshape(-1, DIMENSIONS), leaves)
+
+
 def reach_of(confidence: float) -> float:
     """The chi-square value that is not exceeded with this probability."""
     low, high = 0.0, 1000.0
@@ -130,92 +165,98 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, confidence: float =
 
     Columns: ``query_id, rank`` (from 1), ``vec_id, score`` (the cosine in double precision);
     ties go to the smaller ``vec_id``. Each true neighbour is found with about the given
-    ``confidence`` at least. Vectors that are null, zero, of another length than most, or that
-    hold null or non-finite numbers take no part, nor do rows without a ``vec_id``. A
-    ``vec_id`` that is repeated with the same vector counts once.
+    ``confidence`` at least. Only vectors of the same length are compared. Vectors that are
+    null or zero, or that hold null or non-finite numbers, take no part, nor do rows without a
+    ``vec_id``. A ``vec_id`` that is repeated with the same vector counts once.
 
     The leaves of one kd-tree over all projections are spread over the cluster. A query is
     searched in its own leaf first. The distance found there decides by the same
-    chi-square test which other leaves can still matter. Of equal vectors only the k + 1
-    smallest ids can be anyone's neighbours; the others are not indexed, and equal
-    queries are searched once.
+    chi-square test which other leaves can still matter. A leaf with more than ``LEAF``
+    vectors is dealt out in parts, and its queries are searched in each. Of equal vectors
+    only the k + 1 smallest ids can be anyone's neighbours; the others are not indexed, and
+    equal queries are searched once.
     """
     spark = vectors.sparkSession
     vector = F.col("embedding").cast("array<double>")
     sound = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & sound)
     rows = rows.select(F.col("vec_id").cast("long"), vector.alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
-    width = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if not width:
-        return spark.createDataFrame([], schema)
-    rows = rows.where(F.size("vector") == width["size"]).dropDuplicates(["vec_id", "vector"])
+    rows = rows.dropDuplicates(["vec_id", "vector"])
     first = Window.partitionBy("vector").orderBy("vec_id")
     points = rows.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1).select("vec_id", "vector")
     asked = rows.where("asks").groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "vector")
 
-    def flat(column: pa.Array) -> np.ndarray:
-        return column.flatten().to_numpy().reshape(len(column), -1)
-
-    quantile = reach_of(confidence)
+    schema = "query_id long, rank int, vec_id long, score double"
     points = stored(points, "points")
     total = points.count()
-    sample = points.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < F.lit(1_000_000 * SAMPLE / total)).toArrow()
-    sample = sample.column("vector").combine_chunks()
-    tree = Tree.of(project(flat(sample))[1] if len(sample) else np.zeros((0, DIMENSIONS)), min(total // LEAF, SAMPLE // 10))
-    shared = spark.sparkContext.broadcast(tree)
+    if not total:
+        return spark.createDataFrame([], schema)
+    quantile, context = reach_of(confidence), spark.sparkContext
+    tree = lay_out(points, total)
+    index = context.broadcast((tree, np.ones(len(tree.low), np.int64)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, parts = index.value
         for batch in batches:
-            if len(batch):
-                leaf = pa.array(shared.value.leaf(project(flat(batch.column(1)))[1]))
-                yield pa.RecordBatch.from_arrays([leaf, *batch.columns], ["leaf", "vec_id", "vector"])
-
-    placed = points.mapInArrow(place, "leaf long, vec_id long, vector array<double>")
+            leaf = tree.leaf(projected(batch.column(1)))
+            part = mixed(batch.column(0).to_numpy().astype(np.uint64)) % parts[leaf].astype(np.uint64)
+            columns = [pa.array(leaf), pa.array(part.astype(np.int64)), *batch.columns]
+            yield pa.RecordBatch.from_arrays(columns, ["leaf", "part", "vec_id", "vector"])
+
+    located = "leaf long, part long, vec_id long, vector array<double>"
+    parts = np.ones(len(tree.low), np.int64)
+    for leaf, size in points.mapInArrow(place, located).groupBy("leaf").count().collect():
+        parts[leaf] = -(-size // LEAF)
+    index = context.broadcast((tree, parts))
+    placed = points.mapInArrow(place, located)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query with the leaves that can hold a nearer vector than it has; first its own."""
-        tree = shared.value
+        """Each query with all parts of the leaves that can hold a nearer vector than it has; first its own leaf."""
+        tree, parts = index.value
         for batch in batches:
-            if not len(batch):
-                continue
             reach = batch.column(2).to_numpy(zero_copy_only=False)
-            points = project(flat(batch.column(1)))[1]
-            own, leaves, row = tree.leaf(points), [], []
+            points = projected(batch.column(1))
+            own, leaves, row, sent = tree.leaf(points), [], [], 0
             for i, point in enumerate(points):
                 if np.isnan(reach[i]):
                     found = own[i : i + 1]
                 else:
                     found = np.flatnonzero(chi_square(tree.distances(point) / max(reach[i], 1e-12)) < confidence)
                     found = found[found != own[i]]
-                leaves.append(found)
-                row.append(np.full(len(found), i))
-            at = pa.array(np.concatenate(row))
-            columns = [pa.array(np.concatenate(leaves)), *(batch.column(c).take(at) for c in range(3))]
-            yield pa.RecordBatch.from_arrays(columns, ["leaf", "vec_id", "vector", "reach"])
+                leaves.append(np.repeat(found, parts[found]))
+                row.append(np.full(len(leaves[-1]), i))
+                sent += len(leaves[-1])
+                if i == len(points) - 1 or sent >= ROUTED:
+                    leaf, at = np.concatenate(leaves), pa.array(np.concatenate(row))
+                    # Places among equal leaves of one query number the parts.
+                    fresh = np.flatnonzero(np.diff(leaf, prepend=-1) | np.diff(at, prepend=-1))
+                    part = np.arange(len(leaf)) - np.repeat(fresh, np.diff(np.append(fresh, len(leaf))))
+                    columns = [pa.array(leaf), pa.array(part), *(batch.column(c).take(at) for c in range(3))]
+                    yield pa.RecordBatch.from_arrays(columns, ["leaf", "part", "vec_id", "vector", "reach"])
+                    leaves, row, sent = [], [], 0
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Search each leaf's vectors, which come first, for the queries that follow them."""
-        leaf, ids, held, near, ready = None, [], [], [], None
+        """Search each part of a leaf, whose vectors come first, for the queries that follow them."""
+        group, ids, held, near, ready = None, [], [], [], None
         for batch in batches:
-            values = flat(batch.column(2)) if len(batch) else None
-            projected = project(values)[1] if len(batch) else None
+            (values, starts), points = flat(batch.column(3)), projected(batch.column(3))
             found: list[tuple[int, int, float]] = []
-            for i, (at, vec_id, reach) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 3)), strict=True)):
-                if at != leaf:
-                    leaf, ids, held, near, ready = at, [], [], [], None
+            for i, (leaf, part, vec_id, reach) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 2, 4)), strict=True)):
+                vector = values[starts[i] : starts[i + 1]]
+                if (leaf, part, len(vector)) != group:
+                    group, ids, held, near, ready = (leaf, part, len(vector)), [], [], [], None
                 if reach is None:
                     ids.append(vec_id)
-                    held.append(values[i])
-                    near.append(projected[i])
+                    held.append(vector)
+                    near.append(points[i])
                     continue
                 if not ids:
                     continue
                 if ready is None:
                     rows = np.array(held)
                     ready = np.array(near), np.array(ids), rows, np.sqrt(np.einsum("ij,ij->i", rows, rows))
-                gap = ready[0] - projected[i]
-                best = search(values[i], np.einsum("ij,ij->i", gap, gap), *ready[1:], k + 1, reach, quantile)
+                gap = ready[0] - points[i]
+                best = search(vector, np.einsum("ij,ij->i", gap, gap), *ready[1:], k + 1, reach, quantile)
                 found += [(vec_id, other, -cosine) for cosine, other in best]
             columns = list(zip(*found, strict=True)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
@@ -224,10 +265,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, confidence: float =
             )
 
     def ask(queries: DataFrame) -> DataFrame:
-        routed = queries.mapInArrow(route, "leaf long, vec_id long, vector array<double>, reach double")
+        routed = queries.mapInArrow(route, f"{located}, reach double")
         routed = routed.withColumn("reach", F.coalesce(F.when(F.isnan("reach"), 4.0).otherwise(F.col("reach")), F.lit(4.0)))
         both = placed.withColumn("reach", F.lit(None).cast("double")).unionByName(routed)
-        both = both.repartition("leaf").sortWithinPartitions("leaf", F.col("reach").isNotNull())
+        both = both.repartition("leaf", "part").sortWithinPartitions("leaf", "part", F.size("vector"), F.col("reach").isNotNull())
         return both.mapInArrow(look, "asker long, vec_id long, score double")
 
     own = stored(ask(asked.withColumn("reach", F.lit(float("nan")))), "own-leaf")

@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from revledger.llm import chat, mixing, neighbours
@@ -86,13 +87,18 @@ def brute(ids, vectors, asked, k):
         yield ids[i], [int(ids[j]) for j in np.lexsort((ids, -cosines)) if j != i][:k]
 
 
-def test_neighbours_recall(spark, sf01):
+@pytest.mark.parametrize("leaf, leaves", [(5_000, 1 << 16), (20, 1 << 16), (20, 4)])
+def test_neighbours_recall(spark, sf01, monkeypatch, leaf, leaves):
+    monkeypatch.setattr(neighbours, "LEAF", leaf)
+    monkeypatch.setattr(neighbours, "LEAVES", leaves)  # with only 4, each is searched in parts
     table = read(spark, sf01, "embeddings")
     rows = table.toPandas()
     vectors = np.stack(rows["embedding"]).astype(float)
+    units = dict(zip(rows["vec_id"], vectors / np.linalg.norm(vectors, axis=1)[:, None]))
     found = collections.defaultdict(list)
     for r in sorted(neighbours.nearest(table, F.col("vec_id") % 5 == 0).collect(), key=lambda r: r["rank"]):
         found[r.query_id].append(r.vec_id)
+        assert r.score == pytest.approx(units[r.query_id] @ units[r.vec_id], abs=1e-12)
     want = dict(brute(rows["vec_id"].to_numpy(), vectors, np.flatnonzero(rows["vec_id"] % 5 == 0), 5))
     hits = sum(len(set(want[q]) & set(found[q])) for q in want)
     assert found.keys() == want.keys() and hits >= 0.93 * sum(map(len, want.values()))
@@ -107,6 +113,12 @@ def test_neighbours_of_odd_vectors(spark, monkeypatch):
     found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0, k=3).collect()}
     assert [found[100, n][0] for n in (1, 2, 3)] == [101, 102, 103] and [found[130, n][0] for n in (1, 2, 3)] == [100, 101, 102]
     assert {q for q, _ in found} == {0, 10, 20, 30, 40, 50, 100, 110, 120, 130}
+    # Vectors of another length are neighbours of each other alone; extra columns don't matter.
+    short = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(300, 330)], table.schema)
+    both = table.union(short).selectExpr("*", "vec_id as leaf", "vec_id as vector", "vec_id as part", "vec_id as reach")
+    both = neighbours.nearest(both, F.col("vec_id") % 10 == 0, k=3).collect()
+    assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in both if r.query_id < 300} == found
+    assert [r.vec_id for r in sorted(both, key=lambda r: r["rank"]) if r.query_id == 310] == [311, 309, 312]
     few = neighbours.nearest(table.where("vec_id < 3"), F.col("vec_id") == 0)
     assert sorted(r["rank"] for r in few.collect()) == [1, 2]
     assert neighbours.nearest(table.where("false"), F.lit(True)).count() == 0
