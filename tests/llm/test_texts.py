@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -152,6 +153,46 @@ def test_wrapped_notices_at_any_place(spark):
     assert [found[i].labels for i in (200, 201, 202)] == ["", "", ""]
 
 
+def shares(text, template, threshold):
+    """The largest share of the template's words in any block, or None below the threshold."""
+    found, wanted = re.findall(r"[a-z0-9]+", text.lower()), re.findall(r"[a-z0-9]+", template.lower())
+    size = max(licenses.BLOCK, len(wanted) * 5 // 4)
+    most = max((len(set(wanted) & set(found[i : i + size])) for i in range(len(found))), default=0)
+    return most / len(set(wanted)) if most >= math.ceil(threshold * len(set(wanted))) else None
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_licences_against_looking_at_every_block(spark, threshold):
+    # Made-up texts of damaged templates: words left out, put in, repeated or in another order.
+    dice, rows = random.Random(3), [(0, None), (1, ""), (2, "permission")]
+    templates = licenses.NOTICES + licenses.TERMS
+    for i in range(3, 300):
+        parts = []
+        for _, text in dice.choices(templates, k=dice.randint(1, 3)):
+            words, keep = text.split(), dice.choice([1, 0.9, 0.8, 0.7, 0.5])
+            words = [w for w in words if dice.random() < keep]
+            if dice.random() < 0.3:
+                dice.shuffle(words)
+            for _ in range(dice.choice([0, 0, 5, 40])):
+                words.insert(dice.randint(0, len(words)), dice.choice(["filler", "the", "software", "of"]))
+            parts += [*words, *["filler"] * dice.choice([0, 10, 200])]
+        rows.append((i, " ".join(parts)))
+    table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "doc_id as n_words", "text as labels", "1 as score")
+    labelled = 0
+    for r in licenses.scan_licenses(table, threshold).collect():
+        want = {}
+        for label, template in templates:
+            share = shares(rows[r.doc_id][1] or "", template, threshold)
+            if share:
+                want[label] = max(share, want.get(label, 0))
+        named = set(r.base_labels.split(",")) - {""}
+        assert set(r.labels.split(",")) - {""} == named | set(want)
+        assert r.score == pytest.approx(1 if named else max(want.values(), default=0))
+        labelled += len(want)
+    assert labelled > 200
+    assert licenses.scan_licenses(table.where("false")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
