@@ -5,8 +5,6 @@ from __future__ import annotations
 import base64
 import json
 import re
-import sys
-from array import array
 from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -20,15 +18,11 @@ from pyspark.sql import functions as F
 
 #: How a byte-level BPE vocabulary of this kind splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Where a text has no such place, no token reaches over the end of a word that a space follows.
-BLANK_BEFORE_SPACE = re.compile(r"\s ")
 #: What Unicode calls white space, and how long a run of it is for searching with SPLIT, which takes a deep stack.
 BLANK = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 LONG_BLANKS = 10_000
 SENTENCE_ENDS = tuple(b".!?\n"[i : i + 1] for i in range(4))
 END = b"\0\0\0\0"
-#: Encoded words that a Python worker keeps from task to task; then it starts afresh.
-KEPT_WORDS = 1_000_000
 #: Tokens that are cut into sequences together.
 RUN = 1 << 20
 #: Between sentence ends, cuts are considered at one word end in so many tokens.
@@ -49,15 +43,13 @@ def read_special(path: str) -> dict[str, int]:
         return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
-class Encoder(dict):
-    """Token ids as little-endian 32-bit numbers; as a dict, those of words after a space.
+class Encoder:
+    """Token ids as little-endian 32-bit numbers.
 
-    Words are encoded when first asked for and then kept, since most come again. A special
-    token that stands in a text gets its own id, as it does from the tokenizer itself.
+    A special token that stands in a text gets its own id, as it does from the tokenizer itself.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], special: Mapping[str, int]):
-        super().__init__()
         self.special = dict(special)
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens=self.special)
         self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=dict(ranks), special_tokens={})
@@ -72,30 +64,19 @@ class Encoder(dict):
         A long run of blanks is one part of the text for itself. Its last blank belongs to
         what follows, unless that is a special token or nothing.
         """
-        ids, at = array("I"), 0
+        ids, at = [], 0
         for run in re.finditer(f"{BLANK}{{{LONG_BLANKS},}}", text) if len(text) >= LONG_BLANKS else ():
             alone = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
             end = run.end() - (not alone)
-            ids.extend(self.encoding.encode(text[at : run.start()], allowed_special="all"))
-            ids.extend(self.blanks.encode(text[run.start() : end]))
+            ids.append(self.encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+            ids.append(self.blanks.encode_to_numpy(text[run.start() : end]))
             at = end
-        ids.extend(self.encoding.encode(text[at:], allowed_special="all"))
-        if sys.byteorder == "big":
-            ids.byteswap()
-        return ids.tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = ids = self.ids(" " + word)
-        return ids
+        ids.append(self.encoding.encode_to_numpy(text[at:], allowed_special="all"))
+        return b"".join(part.astype("<u4", copy=False).tobytes() for part in ids)
 
     def document(self, text: str) -> bytes:
-        """The ids of a whole text, word by word where that gives the same, and the end mark."""
-        if BLANK_BEFORE_SPACE.search(text) or any(token in text for token in self.special):
-            return self.ids(text) + END
-        first, *words = text.split(" ")
-        return b"".join([self.ids(first), *map(self.__getitem__, words), END])
+        """The ids of a whole text and the end mark."""
+        return self.ids(text) + END
 
     def cuts(self, ids: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Places where a stream of ids may be cut, from 0 on, and what each cut costs.
