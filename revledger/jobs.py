@@ -528,6 +528,18 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return history.revenue_forecast(_postings(spark, folder), _spec(spark, folder))
 
 
+def distinct_code_history(spark: SparkSession, folder: str, spans: list | None = None, output: str | None = None) -> DataFrame:
+    """How many classification codes were in use over each span of dates, by default every quarter and year.
+
+    One sketch per date and budget is stored below ``output``; spans are counted from these.
+    """
+    store = f"{output or work_dir(spark, 'distinct_code_history')}/code_sketches"
+    history.code_sketches(_postings(spark, folder)).write.parquet(store)
+    sketches = spark.read.parquet(store)
+    ends = [F.coalesce(end("report_date"), F.current_date()) for end in (F.min, F.max)]
+    return history.distinct_codes(sketches, spans or history.quarters_and_years(*sketches.agg(*ends).first()))
+
+
 def clustered_ledger_store(spark: SparkSession, folder: str, output: str | None = None, files: int = 64) -> DataFrame:
     """The ledger stored so that lookups by date, treasury or chapter read few files; returns the store."""
     out = output or work_dir(spark, "clustered_ledger_store")

@@ -18,6 +18,8 @@ from . import report as rp
 USUAL_DATES = 31
 #: Months from which a forecast is made, and how much the same month of other years counts in it.
 PAST_MONTHS, SEASON_SHARE = 24, 0.25
+#: A sketch of distinct codes has two to the power of so many registers.
+SKETCH_BITS = 12
 
 
 def quarter_starts(first: dt.date = dt.date(2014, 4, 1), last: dt.date = dt.date(2017, 1, 1)) -> list[dt.date]:
@@ -154,3 +156,37 @@ def revenue_forecast(postings: DataFrame, spec: ReportSpec) -> DataFrame:
     forecast = F.coalesce(level + SEASON_SHARE * (season - level), level, F.lit(0.0))
     actual = F.get(F.filter("past", lambda p: p["month"] == F.col("month")), F.lit(0))["amount"]
     return rows.select("line_code", "month", actual.cast(KOPECKS).alias("actual"), forecast.alias("forecast"))
+
+
+def code_sketches(postings: DataFrame) -> DataFrame:
+    """``report_date, budget, codes``: a sketch of the distinct classification codes posted on each date.
+
+    A code is section, chapter, paragraph and item together; blank parts count like any other
+    value. Sketches have a bounded size and can be merged, so spans need no postings again.
+    """
+    parts = [F.coalesce(F.col(c), F.lit("")) for c in ("section", "chapter", "paragraph", "item")]
+    return postings.groupBy("report_date", "budget").agg(F.hll_sketch_agg(F.concat_ws("/", *parts), SKETCH_BITS).alias("codes"))
+
+
+def distinct_codes(sketches: DataFrame, spans: Iterable[tuple[dt.date, dt.date]]) -> DataFrame:
+    """``first_day, last_day, budget, codes``: how many different codes each span of dates saw.
+
+    Both days belong to the span, and spans may overlap. The number is an estimate, off by
+    some two percent. A span in which a budget had no postings has no row for it.
+    """
+    days = [F.struct(F.lit(a).cast("date").alias("first_day"), F.lit(b).cast("date").alias("last_day")) for a, b in sorted(set(spans))]
+    if not days:
+        raise ValueError("no spans given")
+    within = F.filter(F.array(*days), lambda s: F.col("report_date").between(s["first_day"], s["last_day"]))
+    each = sketches.select(F.explode(within).alias("span"), "budget", "codes")
+    merged = each.groupBy("span", "budget").agg(F.hll_sketch_estimate(F.hll_union_agg("codes")).alias("codes"))
+    return merged.select("span.first_day", "span.last_day", "budget", "codes")
+
+
+def quarters_and_years(first: dt.date, last: dt.date) -> list[tuple[dt.date, dt.date]]:
+    """Every calendar quarter and year that has a day between two dates."""
+    day, spans = dt.timedelta(days=1), []
+    for year in range(first.year, last.year + 1):
+        starts = [dt.date(year, m, 1) for m in (1, 4, 7, 10)] + [dt.date(year + 1, 1, 1)]
+        spans += [(a, b - day) for a, b in [*zip(starts, starts[1:]), (starts[0], starts[-1])]]
+    return [(a, b) for a, b in spans if a <= last and b >= first]

@@ -122,3 +122,31 @@ def test_published_reports_read_back(spark, odd, spec, tmp_path):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, main.collect())) and main.count()
     damaged = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert sorted(r.path[-5:] for r in damaged) == ["a.xml", "b.xml", "c.txt", "e.xml"]
+
+
+def test_distinct_codes_against_sets(spark, odd):
+    rows = read_table(spark, odd, "ledger_postings").select("report_date", "budget", "section", "chapter", "paragraph", "item").collect()
+    days = [r.report_date for r in rows]
+    own = (dt.date(2014, 2, 3), dt.date(2015, 5, 6))
+    for spans in (None, [own, own, (own[0], own[0]), (dt.date(1990, 1, 1), dt.date(1991, 1, 1))]):
+        want = collections.defaultdict(set)
+        for r in rows:
+            for a, b in spans or history.quarters_and_years(min(days), max(days)):
+                if a <= r.report_date <= b:
+                    want[a, b, r.budget].add(tuple(x or "" for x in r[2:]))
+        found = {(r.first_day, r.last_day, r.budget): r.codes for r in jobs.distinct_code_history(spark, odd, spans).collect()}
+        assert found.keys() == want.keys() and want
+        assert all(found[k] == pytest.approx(len(codes), rel=0.06) for k, codes in want.items())
+    with pytest.raises(ValueError, match="no spans"):
+        history.distinct_codes(history.code_sketches(read_table(spark, odd, "ledger_postings")), [])
+
+
+def test_quarters_and_years():
+    spans = history.quarters_and_years(dt.date(2015, 12, 31), dt.date(2016, 4, 1))
+    assert [(str(a), str(b)) for a, b in spans] == [
+        ("2015-10-01", "2015-12-31"),
+        ("2015-01-01", "2015-12-31"),
+        ("2016-01-01", "2016-03-31"),
+        ("2016-04-01", "2016-06-30"),
+        ("2016-01-01", "2016-12-31"),
+    ]
